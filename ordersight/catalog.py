@@ -242,3 +242,148 @@ def first_order_features(spark: SparkSession, root: str) -> DataFrame:
     back from there."""
     from ordersight.plans.prepare import prepare_features
     return prepare_features(spark, root)
+
+
+# ---------------------------------------------------------------- profiles and reports
+def _prepared(spark: SparkSession, root: str) -> DataFrame:
+    return fx.first_order_features(_tables(spark, root))
+
+
+def label_counts(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.value_counts(_prepared(spark, root), fx.LABEL)
+
+
+def payment_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.value_counts(_prepared(spark, root), "payment_type")
+
+
+def status_counts(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.value_counts(_prepared(spark, root), "order_status")
+
+
+def weekday_counts(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.value_counts(_prepared(spark, root), "day_of_week")
+
+
+def state_counts(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.state_counts(_prepared(spark, root))
+
+
+def duplicate_feature_report(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import profile
+    return profile.duplicate_report(fx.first_order_rows(_tables(spark, root)))
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import profile
+    return profile.null_profile(_prepared(spark, root))
+
+
+def missing_patterns(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import profile
+    return profile.missing_patterns(_prepared(spark, root))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import profile
+    return profile.column_profile(_prepared(spark, root))
+
+
+def box_stats(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import profile
+    return profile.box_stats(_prepared(spark, root))
+
+
+def approx_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import profile
+    return profile.approx_box_stats(_prepared(spark, root))
+
+
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import profile
+    return profile.correlation_matrix(_prepared(spark, root))
+
+
+def feature_histograms(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import profile
+    return profile.feature_histograms(_prepared(spark, root))
+
+
+def payment_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.payment_breakdown(_prepared(spark, root))
+
+
+def status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.status_breakdown(_prepared(spark, root))
+
+
+def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.category_breakdown(_prepared(spark, root))
+
+
+def quantity_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.quantity_breakdown(_prepared(spark, root))
+
+
+def top_categories_by_label(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.top_categories_by_label(_prepared(spark, root))
+
+
+def category_frequency(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.category_frequency(_prepared(spark, root))
+
+
+def category_pivot(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.category_pivot(_prepared(spark, root))
+
+
+def monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.monthly_cohorts(_prepared(spark, root))
+
+
+def delivery_by_label(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.delivery_by_label(_prepared(spark, root))
+
+
+def top_payments(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.top_rows(_prepared(spark, root), "payment_value", 1,
+                            ["product_category_name", "item_quantity", "payment_value"])
+
+
+def top_freight(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.top_rows(_prepared(spark, root), "total_freight_value", 1,
+                            ["product_category_name", "item_quantity", "total_price",
+                             "total_freight_value"])
+
+
+def rule_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.rule_metrics(_prepared(spark, root))
+
+
+def score_auc(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import reports
+    return reports.score_auc(_prepared(spark, root))
+
+
+def second_order_gap_cdf(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans.cohorts import gap_cdf
+    t = _tables(spark, root)
+    gaps = orders.second_order_gap(orders.person_orders(t.shop_orders, t.buyers))
+    return gap_cdf(gaps, orders.buyer_orders(t.buyers, t.shop_orders))
