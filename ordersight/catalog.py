@@ -387,3 +387,171 @@ def second_order_gap_cdf(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     gaps = orders.second_order_gap(orders.person_orders(t.shop_orders, t.buyers))
     return gap_cdf(gaps, orders.buyer_orders(t.buyers, t.shop_orders))
+
+
+# ---------------------------------------------------------------- modelling
+def _rows(spark: SparkSession, root: str) -> DataFrame:
+    """The prepared table with row_id, persisted for the fits that follow."""
+    return fx.first_order_features_with_ids(_tables(spark, root)).persist()
+
+
+def stratified_holdout(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.holdout_view(_rows(spark, root))
+
+
+def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.folds_view(_rows(spark, root), 5)
+
+
+def impute_missing_categories(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.categories_view(_rows(spark, root))
+
+
+def robust_scaled_features(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.robust_scaled_view(_rows(spark, root))
+
+
+def ordered_target_encoding(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.target_encoding_view(_rows(spark, root))
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.class_weights_view(_rows(spark, root))
+
+
+def iterative_imputation(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.imputation_view(_rows(spark, root))
+
+
+def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.feature_matrix_view(_rows(spark, root))
+
+
+def adasyn_quotas(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.adasyn_quotas_view(_rows(spark, root))
+
+
+def adasyn_oversample(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.adasyn_view(_rows(spark, root))
+
+
+def smote_oversample(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.smote_view(_rows(spark, root))
+
+
+def _preset(name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        from ordersight.plans import modelling as M
+        return M.holdout_scores(_rows(spark, root), name)
+    run.__name__ = f"{name}_model"
+    run.__doc__ = f"Fit the {name} preset on the training part and score the holdout."
+    return run
+
+
+logistic_model = _preset("logistic")
+boosted_trees_model = _preset("boosted_trees")
+gaussian_nb_model = _preset("gaussian_nb")
+mlp_model = _preset("mlp")
+knn_model = _preset("knn")
+adaboost_model = _preset("adaboost")
+balanced_trees_model = _preset("balanced_trees")
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.feature_importance(_rows(spark, root))
+
+
+# ---------------------------------------------------------------- tuning and comparison
+def _holdout_rows(spark: SparkSession, root: str) -> DataFrame:
+    from ordersight.plans import modelling as M
+    return M.with_holdout(_rows(spark, root))
+
+
+def random_search(spark: SparkSession, root: str) -> DataFrame:
+    """Five sampled settings per model scored by 3-fold ROC AUC."""
+    from ordersight.ml import tuning
+    from ordersight.ml.split import stratified_folds
+    train = _holdout_rows(spark, root).where(~F.col("is_holdout"))
+    rows, _ = tuning.random_search(stratified_folds(train, fx.LABEL, 3).persist())
+    return spark.createDataFrame(rows, "model string, candidate int, settings string, "
+                                       "mean_test_roc_auc double, mean_train_roc_auc double, rank int")
+
+
+def cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold fit time, score time and metrics of each tuned model."""
+    from ordersight.ml import tuning
+    from ordersight.ml.split import stratified_folds
+    train = _holdout_rows(spark, root).where(~F.col("is_holdout")).persist()
+    _, best = tuning.random_search(stratified_folds(train, fx.LABEL, 3).persist())
+    cv = tuning.cross_validate(stratified_folds(train, fx.LABEL, 5).persist(), best, 5)
+    rows = [(n, ft, st, m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"])
+            for n, ft, st, m in cv]
+    return spark.createDataFrame(rows, "model string, fit_time double, score_time double, "
+                                       "test_accuracy double, test_precision double, "
+                                       "test_recall double, test_f1 double, test_roc_auc double")
+
+
+def train_and_compare(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Tune, cross-validate, evaluate, save, reload and re-evaluate both
+    models; writes the three metric tables next to the saved models."""
+    from ordersight.ml import tuning
+    from ordersight.session import scratch_path
+    from ordersight.sources.sinks import write_metrics
+    out_dir = model_dir or scratch_path(spark, "models")
+    rows, _, _ = tuning.train_and_compare(spark, _holdout_rows(spark, root), out_dir)
+    df = spark.createDataFrame(rows, tuning.METRIC_SCHEMA)
+    for stage in ("cv", "holdout", "reloaded"):
+        write_metrics(df.where(F.col("stage") == stage).orderBy(F.desc("roc_auc"), "model"),
+                      f"{out_dir}/metrics_{stage}")
+    return spark.read.option("header", True).schema(tuning.METRIC_SCHEMA).csv(
+        [f"{out_dir}/metrics_{s}" for s in ("cv", "holdout", "reloaded")])
+
+
+def score_saved_models(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Load every saved tuned model and report its holdout metrics, scoring
+    without refitting.  Without ``model_dir`` the models are first trained
+    and saved by ``train_and_compare``."""
+    from ordersight.ml import tuning
+    from ordersight.ml.pipeline import FittedModel
+    from ordersight.session import scratch_path
+    from ordersight.sources.sinks import write_metrics
+    hold = _holdout_rows(spark, root).where(F.col("is_holdout"))
+    if model_dir is None:
+        model_dir = scratch_path(spark, "models")
+        tuning.train_and_compare(spark, _holdout_rows(spark, root), model_dir)
+    rows = []
+    for name in tuning.MODELS:
+        model = FittedModel.load(spark, f"{model_dir}/{name}")
+        m, _ = tuning.evaluate(model, model.pre.transform(hold))
+        rows.append((name, m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc_hard"]))
+    df = spark.createDataFrame(rows, "model string, accuracy double, precision double, "
+                                     "recall double, f1 double, roc_auc double")
+    write_metrics(df.orderBy(F.desc("roc_auc"), "model"), f"{model_dir}/metrics_saved_models")
+    return df
+
+
+def score_first_orders(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Repeat probabilities of every prepared row from a saved model (the
+    logistic preset, trained and saved first when no folder is given)."""
+    from ordersight.ml.pipeline import FittedModel, fit_pipeline
+    from ordersight.plans import modelling as M
+    from ordersight.session import scratch_path
+    data = M.with_holdout(_rows(spark, root))
+    if model_dir is None:
+        model_dir = scratch_path(spark, "models")
+        model = fit_pipeline("logistic", M.PRESETS["logistic"], data.where(~F.col("is_holdout")))
+        model.save(spark, f"{model_dir}/logistic")
+    loaded = FittedModel.load(spark, f"{model_dir}/logistic")
+    return loaded.score(data.drop(fx.LABEL)).select("row_id", "probability", "prediction")
