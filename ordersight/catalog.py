@@ -555,3 +555,65 @@ def score_first_orders(spark: SparkSession, root: str, model_dir: str | None = N
         model.save(spark, f"{model_dir}/logistic")
     loaded = FittedModel.load(spark, f"{model_dir}/logistic")
     return loaded.score(data.drop(fx.LABEL)).select("row_id", "probability", "prediction")
+
+
+# ---------------------------------------------------------------- incremental jobs
+def repeat_labels_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Streams the orders and returns the per-person labels after all rows."""
+    from ordersight.session import scratch_path
+    from ordersight.streaming.labels_stream import repeat_labels_stream as run
+    return run(spark, root, work_dir or scratch_path(spark, "repeat-labels-stream"), fx.DAYS)
+
+
+def feature_table_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Feeds the order-side rows in batches into a stored feature table and
+    returns the table after the last committed batch."""
+    from ordersight.session import scratch_path
+    from ordersight.streaming.upsert import upsert_in_batches
+    return upsert_in_batches(spark, root, store or scratch_path(spark, "feature-table"), 3)
+
+
+# ---------------------------------------------------------------- exploration job
+EXPLORATION_REPORTS = (
+    "label_counts", "payment_type_counts", "status_counts", "weekday_counts", "state_counts",
+    "null_profile", "missing_patterns", "column_profile", "box_stats", "correlation_matrix",
+    "feature_histograms", "payment_breakdown", "status_breakdown", "category_breakdown",
+    "quantity_breakdown", "top_categories_by_label", "category_frequency", "category_pivot",
+    "monthly_cohorts", "delivery_by_label", "top_payments", "top_freight")
+
+
+def exploration_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The exploration job: builds the prepared table once (written to the
+    shared folder), runs every profile and report over it, writes each to
+    ``out_dir/<report>`` and returns an index: report, rows, path."""
+    from ordersight.plans import profile, reports
+    from ordersight.plans.prepare import prepare_features
+    from ordersight.session import scratch_path
+    out = out_dir or scratch_path(spark, "exploration")
+    table = prepare_features(spark, root, f"{out}/prepared_table")
+    jobs = {
+        "label_counts": lambda d: reports.value_counts(d, fx.LABEL),
+        "payment_type_counts": lambda d: reports.value_counts(d, "payment_type"),
+        "status_counts": lambda d: reports.value_counts(d, "order_status"),
+        "weekday_counts": lambda d: reports.value_counts(d, "day_of_week"),
+        "state_counts": reports.state_counts, "null_profile": profile.null_profile,
+        "missing_patterns": profile.missing_patterns, "column_profile": profile.column_profile,
+        "box_stats": profile.box_stats, "correlation_matrix": profile.correlation_matrix,
+        "feature_histograms": profile.feature_histograms,
+        "payment_breakdown": reports.payment_breakdown, "status_breakdown": reports.status_breakdown,
+        "category_breakdown": reports.category_breakdown,
+        "quantity_breakdown": reports.quantity_breakdown,
+        "top_categories_by_label": reports.top_categories_by_label,
+        "category_frequency": reports.category_frequency, "category_pivot": reports.category_pivot,
+        "monthly_cohorts": reports.monthly_cohorts, "delivery_by_label": reports.delivery_by_label,
+        "top_payments": lambda d: reports.top_rows(d, "payment_value", 1, [
+            "product_category_name", "item_quantity", "payment_value"]),
+        "top_freight": lambda d: reports.top_rows(d, "total_freight_value", 1, [
+            "product_category_name", "item_quantity", "total_price", "total_freight_value"]),
+    }
+    index = []
+    for name in EXPLORATION_REPORTS:
+        path = f"{out}/{name}"
+        jobs[name](table).write.mode("overwrite").parquet(path)
+        index.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(index, "report string, rows bigint, path string")
