@@ -43,10 +43,14 @@ def _local_topk(k: int, p: int, exclude_self: bool):
             if exclude_self:
                 d = np.where(qid[s:s + step, None] == rid[None, :], np.inf, d)
             kk = min(k, d.shape[1])
+            # the kk-th smallest distance of each row; every candidate at or
+            # below it is kept, so ties at the boundary are resolved by id
+            kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
             for i in range(d.shape[0]):
                 row = d[i]
+                cand = np.nonzero(row <= kth[i])[0]
                 # stable sort keeps reference ids ascending among equal distances
-                best = np.argsort(row, kind="stable")[:kk]
+                best = cand[np.argsort(row[cand], kind="stable")][:kk]
                 best = best[np.isfinite(row[best])]
                 out_q.extend([qid[s + i]] * len(best))
                 out_r.extend(rid[best].tolist())

@@ -26,6 +26,7 @@ from ordersight.ml.sampling import adasyn_oversample
 from ordersight.plans.features import CATEGORICAL, LABEL, NUMERIC
 
 FEATURE_NAMES = NUMERIC + CATEGORICAL
+ROWS_PER_PARTITION = 100_000
 
 
 @dataclass
@@ -118,7 +119,8 @@ def _estimator(spec: ModelSpec, n_train: int, n_features: int):
         alpha = {"l2": 0.0, "l1": 1.0, "elasticnet": float(p.get("l1_ratio", 0.5)),
                  "none": 0.0}[penalty]
         est = C.LogisticRegression(regParam=reg, elasticNetParam=alpha, standardization=False,
-                                   fitIntercept=True, maxIter=int(p.get("max_iter", 100)))
+                                   fitIntercept=True, maxIter=int(p.get("max_iter", 100)),
+                                   tol=float(p.get("tol", 1e-4)))
         if p.get("class_weight", "balanced") == "balanced":
             est.setWeightCol("weight")
         return est
@@ -249,6 +251,12 @@ def fit_classifier(spec: ModelSpec, train_feats: DataFrame):
         return train_feats.select("row_id", LABEL, "features"), {}
     data = _weights_for(spec, train_feats).withColumn("features", array_to_vector("features"))
     data = data.withColumnRenamed(LABEL, "label") if LABEL != "label" else data
+    # Iterative learners run one or more jobs per iteration: partitions of
+    # about ROWS_PER_PARTITION rows, at most one per core, keep every task
+    # busy at scale without paying per-task overhead on tiny partitions.
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, math.ceil(n_train / ROWS_PER_PARTITION)))
+    data = data.coalesce(parts).persist()
     est = _estimator(spec, n_train, len(FEATURE_NAMES))
     return est.fit(data), {}
 

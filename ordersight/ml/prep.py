@@ -79,10 +79,16 @@ class IterativeImputerModel:
 
 def fit_iterative_imputer(train: DataFrame, cols, max_iter: int = 10, tol: float = 1e-3,
                           ridge: float = 1e-6) -> IterativeImputerModel:
-    """Fit on ``train``.  Each round is one aggregation: the Gram matrix of
-    [1, x] per missingness pattern (few patterns, each a small vector of
-    sums), from which every column's normal equations over the rows where it
-    was observed are assembled and solved on the driver."""
+    """Fit on ``train`` with one aggregation over the data.
+
+    Every round is affine: the filled vector z = [1, x] of a row with
+    missingness pattern P after r rounds is M_P z0, where z0 is the row with
+    gaps filled by the means and M_P the product of the rounds' update
+    matrices.  So one pass computes, per pattern, the Gram matrix of z0
+    (a few hundred sums; patterns are few), and each round's normal equations
+    for column j -- the sum over patterns where j is observed of
+    M_P G_P M_P^T -- are assembled and solved on the driver.
+    """
     cols = list(cols)
     d = len(cols)
     means_row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
@@ -90,29 +96,29 @@ def fit_iterative_imputer(train: DataFrame, cols, max_iter: int = 10, tol: float
     model = IterativeImputerModel(cols, means, [])
     pattern = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0"))
                                 for c in cols])
-    base = train.select(*[F.col(c).cast("double") for c in cols]).withColumn("__pat", pattern)
-    pat_counts = {r["__pat"]: r["n"] for r in base.groupBy("__pat").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    targets = [cols[j] for j in range(d) if any(p[j] == "1" for p in pat_counts)]
+    z = [F.lit(1.0)] + [F.coalesce(F.col(c).cast("double"), F.lit(means[c])) for c in cols]
+    sums = [F.sum(z[a] * z[b]).alias(f"g{a}_{b}") for a in range(d + 1) for b in range(a, d + 1)]
+    rows = train.groupBy(pattern.alias("__pat")).agg(*sums).collect()
+    grams: dict[str, np.ndarray] = {}
+    for r in rows:
+        g = np.zeros((d + 1, d + 1))
+        for a in range(d + 1):
+            for b in range(a, d + 1):
+                g[a, b] = g[b, a] = r[f"g{a}_{b}"] or 0.0
+        grams[r["__pat"]] = g
+    targets = [c for j, c in enumerate(cols) if any(p[j] == "1" for p in grams)]
     if not targets:
         return model
-    base = base.persist()
+    maps = {p: np.eye(d + 1) for p in grams}
     prev = None
-    z = [F.lit(1.0)] + [F.col(c) for c in cols]
-    sums = [F.sum(z[a] * z[b]).alias(f"g{a}_{b}") for a in range(d + 1) for b in range(a, d + 1)]
     for _ in range(max_iter):
-        rows = model.transform(base).groupBy("__pat").agg(*sums).collect()
+        current = {p: maps[p] @ grams[p] @ maps[p].T for p in grams}
         coefs: dict[str, list[float]] = {}
         for c in targets:
             j = cols.index(c) + 1
-            g = np.zeros((d + 1, d + 1))
-            for r in rows:
-                if r["__pat"][j - 1] == "1":
-                    continue
-                for a in range(d + 1):
-                    for b in range(a, d + 1):
-                        g[a, b] += r[f"g{a}_{b}"]
-                        g[b, a] = g[a, b]
+            g = sum(current[p] for p in grams if p[j - 1] == "0")
+            if isinstance(g, int):
+                continue
             idx = [0] + [k for k in range(1, d + 1) if k != j]
             xtx = g[np.ix_(idx, idx)]
             xty = g[idx, j]
@@ -121,11 +127,20 @@ def fit_iterative_imputer(train: DataFrame, cols, max_iter: int = 10, tol: float
             beta = np.linalg.lstsq(xtx + reg, xty, rcond=None)[0]
             coefs[c] = [float(x) for x in beta]
         model.rounds.append(coefs)
+        for p in grams:
+            step = np.eye(d + 1)
+            for c, beta in coefs.items():
+                j = cols.index(c) + 1
+                if p[j - 1] != "1":
+                    continue
+                idx = [0] + [k for k in range(1, d + 1) if k != j]
+                step[j, :] = 0.0
+                step[j, idx] = beta
+            maps[p] = step @ maps[p]
         flat = np.concatenate([np.array(v) for v in coefs.values()])
         if prev is not None and np.max(np.abs(flat - prev)) <= tol * max(1.0, np.max(np.abs(prev))):
             break
         prev = flat
-    base.unpersist()
     return model
 
 

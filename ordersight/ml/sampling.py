@@ -38,7 +38,7 @@ def adasyn_quotas(df: DataFrame, label: str = "repeat_customer", k: int = 5,
     nn = nearest_neighbours(minority, df, k, id_col, vec_col)
     labels = df.select(F.col(id_col).cast("string").alias("r_id"), F.col(label).alias("__nl"))
     maj = nn.join(labels, "r_id", "inner").groupBy("q_id").agg(
-        F.count_if(F.col("__nl") == 0).cast("int").alias("majority_neighbours"))
+        F.count_if(F.col("__nl") == 0).cast("int").alias("majority_neighbours")).persist()
     g = n_maj - n_min
     total_r = maj.agg(F.sum("majority_neighbours")).first()[0] or 0
     if total_r == 0:
@@ -50,7 +50,7 @@ def adasyn_quotas(df: DataFrame, label: str = "repeat_customer", k: int = 5,
 
 def _synthesise(minority: DataFrame, quotas: DataFrame, k: int, seed: int, id_col: str,
                 vec_col: str, label: str) -> DataFrame:
-    nn = nearest_neighbours(minority, minority, k, id_col, vec_col)
+    nn = nearest_neighbours(minority, minority, k, id_col, vec_col).persist()
     vecs = minority.select(F.col(id_col).cast("string").alias("__sid"), F.col(vec_col).alias("__x"))
     copies = quotas.where(F.col("quota") > 0).select(
         F.col(id_col).cast("string").alias("__sid"),

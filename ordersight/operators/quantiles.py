@@ -1,10 +1,12 @@
 """Exact and approximate quantiles per group.
 
 Exact quantiles use linear interpolation between closest ranks (values
-1, 2, 3, 10 give 1.75, 2.5 and 4.75 for p = 0.25, 0.5, 0.75).  They are
-computed from positions within each group (``rank_in_groups``), so no task
-has to hold a whole group's values: only the rows at the needed ranks are
-kept before the final small aggregation.
+1, 2, 3, 10 give 1.75, 2.5 and 4.75 for p = 0.25, 0.5, 0.75).  Groups of
+bounded size use Spark's exact ``percentile`` aggregate, whose buffer holds
+at most the group's values.  Larger groups (at most n / max_group_rows of
+them) are answered from positions within the group (``rank_in_groups``), so
+no task has to hold such a group's values: only the rows at the needed ranks
+are kept before the final small aggregation.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.operators.ranking import rank_in_groups
+from ordersight.operators.ranking import MAX_GROUP_ROWS, rank_in_groups
 
 
 def _q(p: float) -> str:
@@ -22,12 +24,34 @@ def _q(p: float) -> str:
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], names: Sequence[str] | None = None) -> DataFrame:
+                    probs: Sequence[float], names: Sequence[str] | None = None,
+                    max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """One row per group with a non-null value: the group columns, ``n`` (its
     non-null count) and one column per probability (named by ``names``)."""
     names = list(names or [_q(p) for p in probs])
     group_cols = list(group_cols)
     vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("__x"))
+    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__gsize"))
+    hot = sizes.where(F.col("__gsize") > max_group_rows).select(*group_cols)
+    if hot.isEmpty():
+        return _bounded_quantiles(vals, group_cols, probs, names)
+    # At most n / max_group_rows hot keys: a bounded broadcast.
+    tagged = vals.join(F.broadcast(hot.withColumn("__hot", F.lit(True))), group_cols, "left") \
+        if group_cols else vals.withColumn("__hot", F.lit(True))
+    cold = _bounded_quantiles(tagged.where(F.col("__hot").isNull()).drop("__hot"), group_cols,
+                              probs, names)
+    warm = _ranked_quantiles(tagged.where(F.col("__hot").isNotNull()).drop("__hot"), group_cols,
+                             probs, names)
+    return cold.unionByName(warm)
+
+
+def _bounded_quantiles(vals: DataFrame, group_cols, probs, names) -> DataFrame:
+    g = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"),
+                                      F.percentile(F.col("__x"), list(probs)).alias("__qs"))
+    return g.select(*group_cols, "n", *[F.col("__qs")[i].alias(nm) for i, nm in enumerate(names)])
+
+
+def _ranked_quantiles(vals: DataFrame, group_cols, probs, names) -> DataFrame:
     ranked = rank_in_groups(vals, group_cols, ["__x"], rank_col="__r", size_col="__n")
     pos = {p: F.lit(1.0) + F.lit(p) * (F.col("__n") - 1) for p in probs}
     needed = None
