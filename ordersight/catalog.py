@@ -16,6 +16,7 @@ from ordersight.functions.geodesic import geodesic_km
 from ordersight.operators import geo, items, orders, rollups
 from ordersight.plans import features as fx
 from ordersight.sources import tables as src
+from ordersight.session import cut_lineage
 
 
 def _tables(spark: SparkSession, root: str) -> src.Tables:
@@ -246,7 +247,9 @@ def first_order_features(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiles and reports
 def _prepared(spark: SparkSession, root: str) -> DataFrame:
-    return fx.first_order_features(_tables(spark, root))
+    """The prepared table, written once to the shared checkpoint folder so
+    every report over it starts from the written copy."""
+    return cut_lineage(fx.first_order_features(_tables(spark, root)))
 
 
 def label_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -391,8 +394,9 @@ def second_order_gap_cdf(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- modelling
 def _rows(spark: SparkSession, root: str) -> DataFrame:
-    """The prepared table with row_id, persisted for the fits that follow."""
-    return fx.first_order_features_with_ids(_tables(spark, root)).persist()
+    """The prepared table with row_id, written once to the shared checkpoint
+    folder for the fits that follow."""
+    return cut_lineage(fx.first_order_features_with_ids(_tables(spark, root)))
 
 
 def stratified_holdout(spark: SparkSession, root: str) -> DataFrame:
@@ -484,7 +488,7 @@ def random_search(spark: SparkSession, root: str) -> DataFrame:
     from ordersight.ml import tuning
     from ordersight.ml.split import stratified_folds
     train = _holdout_rows(spark, root).where(~F.col("is_holdout"))
-    rows, _ = tuning.random_search(stratified_folds(train, fx.LABEL, 3).persist())
+    rows, _ = tuning.random_search(cut_lineage(stratified_folds(train, fx.LABEL, 3)))
     return spark.createDataFrame(rows, "model string, candidate int, settings string, "
                                        "mean_test_roc_auc double, mean_train_roc_auc double, rank int")
 
@@ -493,9 +497,9 @@ def cross_validation(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold fit time, score time and metrics of each tuned model."""
     from ordersight.ml import tuning
     from ordersight.ml.split import stratified_folds
-    train = _holdout_rows(spark, root).where(~F.col("is_holdout")).persist()
-    _, best = tuning.random_search(stratified_folds(train, fx.LABEL, 3).persist())
-    cv = tuning.cross_validate(stratified_folds(train, fx.LABEL, 5).persist(), best, 5)
+    train = _holdout_rows(spark, root).where(~F.col("is_holdout"))
+    _, best = tuning.random_search(cut_lineage(stratified_folds(train, fx.LABEL, 3)))
+    cv = tuning.cross_validate(cut_lineage(stratified_folds(train, fx.LABEL, 5)), best, 5)
     rows = [(n, ft, st, m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"])
             for n, ft, st, m in cv]
     return spark.createDataFrame(rows, "model string, fit_time double, score_time double, "

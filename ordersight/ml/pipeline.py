@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ordersight.ml import prep
 from ordersight.ml.sampling import adasyn_oversample
 from ordersight.plans.features import CATEGORICAL, LABEL, NUMERIC
+from ordersight.session import cut_lineage
 
 FEATURE_NAMES = NUMERIC + CATEGORICAL
 ROWS_PER_PARTITION = 100_000
@@ -75,7 +76,7 @@ def fit_preprocessor(train: DataFrame, max_iter: int = 10) -> tuple[Preprocessor
     encoder, encoded = prep.fit_ordered_target_encoder(scaled, CATEGORICAL, LABEL, "row_id")
     feats = encoded.select("row_id", LABEL, F.array(*[F.col(c).cast("double")
                                                       for c in FEATURE_NAMES]).alias("features"))
-    return Preprocessor(imputer, scaler, encoder), feats
+    return Preprocessor(imputer, scaler, encoder), cut_lineage(feats)
 
 
 def balanced_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -238,7 +239,7 @@ def oversampled(feats: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     synth = synth.select(F.concat(F.lit("synthetic:"), F.col("seed_row_id"), F.lit(":"),
                                   F.monotonically_increasing_id().cast("string")).alias("row_id"),
                          F.col(LABEL), "features")
-    return feats.select("row_id", LABEL, "features").unionByName(synth)
+    return cut_lineage(feats.select("row_id", LABEL, "features").unionByName(synth))
 
 
 def fit_classifier(spec: ModelSpec, train_feats: DataFrame):
@@ -265,9 +266,7 @@ def fit_pipeline(name: str, spec: ModelSpec, train: DataFrame, oversample: bool
                  max_iter: int = 10) -> FittedModel:
     """Fit preprocessing, ADASYN and the classifier on ``train`` only."""
     pre, feats = fit_preprocessor(train, max_iter)
-    feats = feats.persist()
     data = oversampled(feats) if oversample else feats
-    data = data.persist()
     clf, extra = fit_classifier(spec, data)
     return FittedModel(name, spec, pre, clf, extra)
 

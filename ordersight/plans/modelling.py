@@ -12,14 +12,16 @@ from ordersight.ml.pipeline import (FEATURE_NAMES, ModelSpec, class_weight_table
                                     fit_preprocessor)
 from ordersight.ml.sampling import adasyn_oversample, adasyn_quotas, smote_oversample
 from ordersight.plans.features import CATEGORICAL, LABEL, NUMERIC
+from ordersight.session import cut_lineage
 
 TEST_SIZE = 0.3
 SPLIT_SEED = 0
 
 
 def with_holdout(rows: DataFrame) -> DataFrame:
-    """Prepared rows (with row_id) plus is_holdout, persisted for reuse."""
-    return split.stratified_holdout(rows, LABEL, TEST_SIZE, SPLIT_SEED).persist()
+    """Prepared rows (with row_id) plus is_holdout, written once to the
+    shared checkpoint folder for reuse."""
+    return cut_lineage(split.stratified_holdout(rows, LABEL, TEST_SIZE, SPLIT_SEED))
 
 
 def holdout_view(rows: DataFrame) -> DataFrame:
@@ -90,11 +92,11 @@ def adasyn_quotas_view(rows: DataFrame) -> DataFrame:
 
 
 def adasyn_view(rows: DataFrame) -> DataFrame:
-    return adasyn_oversample(stand_in_features(rows).persist(), LABEL, 5, 42)
+    return adasyn_oversample(cut_lineage(stand_in_features(rows)), LABEL, 5, 42)
 
 
 def smote_view(rows: DataFrame) -> DataFrame:
-    return smote_oversample(stand_in_features(rows).persist(), LABEL, 5, 42)
+    return smote_oversample(cut_lineage(stand_in_features(rows)), LABEL, 5, 42)
 
 
 # Settings of the classifier presets.

@@ -85,22 +85,26 @@ def test_translation_later_row_wins(spark):
     assert got == {"p1": "second", "p2": "why", "p3": "z", "p4": None}
 
 
-def test_exact_quantiles_interpolate(spark):
+@pytest.mark.parametrize("max_group_rows", [1_000_000, 2])
+def test_exact_quantiles_interpolate(spark, max_group_rows):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), ("a", None),
                                 ("b", 7.0)], "g string, v double")
     got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75],
-                                              ["q1", "med", "q3"]).collect()}
+                                              ["q1", "med", "q3"],
+                                              max_group_rows=max_group_rows).collect()}
     assert (got["a"]["q1"], got["a"]["med"], got["a"]["q3"]) == (1.75, 2.5, 4.75)
     assert (got["b"]["q1"], got["b"]["med"], got["b"]["q3"]) == (7.0, 7.0, 7.0)
 
 
-def test_rank_in_groups_matches_sorting_with_a_hot_group(spark):
+@pytest.mark.parametrize("max_group_rows", [1_000_000, 500])
+def test_rank_in_groups_matches_sorting_with_a_hot_group(spark, max_group_rows):
     rnd = random.Random(3)
     rows = [("hot", rnd.randint(0, 50), f"id{i:05d}") for i in range(3000)]
     rows += [(f"g{i % 7}", rnd.randint(0, 50), f"id{i + 5000:05d}") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, t int, id string")
     got = {r["id"]: (r["rank"], r["before"]) for r in rank_in_groups(
-        df, ["g"], ["t", "id"], running={"before": F.col("t")}).collect()}
+        df, ["g"], ["t", "id"], running={"before": F.col("t")},
+        max_group_rows=max_group_rows).collect()}
     want = {}
     for g, grp in itertools.groupby(sorted(rows), key=lambda r: r[0]):
         acc = 0
