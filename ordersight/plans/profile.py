@@ -9,6 +9,7 @@ single task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -119,30 +120,74 @@ def approx_box_stats(df: DataFrame, cols: Sequence[str] = PROFILE_NUMERIC,
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = PROFILE_NUMERIC) -> DataFrame:
-    """Pearson r for every ordered pair over pairwise-complete rows, in one
-    aggregation of co-moments; null for fewer than two rows or a constant
-    column, with a strength label."""
+    """Pearson r for every ordered pair over pairwise-complete rows, with a
+    strength label; null for fewer than two rows or a constant column.
+
+    Within one missingness pattern every column is observed on all rows or
+    on none, so two small aggregations grouped by pattern -- the means, then
+    the shifted co-moments -- describe every pair's complete rows.  Patterns
+    are merged per pair with the exact pairwise update of Chan et al., so
+    the result does not suffer the cancellation of raw power sums.
+    """
     cols = list(cols)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_sxy(y, x).alias(f"{i}|{b}|xy"), F.regr_sxx(y, x).alias(f"{i}|{b}|xx"),
-                     F.regr_syy(y, x).alias(f"{i}|{b}|yy")]
-    wide = df.agg(*aggs)
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            xy, xx, yy = (F.col(f"`{i}|{b}|{k}`") for k in ("xy", "xx", "yy"))
-            denom = F.sqrt(xx * yy)
-            r = F.when((xx > 0) & (yy > 0), xy / denom)
-            r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-            pairs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("r")))
-            if a != b:
-                pairs.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"),
-                                      r.alias("r")))
-    long = wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    return long.withColumn("strength", correlation_strength(F.col("r")))
+    d = len(cols)
+    x = [F.col(c).cast("double") for c in cols]
+    pattern = F.concat_ws("", *[F.when(v.isNull(), F.lit("1")).otherwise(F.lit("0")) for v in x])
+    base = df.select(pattern.alias("__pat"), *[v.alias(f"c{i}") for i, v in enumerate(x)])
+    means = base.groupBy("__pat").agg(F.count(F.lit(1)).alias("__n"),
+                                      *[F.avg(f"c{i}").alias(f"m{i}") for i in range(d)])
+    mrows = {r["__pat"]: r for r in means.collect()}
+    # Shift every column by its overall mean (a literal), which keeps the
+    # sums small without a join; per-pattern co-moments about the pattern
+    # means follow exactly: C = S - n (m_a - g_a)(m_b - g_b).  A column
+    # absent in a pattern is shifted to 0 there and its sums are never read.
+    shift = []
+    for i in range(d):
+        obs = [(r["__n"], r[f"m{i}"]) for r in mrows.values() if r[f"m{i}"] is not None]
+        tot = sum(n for n, _ in obs)
+        shift.append(sum(n * m for n, m in obs) / tot if tot else 0.0)
+    z = [F.coalesce(F.col(f"c{i}") - F.lit(shift[i]), F.lit(0.0)) for i in range(d)]
+    moments = base.groupBy("__pat").agg(
+        *[F.sum(z[a] * z[b]).alias(f"s{a}_{b}") for a in range(d) for b in range(a, d)])
+    raw = {r["__pat"]: r for r in moments.collect()}
+
+    def centred_sum(pat, a, b):
+        r, mr = raw[pat], mrows[pat]
+        lo, hi = min(a, b), max(a, b)
+        return r[f"s{lo}_{hi}"] - mr["__n"] * (mr[f"m{a}"] - shift[a]) * (mr[f"m{b}"] - shift[b])
+
+    pairs = {}
+    for a in range(d):
+        for b in range(a, d):
+            n, ma, mb, cab, caa, cbb = 0, 0.0, 0.0, 0.0, 0.0, 0.0
+            for pat, mr in mrows.items():
+                if pat[a] == "1" or pat[b] == "1":
+                    continue
+                n2, ma2, mb2 = mr["__n"], mr[f"m{a}"], mr[f"m{b}"]
+                cab2 = centred_sum(pat, a, b)
+                caa2, cbb2 = centred_sum(pat, a, a), centred_sum(pat, b, b)
+                if n == 0:
+                    n, ma, mb, cab, caa, cbb = n2, ma2, mb2, cab2, caa2, cbb2
+                    continue
+                tot = n + n2
+                da, db = ma2 - ma, mb2 - mb
+                w = n * n2 / tot
+                cab += cab2 + da * db * w
+                caa += caa2 + da * da * w
+                cbb += cbb2 + db * db * w
+                ma += da * n2 / tot
+                mb += db * n2 / tot
+                n = tot
+            r = None
+            if n >= 2 and caa > 0 and cbb > 0:
+                r = max(-1.0, min(1.0, cab / math.sqrt(caa * cbb)))
+            pairs[(a, b)] = r
+    rows = []
+    for a in range(d):
+        for b in range(d):
+            rows.append((cols[a], cols[b], pairs[(min(a, b), max(a, b))]))
+    out = df.sparkSession.createDataFrame(rows, "column_a string, column_b string, r double")
+    return out.withColumn("strength", correlation_strength(F.col("r")))
 
 
 def feature_histograms(df: DataFrame, cols: Sequence[str] = (
