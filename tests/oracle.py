@@ -38,6 +38,8 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, float | int):
         return float(v)
+    if isinstance(v, list | tuple) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
