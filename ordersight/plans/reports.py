@@ -38,13 +38,16 @@ def breakdown(df: DataFrame, segment: str, means: dict[str, str], round_means: b
     half to even) and the means of the given columns over non-null values."""
     seg = segment_expr if segment_expr is not None else F.col(segment)
     base = df.withColumn(segment, seg).where(F.col(segment).isNotNull())
-    aggs = [F.count(F.lit(1)).alias("rows")] + [F.avg(src).alias(out) for out, src in means.items()]
+    # Means are averaged as exact decimals so rounding ties do not depend
+    # on the order in which partitions are summed.
+    aggs = [F.count(F.lit(1)).alias("rows")] + [
+        F.avg(F.col(src).cast("decimal(38,10)")).alias(out) for out, src in means.items()]
     g = base.groupBy(segment, LABEL).agg(*aggs)
     g = g.withColumn("percent", as_percent(F.col("rows") / F.sum("rows").over(
         Window.partitionBy(segment))))
     cols = [segment, LABEL, "rows", "percent"]
     for out in means:
-        cols.append(round_even(F.col(out)).alias(out) if round_means else F.col(out))
+        cols.append((round_even(F.col(out)) if round_means else F.col(out)).cast("double").alias(out))
     return g.select(*cols)
 
 
