@@ -33,21 +33,22 @@ PACKETS = "bucket int, block long, places binary, words binary, counts binary"
 CODED = "block long, id long, codes binary"
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Compressed little-endian unsigned 32-bit integers, stored byte plane
-    by byte plane because the high bytes are mostly zero."""
+def pack(numbers: np.ndarray, kind: str = "<u4") -> bytes:
+    """Compressed numbers, stored byte plane by byte plane because the high
+    bytes are mostly zero."""
     import zstandard
 
-    planes = np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T
+    data = np.ascontiguousarray(numbers, kind)
+    planes = data.view(np.uint8).reshape(-1, data.itemsize).T
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def unpack(data: bytes) -> np.ndarray:
-    """The integers that ``pack`` stored."""
+def unpack(data: bytes, kind: str = "<u4") -> np.ndarray:
+    """The numbers that ``pack`` stored."""
     import zstandard
 
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").reshape(-1)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
 def pack_words(words: list[bytes]) -> bytes:
@@ -70,9 +71,11 @@ def unpack_words(data: bytes) -> list[bytes]:
 
 
 class _Block:
-    """One block while it is being read."""
+    """One block while it is being read.  ``groups`` is the number of groups
+    of texts whose words are counted separately."""
 
-    def __init__(self) -> None:
+    def __init__(self, groups: int) -> None:
+        self.groups = groups
         self.places: dict[int, int] = {}
         self.words: list[bytes] = []
         self.hashes: list[np.ndarray] = []
@@ -80,7 +83,7 @@ class _Block:
         self.texts: list[tuple[int | None, np.ndarray]] = []
         self.chars = 0
 
-    def add(self, words: Words, ids: list, counted: np.ndarray) -> None:
+    def add(self, words: Words, ids: list, group: np.ndarray) -> None:
         import pandas as pd
 
         code, distinct = pd.factorize(words.hashes)
@@ -95,8 +98,9 @@ class _Block:
             self.words.append(word if isinstance(word, bytes)
                               else word.encode("utf-8", "surrogatepass"))
         self.hashes.append(distinct[new])
-        weights = np.repeat(counted, words.counts)
-        self.counts.append(np.bincount(place[code[weights]], minlength=len(places)))
+        group = np.repeat(group, words.counts)
+        cell = place[code] * self.groups + group
+        self.counts.append(np.bincount(cell[group >= 0], minlength=len(places) * self.groups))
         codes = place[code].astype("<u4")
         bounds = words.bounds.tolist()
         self.texts += [(i, codes[a:b]) for i, a, b in zip(ids, bounds, bounds[1:])]
@@ -109,16 +113,19 @@ class _Block:
         return int.from_bytes(digest.digest(), "little", signed=True)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], split: Callable) -> Iterator[_Block]:
-    block = _Block()
+def _blocks(batches: Iterator[pa.RecordBatch], split: Callable, groups: int = 1,
+            group: Callable | None = None) -> Iterator[_Block]:
+    block = _Block(groups)
     for batch in batches:
         ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         counted = np.array([bool(x) for x in batch.column(2).to_pylist()], bool)
         for a, b in slices(texts, SLICE_CHARS):
-            block.add(split(texts[a:b]), ids[a:b], counted[a:b])
+            words = split(texts[a:b])
+            number = group(words) if group else np.zeros(b - a, np.int64)
+            block.add(words, ids[a:b], np.where(counted[a:b], number, -1))
             if block.chars >= BLOCK_CHARS:
                 yield block
-                block = _Block()
+                block = _Block(groups)
     if block.texts:
         yield block
 
@@ -130,17 +137,21 @@ def _columns(texts: DataFrame, id_col: str, text_col: str, counted) -> DataFrame
 
 
 def word_packets(texts: DataFrame, split: Callable, buckets: int, id_col: str = "doc_id",
-                 text_col: str = "text", counted=None) -> DataFrame:
+                 text_col: str = "text", counted=None, groups: int = 1,
+                 group: Callable | None = None) -> DataFrame:
     """The distinct words of every block, grouped by the bucket that looks
     them up: ``places`` are their numbers in the block and ``counts`` their
-    occurrences in texts for which the column ``counted`` holds."""
+    occurrences in texts for which the column ``counted`` holds.  The function
+    ``group`` may sort the texts of a batch into ``groups`` groups, which are
+    counted apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, split):
+        for block in _blocks(batches, split, groups, group):
             hashes = np.concatenate([np.zeros(0, np.uint64), *block.hashes])
-            counts = np.zeros(len(hashes), np.int64)
+            counts = np.zeros(len(hashes) * groups, np.int64)
             for part in block.counts:
                 counts[:len(part)] += part
+            counts = counts.reshape(-1, groups)
             bucket = (hashes % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
@@ -175,17 +186,19 @@ def coded_texts(texts: DataFrame, split: Callable, id_col: str = "doc_id",
     return _columns(texts, id_col, text_col, counted).mapInArrow(run, CODED)
 
 
-def distinct_words(packets: pa.Table) -> tuple[list[bytes], np.ndarray, list[np.ndarray]]:
-    """What one bucket got: its distinct words, the counts of each summed over
-    the blocks, and for each packet the positions of its words among them."""
+def distinct_words(packets: pa.Table, groups: int = 1
+                   ) -> tuple[list[bytes], np.ndarray, list[np.ndarray]]:
+    """What one bucket got: its distinct words, the counts of each (one column
+    for each group of texts) summed over the blocks, and for each packet the
+    positions of its words among them."""
     number: dict[bytes, int] = {}
     places = []
     for data in packets.column("words").to_pylist():
         places.append(np.fromiter((number.setdefault(w, len(number)) for w in unpack_words(data)),
                                   np.int64))
-    totals = np.zeros(len(number), np.int64)
+    totals = np.zeros((len(number), groups), np.int64)
     for at, counts in zip(places, packets.column("counts").to_pylist()):
-        totals[at] += unpack(counts)
+        totals[at] += unpack(counts).reshape(-1, groups)
     return list(number), totals, places
 
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import bpe, exact_dedup, html_text, language_id, token_counts, url_filter
+from ordersight.llm import bpe, context_mixing, exact_dedup, html_text, language_id, near_dedup, token_counts, url_filter
 from ordersight.session import scratch_path
 
 
@@ -79,3 +79,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit(docs.filter(~held_out))
     return (language_id.identify(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates every document belongs to, and whether it
+    is the one to keep."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"), percent=85)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a model of nine tenths of them;
+    ``held_out`` marks the rest."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(part("doc_id", 10) == 0, F.lit(False))
+    scores = context_mixing.score(docs, training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score", "bits_per_byte")

@@ -1,0 +1,75 @@
+"""Sorting texts into a few classes of similar vocabulary, without labels.
+
+In a corpus of several languages the classes come out as the languages; in
+one of a single language, as broad subjects.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordersight.llm.wordstream import Words, plain_words, slices
+
+FEATURES = 4096
+SLICE_CHARS = 2_000_000
+
+
+def assign(words: Words, classes: np.ndarray) -> np.ndarray:
+    """The class of every text under which its words are most likely;
+    ``classes[k]`` has the log frequency of each hashed word in class k."""
+    at = (words.hashes % np.uint64(FEATURES)).astype(np.int64)
+    some = np.flatnonzero(words.counts)
+    out = np.zeros(len(words.counts), np.int64)
+    if len(some):
+        starts = words.bounds[:-1][some]
+        out[some] = np.argmax([np.add.reduceat(c[at], starts) for c in classes], axis=0)
+    return out
+
+
+def fit(texts: DataFrame, rows: int, classes: int = 8, sample_rows: int = 4000,
+        steps: int = 15) -> np.ndarray:
+    """Classes learned from at most about ``sample_rows`` of the ``rows`` texts,
+    drawn by a hash of the text.  Seeds are texts far apart in vocabulary;
+    then texts and class frequencies are adjusted to each other in turn."""
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (1 << 20) * min(1.0, sample_rows / max(rows, 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column(0).to_pylist()
+            for a, b in slices(found, SLICE_CHARS):
+                words = plain_words(found[a:b])
+                at = (words.hashes % np.uint64(FEATURES)).astype("<u2")
+                bounds = words.bounds.tolist()
+                yield pa.RecordBatch.from_arrays([pa.array(
+                    [at[i:j].tobytes() for i, j in zip(bounds, bounds[1:]) if j > i],
+                    pa.binary())], ["at"])
+
+    sample = sorted(r[0] for r in texts.select("text").filter(drawn).mapInArrow(
+        run, "at binary").collect())
+    counts = np.zeros((len(sample), FEATURES), np.float32)
+    for row, data in zip(counts, sample):
+        row += np.bincount(np.frombuffer(data, "<u2"), minlength=FEATURES)
+    if not len(counts):
+        return np.zeros((1, FEATURES))
+    unit = np.sqrt(counts / counts.sum(axis=1, keepdims=True))
+    seeds = [int(counts.sum(axis=1).argmax())]
+    nearest = unit @ unit[seeds[0]]
+    while len(seeds) < min(classes, len(counts)):
+        far = nearest + 1e3 * (counts.sum(axis=1) < np.median(counts.sum(axis=1)))
+        seeds.append(int(far.argmin()))
+        nearest = np.maximum(nearest, unit @ unit[seeds[-1]])
+    overall = (counts.sum(axis=0) + 0.1) / (counts.sum() + 0.1 * FEATURES)
+    chosen = (unit @ unit[seeds].T).argmax(axis=1)
+    for _ in range(steps):
+        sums = np.stack([counts[chosen == k].sum(axis=0) for k in range(len(seeds))])
+        model = np.log((sums + 100 * overall) / (sums.sum(axis=1, keepdims=True) + 100))
+        new = (counts @ model.T).argmax(axis=1)
+        if (new == chosen).all():
+            break
+        chosen = new
+    return model
