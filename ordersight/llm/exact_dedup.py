@@ -55,10 +55,3 @@ def duplicate_groups(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     return members.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
-
-def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns.  ``doc_id``
-    names a row, so a row that repeats the ``doc_id`` it stays for goes along
-    with it only once."""
-    kept = duplicate_groups(docs).filter("kept").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import bpe, context_mixing, exact_dedup, html_text, language_id, near_dedup, token_counts, url_filter
+from ordersight.llm import (bpe, context_mixing, decontamination, exact_dedup, html_text, language_id,
+                            near_dedup, substring_dedup, token_counts, url_filter)
 from ordersight.session import scratch_path
 
 
@@ -95,3 +96,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = context_mixing.score(docs, training=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain passages of the benchmark, to be left out of
+    training."""
+    return decontamination.find_leaks(table(spark, folder, "documents"),
+                                      table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once passages of 200 bytes and more that
+    occur elsewhere are cut out."""
+    texts = substring_dedup.remove_repeats(table(spark, folder, "documents"), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return texts.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

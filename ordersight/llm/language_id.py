@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from ordersight.llm.frequencies import document_frequencies
 from ordersight.llm.wordstream import is_letter, slices
 
 FEATURES = 1 << 16
@@ -106,32 +107,6 @@ def train_ftrl(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, cl
     return weights(z, n)
 
 
-def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """In how many rows of ``texts`` each hashed n-gram occurs, and the number
-    of rows with any."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, seen = np.zeros(FEATURES + 1, np.int64), np.zeros(FEATURES, bool)
-        for batch in batches:
-            rows = batch.column(0).to_pylist()
-            for a, b in slices(rows, SLICE_CHARS):
-                grams, bounds = ngrams(rows[a:b])
-                for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):
-                    seen[:] = False
-                    seen[grams[start:stop]] = True
-                    found[:-1] += seen
-                    found[-1] += stop > start
-        used = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(found[used])],
-                                         ["feature", "rows"])
-
-    sums = (texts.select("text").mapInArrow(run, "feature int, rows long")
-            .groupBy("feature").agg(F.sum("rows").alias("rows")).toPandas())
-    out = np.zeros(FEATURES + 1, np.int64)
-    out[sums["feature"].to_numpy(np.int64)] = sums["rows"].to_numpy(np.int64)
-    return out[:-1], int(out[-1])
-
-
 def fit(labelled: DataFrame, sample_rows: int = 6000) -> LanguageModel:
     """A model of the languages in the column ``lang``, learned from ``text``.
 
@@ -145,7 +120,7 @@ def fit(labelled: DataFrame, sample_rows: int = 6000) -> LanguageModel:
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros(0), 1.0)
-    found, total = document_frequencies(rows)
+    found, total = document_frequencies(rows, ngrams, FEATURES)
     idf = np.log((1.0 + total) / (1.0 + found)) + 1.0
     share = F.element_at(F.create_map(*(F.lit(x) for k in languages for x in (
         k, min(1.0, sample_rows / len(languages) / sizes[k])))), F.col("lang"))

@@ -22,7 +22,9 @@ from ordersight.llm.wordstream import Words, mix, plain_words, slices
 from ordersight.session import cut_lineage
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 40, 8
+#: A pair of similarity 0.8 misses every band once in 80,000 times, one of 0.85
+#: once in 80 million times.
+BANDS, ROWS = 48, 7
 MANTISSA_BITS = 10
 #: Chance that registers of unrelated sets agree: same leading zeros (about a
 #: third) and the same mantissa.

@@ -15,7 +15,8 @@ from functools import lru_cache
 import numpy as np
 
 LETTER, NUMBER, OTHER, SPACE, BORDER = 0, 1, 2, 3, 4
-_PRIME = np.uint64(0x9E3779B97F4A7C15 | 1)
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _NO_TEXT = ""
 
 
@@ -44,23 +45,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> np.ndarray:
-    out = np.full(size, _PRIME, np.uint64)
+@lru_cache(maxsize=8)
+def _powers(size: int, base: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-def hash_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """64-bit hash of each run ``values[starts[i]:starts[i + 1]]``; zeros at
-    the end of a run do not change its hash."""
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run ``values[starts[i]:ends[i]]``, taken from one
+    running sum over all values and independent of the run's place."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    lengths = np.diff(starts, append=len(values))
-    place = np.arange(starts[0], len(values), dtype=np.int64) - np.repeat(starts, lengths)
-    powers = _powers(1 << int(lengths.max()).bit_length())
-    return mix(np.add.reduceat(values[starts[0]:].astype(np.uint64) * powers[place],
-                               starts - starts[0]))
+    size = 1 << len(values).bit_length()
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(size, _BASE)[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(size, _INVERSE)[starts])
 
 
 @dataclass
@@ -101,7 +101,7 @@ def plain_words(texts: list) -> Words:
     before[0], before[1:] = True, blank[:-1]
     starts = np.flatnonzero(before & ~blank)
     ends = np.flatnonzero(blank & ~before)
-    hashes = hash_runs(np.where(blank, 0, data.astype(np.uint16) + 1), starts)
+    hashes = hash_runs(data + np.uint64(1), starts, ends)
     borders = np.cumsum([0, *(len(t) + 1 for t in encoded)])
     return Words(joined, starts, ends, hashes, np.searchsorted(starts, borders))
 
@@ -165,8 +165,7 @@ def pretokens(texts: list) -> Words:
         begin[quotes[long] + 3] = True
     begin[borders[1:] - 1] = True
     edges = np.flatnonzero(begin)
-    hashes = hash_runs(chars + np.uint32(1), edges)
     real = kind[edges] != BORDER
-    starts = edges[real]
-    ends = np.append(edges[1:], size)[real]
-    return Words(joined, starts, ends, hashes[real], np.searchsorted(starts, borders))
+    starts, ends = edges[real], np.append(edges[1:], size)[real]
+    hashes = hash_runs(chars + np.uint64(1), starts, ends)
+    return Words(joined, starts, ends, hashes, np.searchsorted(starts, borders))
