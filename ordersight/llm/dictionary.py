@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from ordersight.llm.wordstream import Words, slices
 
-SLICE_CHARS = 2_000_000
-BLOCK_CHARS = 24_000_000
+SLICE_CHARS = 1_000_000
+BLOCK_CHARS = 10_000_000
 
 PACKETS = "bucket int, block long, places binary, words binary, counts binary"
 CODED = "block long, id long, codes binary"
