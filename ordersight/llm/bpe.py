@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from ordersight.llm.dictionary import (coded_texts, default_buckets, distinct_words, pack, ragged,
                                        unpack, word_packets)
+from ordersight.llm.rows import small_batches
 from ordersight.llm.wordstream import pretokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -114,4 +115,4 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              schema.names)
 
-    return tokens.drop("decoded").mapInArrow(run, schema)
+    return small_batches(tokens).drop("decoded").mapInArrow(run, schema)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.llm.rows import small_batches
 from ordersight.llm.wordstream import Words, slices
 
 SLICE_CHARS = 1_000_000
@@ -131,7 +132,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], split: Callable, groups: int = 1,
 
 
 def _columns(texts: DataFrame, id_col: str, text_col: str, counted) -> DataFrame:
-    return texts.select(F.col(id_col).cast("long").alias("id"),
+    return small_batches(texts).select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).cast("string").alias("text"),
                         (F.lit(True) if counted is None else counted).alias("counted"))
 

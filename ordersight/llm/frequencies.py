@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.llm.rows import small_batches
 from ordersight.llm.wordstream import slices
 
 SLICE_CHARS = 1_000_000
@@ -37,7 +38,7 @@ def document_frequencies(texts: DataFrame, features: Callable, size: int) -> tup
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(found[used])],
                                          ["feature", "rows"])
 
-    sums = (texts.select("text").mapInArrow(run, "feature int, rows long")
+    sums = (small_batches(texts).select("text").mapInArrow(run, "feature int, rows long")
             .groupBy("feature").agg(F.sum("rows").alias("rows")).toPandas())
     out = np.zeros(size + 1, np.int64)
     out[sums["feature"].to_numpy(np.int64)] = sums["rows"].to_numpy(np.int64)

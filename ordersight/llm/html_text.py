@@ -17,6 +17,8 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ordersight.llm.rows import small_batches
+
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div
 dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol
 p pre search section summary table tbody td tfoot th thead tr ul""".split())
@@ -165,5 +167,5 @@ def extract(pages: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                 ["page_id", "url", "text"])
 
-    rows = pages.select("page_id", "url", "html")
+    rows = small_batches(pages).select("page_id", "url", "html")
     return rows.mapInArrow(run, rows.drop("html").schema.add("text", "string"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ordersight.llm.frequencies import document_frequencies
+from ordersight.llm.rows import small_batches
 from ordersight.llm.wordstream import is_letter, slices
 
 FEATURES = 1 << 16
@@ -178,4 +179,4 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                  pa.array([x for _, scores in found for x in scores.tolist()], pa.float64())],
                 schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return small_batches(docs).mapInArrow(run, schema)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.components import connect
+from ordersight.llm.rows import small_batches
 from ordersight.llm.wordstream import Words, mix, plain_words, slices
 from ordersight.session import cut_lineage
 
@@ -99,7 +100,7 @@ def sketch(docs: DataFrame) -> DataFrame:
                                               pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "low", "high", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    return small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, n_shingles long, low long, high long, keys array<long>")
 
 

@@ -1,4 +1,4 @@
-"""Keeping or dropping documents by their ids."""
+"""Handing documents to Python, and keeping or dropping them by their ids."""
 
 from __future__ import annotations
 
@@ -18,3 +18,14 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``ids``."""
     unwanted = ids.select(ids["doc_id"].alias("__id"))
     return docs.join(unwanted, docs["doc_id"].eqNullSafe(unwanted["__id"]), "left_anti")
+
+
+def small_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """``docs``, in a session that hands at most ``rows`` rows at a time to
+    Python.  Spark's usual 10,000 whole texts would fill the memory of several
+    Python processes beside an executor."""
+    conf = docs.sparkSession.conf
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(conf.get(name)) not in range(1, rows + 1):
+        conf.set(name, str(rows))
+    return docs

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.llm.rows import small_batches
 from ordersight.llm.wordstream import pretokens, slices
 
 CACHE = "text_digest binary, tokenizer string, n_tokens long"
@@ -114,7 +115,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
                  pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]), pa.int64())],
                 ["text_digest", "tokenizer", "n_tokens"])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_digest", F.unhex(F.sha2("text", 256)))
     spark.createDataFrame([], CACHE).write.mode("append").parquet(cache_path)
     stored = spark.read.schema(CACHE).parquet(cache_path).filter(F.col("tokenizer") == version)
