@@ -1,6 +1,6 @@
 """Looking up every word of a corpus once, wherever it occurs.
 
-Texts are read in blocks of some ten million characters.  A block numbers its
+Texts are read in blocks of a few million characters.  A block numbers its
 distinct words in order of appearance and keeps each text as a list of those
 numbers.  The distinct words travel to the bucket their hash names, all
 occurrences of a word in the corpus meet there and are looked up once, and
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from ordersight.llm.rows import small_batches
 from ordersight.llm.wordstream import Words, slices
 
-SLICE_CHARS = 1_000_000
-BLOCK_CHARS = 10_000_000
+SLICE_CHARS = 500_000
+BLOCK_CHARS = 6_000_000
 
 PACKETS = "bucket int, block long, places binary, words binary, counts binary"
 CODED = "block long, id long, codes binary"
@@ -85,11 +85,7 @@ class _Block:
         self.chars = 0
 
     def add(self, words: Words, ids: list, group: np.ndarray) -> None:
-        import pandas as pd
-
-        code, distinct = pd.factorize(words.hashes)
-        first = np.zeros(len(distinct), np.int64)
-        first[code[::-1]] = np.arange(len(code))[::-1]
+        distinct, first, code = np.unique(words.hashes, return_index=True, return_inverse=True)
         known, places = len(self.places), self.places
         place = np.fromiter((places.setdefault(h, len(places)) for h in distinct.tolist()),
                             np.int64, len(distinct))
