@@ -13,6 +13,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+#: Python workers import the package like the tests do.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, os.environ.get("PYTHONPATH")]))
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
