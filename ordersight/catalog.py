@@ -583,13 +583,14 @@ EXPLORATION_REPORTS = (
     "null_profile", "missing_patterns", "column_profile", "box_stats", "correlation_matrix",
     "feature_histograms", "payment_breakdown", "status_breakdown", "category_breakdown",
     "quantity_breakdown", "top_categories_by_label", "category_frequency", "category_pivot",
-    "monthly_cohorts", "delivery_by_label", "top_payments", "top_freight")
+    "monthly_cohorts", "delivery_by_label", "top_payments", "top_freight", "feature_importance")
 
 
 def exploration_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The exploration job: builds the prepared table once (written to the
     shared folder), runs every profile and report over it, writes each to
     ``out_dir/<report>`` and returns an index: report, rows, path."""
+    from ordersight.plans import modelling as M
     from ordersight.plans import profile, reports
     from ordersight.plans.prepare import prepare_features
     from ordersight.session import scratch_path
@@ -614,6 +615,9 @@ def exploration_reports(spark: SparkSession, root: str, out_dir: str | None = No
             "product_category_name", "item_quantity", "payment_value"]),
         "top_freight": lambda d: reports.top_rows(d, "total_freight_value", 1, [
             "product_category_name", "item_quantity", "total_price", "total_freight_value"]),
+        # Prepared rows are distinct, so a digest of all columns names each.
+        "feature_importance": lambda d: M.feature_importance(
+            d.withColumn("row_id", F.sha2(F.to_json(F.struct(*d.columns)), 256))),
     }
     index = []
     for name in EXPLORATION_REPORTS:

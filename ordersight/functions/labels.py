@@ -12,9 +12,10 @@ def repeat_label(gap_days: Column, days: int) -> Column:
     return F.when(gap_days.isNotNull() & (gap_days < F.lit(days)), F.lit(1)).otherwise(F.lit(0))
 
 
-def as_percent(x: Column, places: int = 2) -> Column:
-    """100 * x rounded half to even."""
-    return F.bround(x * F.lit(100.0), places)
+def as_percent(part: Column, whole: Column, places: int = 2) -> Column:
+    """100 * part / whole rounded half to even.  Multiplying first keeps ties
+    exact: 23 of 160 is 14.375 and gives 14.38."""
+    return F.bround(F.lit(100.0) * part / whole, places)
 
 
 def round_even(x: Column, places: int = 2) -> Column:

@@ -13,8 +13,6 @@ from __future__ import annotations
 
 import json
 import math
-import os
-import time
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -130,7 +128,8 @@ def _estimator(spec: ModelSpec, n_train: int, n_features: int):
                               stepSize=float(p.get("learning_rate", 0.1)),
                               maxDepth=int(p.get("max_depth", 3)),
                               minInstancesPerNode=max(1, int(p.get("min_child_weight", 1))),
-                              minInfoGain=float(p.get("gamma", 0.0)),
+                              # "gamma" is a loss summed over rows, Spark's gain a mean.
+                              minInfoGain=float(p.get("gamma", 0.0)) / max(1, n_train),
                               featureSubsetStrategy=str(p.get("colsample_bytree", "all")),
                               seed=int(p.get("random_state", 0)))
         est.setWeightCol("weight")
@@ -252,14 +251,13 @@ def fit_classifier(spec: ModelSpec, train_feats: DataFrame):
         return train_feats.select("row_id", LABEL, "features"), {}
     data = _weights_for(spec, train_feats).withColumn("features", array_to_vector("features"))
     data = data.withColumnRenamed(LABEL, "label") if LABEL != "label" else data
-    # Iterative learners run one or more jobs per iteration: partitions of
-    # about ROWS_PER_PARTITION rows, at most one per core, keep every task
-    # busy at scale without paying per-task overhead on tiny partitions.
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(cores, math.ceil(n_train / ROWS_PER_PARTITION)))
-    data = data.coalesce(parts).persist()
-    est = _estimator(spec, n_train, len(FEATURE_NAMES))
-    return est.fit(data), {}
+    # Iterative learners run one or more jobs per iteration: small partitions
+    # are joined to about ROWS_PER_PARTITION rows, large ones stay as they are.
+    data = data.coalesce(max(1, math.ceil(n_train / ROWS_PER_PARTITION))).persist()
+    try:
+        return _estimator(spec, n_train, len(FEATURE_NAMES)).fit(data), {}
+    finally:
+        data.unpersist()
 
 
 def fit_pipeline(name: str, spec: ModelSpec, train: DataFrame, oversample: bool = True,
@@ -269,17 +267,3 @@ def fit_pipeline(name: str, spec: ModelSpec, train: DataFrame, oversample: bool
     data = oversampled(feats) if oversample else feats
     clf, extra = fit_classifier(spec, data)
     return FittedModel(name, spec, pre, clf, extra)
-
-
-def timed(fn, *args, **kwargs):
-    t0 = time.perf_counter()
-    out = fn(*args, **kwargs)
-    return out, time.perf_counter() - t0
-
-
-def ceil_div(a: int, b: int) -> int:
-    return int(math.ceil(a / b))
-
-
-def model_path(root: str, name: str) -> str:
-    return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"

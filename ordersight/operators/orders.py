@@ -10,7 +10,7 @@ sorted by a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions.durations import floor_days
@@ -65,21 +65,19 @@ def order_timeline(orders: DataFrame) -> DataFrame:
 def first_two_orders(orders: DataFrame) -> DataFrame:
     """Per person: the first and second orders by (purchase time, order_id).
 
-    Two aggregations: the minimum (time, id) pair per person, then the
-    minimum pair after it.  Second columns are null with a single order.
+    Orders are ranked per person and only the first two pass.  Spark applies
+    that limit before the shuffle too, so each task sends at most two rows of
+    a person, however many orders the person has.  Second columns are null
+    with a single order.
     """
-    key = F.struct(F.col(TS).alias("ts"), F.col("order_id").alias("id"))
-    firsts = orders.groupBy(PERSON).agg(F.min(key).alias("__first"))
-    later = (orders.join(firsts, PERSON, "inner")
-             .where(key > F.col("__first"))
-             .groupBy(PERSON).agg(F.min(key).alias("__second")))
-    both = firsts.join(later, PERSON, "left")
-    return both.select(
-        PERSON,
-        F.col("__first.ts").alias("first_purchase"),
-        F.col("__first.id").alias("first_order_id"),
-        F.col("__second.ts").alias("second_purchase"),
-        F.col("__second.id").alias("second_order_id"),
+    ranked = orders.select(PERSON, TS, "order_id").withColumn(
+        "__rank", F.row_number().over(Window.partitionBy(PERSON).orderBy(TS, "order_id")))
+    first, second = F.col("__rank") == 1, F.col("__rank") == 2
+    return ranked.where(F.col("__rank") <= 2).groupBy(PERSON).agg(
+        F.max(F.when(first, F.col(TS))).alias("first_purchase"),
+        F.max(F.when(first, F.col("order_id"))).alias("first_order_id"),
+        F.max(F.when(second, F.col(TS))).alias("second_purchase"),
+        F.max(F.when(second, F.col("order_id"))).alias("second_order_id"),
     )
 
 

@@ -41,7 +41,7 @@ def null_profile(df: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS) -> DataFr
         F.struct(F.lit(c).alias("column"), F.col(c).alias("nulls")) for c in cols])).alias("p"))
     return long.select(
         "p.column", "p.nulls",
-        as_percent(F.col("p.nulls") / F.col("__rows")).alias("null_percent"),
+        as_percent(F.col("p.nulls"), F.col("__rows")).alias("null_percent"),
         (F.col("p.nulls") > 0).alias("has_nulls"))
 
 
@@ -135,7 +135,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = PROFILE_NUMERIC) ->
     pattern = F.concat_ws("", *[F.when(v.isNull(), F.lit("1")).otherwise(F.lit("0")) for v in x])
     base = df.select(pattern.alias("__pat"), *[v.alias(f"c{i}") for i, v in enumerate(x)])
     means = base.groupBy("__pat").agg(F.count(F.lit(1)).alias("__n"),
-                                      *[F.avg(f"c{i}").alias(f"m{i}") for i in range(d)])
+                                      *[F.avg(f"c{i}").alias(f"m{i}") for i in range(d)],
+                                      *[F.min(f"c{i}").alias(f"lo{i}") for i in range(d)],
+                                      *[F.max(f"c{i}").alias(f"hi{i}") for i in range(d)])
     mrows = {r["__pat"]: r for r in means.collect()}
     # Shift every column by its overall mean (a literal), which keeps the
     # sums small without a join; per-pattern co-moments about the pattern
@@ -178,8 +180,13 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = PROFILE_NUMERIC) ->
                 ma += da * n2 / tot
                 mb += db * n2 / tot
                 n = tot
+            # Rounding leaves a constant column a tiny variance, so the extremes
+            # of the pair's complete rows decide.
+            full = [mr for pat, mr in mrows.items() if pat[a] == "0" and pat[b] == "0"]
+            varies = all(min(mr[f"lo{i}"] for mr in full) < max(mr[f"hi{i}"] for mr in full)
+                         for i in (a, b) if full)
             r = None
-            if n >= 2 and caa > 0 and cbb > 0:
+            if n >= 2 and varies and caa > 0 and cbb > 0:
                 r = max(-1.0, min(1.0, cab / math.sqrt(caa * cbb)))
             pairs[(a, b)] = r
     rows = []

@@ -43,7 +43,7 @@ def breakdown(df: DataFrame, segment: str, means: dict[str, str], round_means: b
     aggs = [F.count(F.lit(1)).alias("rows")] + [
         F.avg(F.col(src).cast("decimal(38,10)")).alias(out) for out, src in means.items()]
     g = base.groupBy(segment, LABEL).agg(*aggs)
-    g = g.withColumn("percent", as_percent(F.col("rows") / F.sum("rows").over(
+    g = g.withColumn("percent", as_percent(F.col("rows"), F.sum("rows").over(
         Window.partitionBy(segment))))
     cols = [segment, LABEL, "rows", "percent"]
     for out in means:

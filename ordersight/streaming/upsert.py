@@ -12,7 +12,8 @@ payments, reviews); the other five tables are fixed.  Applying batch ``i``:
    marker exists; the current table is the version of the highest committed
    batch, so readers never see a half-applied batch.
 
-A restart skips batches that already have a marker.
+A restart skips batches that already have a marker.  Rows that were received
+before are left out, and a batch without new rows writes nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from pyspark.sql import functions as F
 from ordersight.plans.features import first_order_features
 from ordersight.sources import tables as src
 
-ORDER_SIDE = ("shop_orders", "order_lines", "order_payments", "order_reviews")
+#: Order-side tables and the columns that name a row; rows equal in them are copies.
+ORDER_SIDE = {"shop_orders": ["order_id"], "order_lines": ["order_id", "order_item_id"],
+              "order_payments": ["order_id", "payment_sequential"],
+              "order_reviews": ["order_id", "review_id"]}
 
 
 def _committed(spark: SparkSession, store: str) -> list[int]:
@@ -39,12 +43,21 @@ def _committed(spark: SparkSession, store: str) -> list[int]:
 
 def apply_batch(spark: SparkSession, store: str, static: src.Tables, batch_id: int,
                 batch: dict[str, DataFrame]) -> None:
-    if batch_id in _committed(spark, store):
+    done = _committed(spark, store)
+    if batch_id in done:
         return
-    for name in ORDER_SIDE:
+    new = {}
+    for name, key in ORDER_SIDE.items():
         rows = batch.get(name)
         if rows is None:
             rows = spark.createDataFrame([], src.SCHEMAS[name])
+        new[name] = rows.dropDuplicates(key)
+        if done:
+            known = _received(spark, store, name, done[-1])
+            new[name] = new[name].join(known, key, "left_anti")
+    if done and all(rows.isEmpty() for rows in new.values()):
+        return
+    for name, rows in new.items():
         rows.write.mode("overwrite").parquet(f"{store}/received/{name}/batch={batch_id}")
     received = {n: _received(spark, store, n, batch_id) for n in ORDER_SIDE}
     table = first_order_features(static.replace(**received))

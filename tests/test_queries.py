@@ -59,7 +59,7 @@ def test_empty_table_is_named(spark, tmp_path, sf0001):
     import shutil
     from ordersight.sources.tables import EmptyTableError, TABLE_NAMES
     for t in TABLE_NAMES:
-        shutil.copy(f"{sf0001}/{t}.parquet", tmp_path / f"{t}.parquet")
+        shutil.copyfile(f"{sf0001}/{t}.parquet", tmp_path / f"{t}.parquet")
     spark.read.parquet(f"{sf0001}/order_payments.parquet").limit(0).toPandas().to_parquet(
         tmp_path / "order_payments.parquet")
     with pytest.raises(EmptyTableError, match="order_payments"):
