@@ -108,7 +108,7 @@ def train_ftrl(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, cl
     return weights(z, n)
 
 
-def fit(labelled: DataFrame, sample_rows: int = 6000) -> LanguageModel:
+def fit(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel:
     """A model of the languages in the column ``lang``, learned from ``text``.
 
     Document frequencies come from every row.  The regression itself is
@@ -144,9 +144,9 @@ def fit(labelled: DataFrame, sample_rows: int = 6000) -> LanguageModel:
     sample = sorted(sample.collect())
     data = []
     for row in sample:
-        at = np.frombuffer(row["at"], "<u4").astype(np.int64)
-        values = np.frombuffer(row["shares"], "<f4") * idf[at] * SCALE
-        data.append((np.append(at, FEATURES), np.append(values, 1.0)))
+        at = np.frombuffer(row["at"], "<u4").astype(np.int32)
+        values = (np.frombuffer(row["shares"], "<f4") * idf[at] * SCALE).astype(np.float32)
+        data.append((np.append(at, np.int32(FEATURES)), np.append(values, np.float32(1.0))))
     labels = np.array([languages.index(row["lang"]) for row in sample], np.int64)
     held = np.random.default_rng(11).random(len(data)) < 0.2
     weights = train_ftrl([data[i] for i in np.flatnonzero(~held)], labels[~held], len(languages))

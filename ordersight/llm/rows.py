@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``, one for each id: a
-    ``doc_id`` names one document, so a row that repeats it is a copy.  A null
-    ``doc_id`` counts as an id like any other."""
-    wanted = ids.select(ids["doc_id"].alias("__id"))
-    return (docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["__id"]), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    ``doc_id`` names one document, so a row that repeats it is a copy.  Rows
+    without a ``doc_id`` are dropped.  Joining and dropping copies by the same
+    column moves the texts once."""
+    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
+        docs.columns)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``."""
-    unwanted = ids.select(ids["doc_id"].alias("__id"))
-    return docs.join(unwanted, docs["doc_id"].eqNullSafe(unwanted["__id"]), "left_anti")
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``; rows without a
+    ``doc_id`` stay."""
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def small_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
