@@ -74,33 +74,36 @@ def common_in_order(passage: list[bytes], text: list[bytes]) -> int:
     return len(passage) - free.bit_count()
 
 
-def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Basis (features x rank) of the main directions of the passages' TF-IDF
-    vectors, by randomised subspace iteration: every task multiplies its
-    passages with the current basis, Spark adds up the products."""
+def latent_space(passages: DataFrame, rows: np.ndarray, idf: np.ndarray, rank: int = RANK
+                 ) -> np.ndarray:
+    """Basis (used features x rank) of the main directions of the passages'
+    TF-IDF vectors; ``rows`` numbers the features that occur in them.  Found by
+    randomised subspace iteration: every task multiplies its passages with the
+    current basis, Spark adds up the products."""
     spark = passages.sparkSession
-    basis = np.random.default_rng(5).standard_normal((FEATURES, rank)).astype(np.float32)
+    used, rank = len(idf), min(rank, len(idf))
+    basis = np.random.default_rng(5).standard_normal((used, rank)).astype(np.float32)
     for _ in range(STEPS):
         shared = spark.sparkContext.broadcast(basis)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((FEATURES, rank), np.float32)
+            total = np.zeros((used, rank), np.float32)
             for batch in batches:
                 numbers, bounds = _numbers(batch.column(0).to_pylist())
                 for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
-                    at, counts = np.unique(numbers[a:b], return_counts=True)
+                    at, counts = np.unique(rows[numbers[a:b]], return_counts=True)
                     values = counts * idf[at]
                     if size := np.linalg.norm(values):
                         total[at] += np.outer(values / size, values / size @ shared.value[at])
-            used = np.flatnonzero(total.any(axis=1))
+            found = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.int32()), pa.array(list(total[used]), pa.list_(pa.float32()))],
+                [pa.array(found, pa.int32()), pa.array(list(total[found]), pa.list_(pa.float32()))],
                 ["feature", "row"])
 
         sums = (passages.select("text").mapInArrow(run, "feature int, row array<float>")
                 .groupBy("feature").agg(*(F.sum(F.col("row")[i]).alias(f"c{i}") for i in range(rank)))
                 .toPandas().sort_values("feature"))
-        product = np.zeros((FEATURES, rank))
+        product = np.zeros((used, rank))
         product[sums["feature"].to_numpy(np.int64)] = sums.drop(columns="feature").to_numpy(float)
         basis = np.linalg.qr(product)[0].astype(np.float32)
     return basis
@@ -113,12 +116,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 class _Search:
     """The benchmark's passages in the latent space, sorted by window length."""
 
-    def __init__(self, passages: list[tuple[int, list[bytes]]], terms: np.ndarray) -> None:
+    def __init__(self, passages: list[tuple[int, list[bytes]]], rows: np.ndarray,
+                 terms: np.ndarray) -> None:
+        self.rows = rows
         self.passages, self.terms = passages, np.vstack([terms, np.zeros((1, terms.shape[1]), "f4")])
         self.lengths = [len(words) for _, words in passages]
         numbers, bounds = _numbers([b" ".join(words).decode("utf-8", "surrogatepass")
                                     for _, words in passages])
-        vectors = _unit(np.add.reduceat(terms[numbers], bounds[:-1], axis=0))
+        vectors = _unit(np.add.reduceat(terms[rows[numbers]], bounds[:-1], axis=0))
         spans = np.array([length * BLOCK for length, _ in WINDOWS])
         nearest = np.abs(np.log(np.array(self.lengths)[:, None] / spans)).argmin(axis=1)
         self.classes = [(length, step, np.flatnonzero(nearest == i), vectors[nearest == i])
@@ -133,7 +138,7 @@ class _Search:
         numbers = np.full(int(blocks.sum()) * BLOCK, FEATURES, np.int64)
         numbers[np.arange(len(words.hashes)) + np.repeat(
             begins * BLOCK - words.bounds[:-1], words.counts)] = _features(words)
-        sums = self.terms[numbers].reshape(-1, BLOCK, self.terms.shape[1]).sum(axis=1)
+        sums = self.terms[self.rows[numbers]].reshape(-1, BLOCK, self.terms.shape[1]).sum(axis=1)
         running = np.vstack([np.zeros((1, sums.shape[1])), np.cumsum(sums, axis=0, dtype=np.float64)])
         found = []
         for length, step, members, vectors in self.classes:
@@ -190,11 +195,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not passages:
         return spark.createDataFrame([], columns)
     found, total = document_frequencies(docs, _numbers, FEATURES)
-    idf = np.log((1.0 + total) / (1.0 + found)) + 0.01
-    texts = spark.createDataFrame(
-        [(b" ".join(words).decode("utf-8", "surrogatepass"),) for _, words in passages], "text string")
-    terms = latent_space(texts, idf) * idf[:, None].astype(np.float32)
-    search = spark.sparkContext.broadcast(_Search(passages, terms))
+    joined = [b" ".join(words).decode("utf-8", "surrogatepass") for _, words in passages]
+    # Words that no passage has do not matter for the search; all share one empty row.
+    used = np.unique(_numbers(joined)[0])
+    rows = np.full(FEATURES + 1, len(used), np.int32)
+    rows[used] = np.arange(len(used))
+    idf = np.log((1.0 + total) / (1.0 + found[used])) + 0.01
+    terms = latent_space(spark.createDataFrame([(text,) for text in joined], "text string"), rows, idf)
+    search = spark.sparkContext.broadcast(
+        _Search(passages, rows, terms * idf[:, None].astype(np.float32)))
 
     item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
 
