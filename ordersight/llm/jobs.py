@@ -54,10 +54,9 @@ def token_budget(spark: SparkSession, folder: str, cache: str | None = None) ->
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the row that stays of its group of equal texts, with
     the digest of the text without blanks."""
-    docs = table(spark, folder, "documents")
-    digests = docs.select("doc_id", F.sha2(exact_dedup.without_blanks(F.col("text")), 256)
-                          .alias("text_sha256"))
-    return exact_dedup.duplicate_groups(docs).join(digests, "doc_id")
+    docs = table(spark, folder, "documents").select("doc_id", "text").withColumn(
+        "text_sha256", F.sha2(exact_dedup.without_blanks(F.col("text")), 256))
+    return exact_dedup.duplicate_groups(docs, carry=("text_sha256",))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,14 @@ def test_exact_groups_keep_the_longest_then_first(spark):
     assert [i for i in rows if rows[i].kept] == [i for i in rows if rows[i].keep_id == i]
 
 
+def test_exact_groups_carry_columns_of_repeated_ids(spark):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (1, "other", "y"), (None, "ab", "z"), (2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mark string")
+    found = exact_dedup.duplicate_groups(docs, carry=("mark",)).collect()
+    assert sorted((str(r.doc_id), str(r.mark), r.group_size) for r in found) == [
+        ("1", "x", 3), ("1", "x", 3), ("1", "y", 1), ("2", "None", 1), ("None", "z", 3)]
+
+
 def _components(texts, percent):
     sets = []
     for text in texts:
