@@ -1,15 +1,12 @@
 """Scoring texts with a language model that mixes hashed contexts.
 
-The texts are sorted into classes of similar vocabulary, and each class is a
-model of its own; how well it predicted a text so far is its weight for the
-rest of the text.  In a class, known words have their relative frequency in
-the training texts; the share that new words are expected to take goes to a
-speller, which predicts a word bit by bit.  For
-every bit it looks up counts in several hashed tables, one per number of
-preceding bytes, combines their log-odds with weights that a gate selects,
-learned online by gradient steps, and refines the result with the outcomes
-observed at similar predictions.  Because a word's probability depends on
-the word and the class alone, each distinct word of the corpus is spelled once.
+A text is read byte by byte and bit by bit.  For every bit the model looks up
+how often zeros and ones followed in several contexts: the preceding bytes,
+and the beginning of the current word alone, after the word before it and
+after the two words before it.  It combines their log-odds with weights that
+a gate selects, learned online by gradient steps, and refines the result with
+the outcomes observed at similar predictions.  The counts lie in hashed tables
+of fixed size, which every task fills from its texts and Spark adds up.
 """
 
 from __future__ import annotations
@@ -22,30 +19,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.llm import text_classes
-from ordersight.llm.dictionary import (coded_texts, default_buckets, distinct_words, pack,
-                                       pack_words, unpack, unpack_words, word_packets)
-from ordersight.llm.wordstream import plain_words
+from ordersight.llm.dictionary import (coded_texts, default_buckets, distinct_words, pack, ragged,
+                                       unpack, unpack_words, word_packets)
+from ordersight.llm.rows import small_batches
+from ordersight.llm.wordstream import hash_runs, plain_words, slices
 from ordersight.session import cut_lineage
 
-ORDERS = 5
-TABLE_BITS = 19
+CONTEXTS = 5
+TABLE_BITS = 21
 SLOTS = 2 << TABLE_BITS  # a count of zeros and one of ones per entry
-WORD_END = 0x20
-GATES = 8 * (ORDERS + 1)
+TABLE_PARTS = 64
+WORD_END, TEXT_END = 0x20, 0x0A
+GATES = 8 * (CONTEXTS + 1)
 LEVELS = 33
-RATE = 0.02
 PRIOR = 0.4
-BATCH_WORDS = 4096
-TABLE_PARTS = 8
-#: Share of a class's probability that follows the frequencies of all texts.
-COMMON_SHARE = 0.02
+BATCH_BYTES = 1 << 15
+SLICE_BYTES = 500_000
+
+_COUNTS = np.arange(1 << 16)
+#: Log-odds of a one for each pair of counts, the zeros in the low byte.
+ODDS = np.log(((_COUNTS >> 8) + PRIOR) / ((_COUNTS & 255) + PRIOR)).astype(np.float32)
 
 
 @dataclass
-class Speller:
-    """``tables`` has the counts of each context length, ``weights`` the
-    mixing weights of each gate, ``refined`` the observed share of ones at
+class Mixer:
+    """``tables`` has a pair of counts for each context and entry, ``weights``
+    the mixing weights of each gate, ``refined`` the observed share of ones at
     each bit and level of prediction."""
 
     tables: np.ndarray
@@ -53,180 +52,195 @@ class Speller:
     refined: np.ndarray
 
 
-def _spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all words with their ends, where each word starts, and a hash
-    of the preceding bytes of the word for every byte and context length."""
-    data = np.frombuffer(b"".join(w + b" " for w in words), np.uint8)
-    sizes = np.fromiter((len(w) + 1 for w in words), np.int64, len(words))
-    starts = np.cumsum(sizes) - sizes
-    place = np.arange(len(data)) - np.repeat(starts, sizes)
-    contexts = np.empty((ORDERS, len(data)), np.uint32)
-    found = np.zeros(len(data), np.uint32)
-    for order in range(1, ORDERS + 1):
-        before = np.zeros(len(data), np.uint32)
-        before[order:] = data[:-order].astype(np.uint32) + np.uint32(1)
-        before[place < order] = 0
-        found = found * np.uint32(0x2F0B4C47) + before + np.uint32(1)
-        contexts[order - 1] = found
-    return data, starts, contexts
-
-
-def _slots(data: np.ndarray, contexts: np.ndarray, bit: int) -> np.ndarray:
-    node = (np.uint32(1) << np.uint32(bit)) | (data.astype(np.uint32) >> np.uint32(8 - bit))
-    hashes = (contexts ^ (node * np.uint32(0x9E3779B1))) * np.uint32(0x85EBCA6B)
-    hashes ^= hashes >> np.uint32(15)
-    hashes *= np.uint32(0xC2B2AE35)
-    return (hashes >> np.uint32(32 - TABLE_BITS)).astype(np.int64) << 1
+def first_weights() -> np.ndarray:
+    return np.repeat([[0.3]] * CONTEXTS + [[0.0]], GATES, axis=1)
+
+
+def read_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, bounds: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of one or more texts, where each text starts, and a hash of every
+    context of every byte.  Word i is ``data[starts[i]:starts[i] + sizes[i]]``
+    with its end, text d has the words ``bounds[d]:bounds[d + 1]``.  Contexts
+    never reach into another text."""
+    starts = np.insert(starts, bounds[1:], len(data))
+    sizes = np.insert(sizes, bounds[1:], 1)
+    data = ragged(np.append(data, np.uint8(TEXT_END)), starts, sizes)
+    begins = np.cumsum(sizes) - sizes
+    first = bounds[:-1] + np.arange(len(bounds) - 1)
+    texts = begins[first]
+
+    def previous(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+        out = np.zeros_like(values)
+        out[1:] = values[:-1]
+        out[at] = 0
+        return out
+
+    one = previous(data.astype(np.uint32) + np.uint32(1), texts)
+    two = previous(one, texts)
+    contexts = np.empty((CONTEXTS, len(data)), np.uint32)
+    contexts[0] = one
+    contexts[1] = one | two << np.uint32(9) | previous(two, texts) << np.uint32(18)
+    values = data + np.uint64(1)
+    begun = hash_runs(values, np.repeat(begins, sizes), np.arange(len(data)))
+    last = previous(hash_runs(values, begins, begins + sizes), first)
+    both = last * np.uint64(0x9E3779B97F4A7C15) + previous(last, first) * np.uint64(0xD6E8FEB86659FD93)
+    contexts[2] = begun >> np.uint64(32)
+    contexts[3] = (begun + np.repeat(last * np.uint64(0x9E3779B97F4A7C15), sizes)) >> np.uint64(32)
+    contexts[4] = (begun + np.repeat(both, sizes)) >> np.uint64(32)
+    return data, texts, contexts
+
+
+def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        texts = batch.column(0).to_pylist()
+        for a, b in slices(texts, SLICE_BYTES):
+            words = plain_words(texts[a:b])
+            data = np.frombuffer(words.joined, np.uint8).copy()
+            data[words.ends] = WORD_END
+            found, _, contexts = read_bytes(data, words.starts, words.ends - words.starts + 1,
+                                            words.bounds)
+            yield found, contexts
 
 
-def count_contexts(words: list[bytes], tables: np.ndarray) -> None:
-    """Add every bit of ``words`` to the tables."""
-    for a in range(0, len(words), 16 * BATCH_WORDS):
-        data, _, contexts = _spell(words[a:a + 16 * BATCH_WORDS])
-        for bit in range(8):
-            slots = _slots(data, contexts, bit) + ((data >> (7 - bit)) & 1)
-            for table, at in zip(tables, slots):
-                table += np.bincount(at, minlength=SLOTS).astype(table.dtype)
-
-
-def _mix(model: Speller, data: np.ndarray, contexts: np.ndarray, own: np.ndarray, bit: int):
-    """Log-odds of each context length, gate, and mixed probability of a one.
-    ``own`` is 1 where the word itself is part of the counts, to leave it out."""
-    slots, ones = _slots(data, contexts, bit), (data >> (7 - bit)) & 1
-    inputs = np.ones((ORDERS + 1, len(data)), np.float32)
-    known = np.zeros(len(data), np.int64)
-    for order, (table, at) in enumerate(zip(model.tables, slots)):
-        zero = np.maximum(table[at] - own * (1 - ones), 0).astype(np.float32)
-        one = np.maximum(table[at + 1] - own * ones, 0).astype(np.float32)
-        inputs[order] = np.log((one + PRIOR) / (zero + PRIOR))
-        known += zero + one > 0
-    inputs[ORDERS] = 0.3
-    gates = bit * (ORDERS + 1) + known
-    odds = np.einsum("kn,nk->n", inputs, model.weights[gates])
-    return inputs, gates, ones, 1.0 / (1.0 + np.exp(-odds.clip(-12, 12)))
-
-
-def _level(share: np.ndarray) -> np.ndarray:
-    odds = np.log(share / (1 - share))
-    return ((odds + 12) * ((LEVELS - 1) / 24) + 0.5).astype(np.int64)
-
-
-def train_mixer(words: list[bytes], tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mixing weights after one online pass over ``words``, and how often
-    zeros and ones followed at each bit and level of prediction."""
-    model = Speller(tables, np.full((GATES, ORDERS + 1), 1.0 / ORDERS), np.zeros(0))
-    outcomes = np.zeros((8, LEVELS * 2))
-    for a in range(0, len(words), BATCH_WORDS):
-        data, _, contexts = _spell(words[a:a + BATCH_WORDS])
-        own = np.ones(len(data), np.int64)
+def _nodes(data: np.ndarray, bit: int) -> np.ndarray:
+    """Hash of the bits of each byte before number ``bit``."""
+    before = np.arange(256, dtype=np.uint32) >> np.uint32(8 - bit)
+    return ((np.uint32(1 << bit) | before) * np.uint32(0x9E3779B1))[data]
+
+
+def _slots(nodes: np.ndarray, context: np.ndarray) -> np.ndarray:
+    hashes = context ^ nodes
+    hashes *= np.uint32(0x85EBCA6B)
+    hashes ^= hashes >> np.uint32(15)
+    hashes *= np.uint32(0xC2B2AE35)
+    hashes >>= np.uint32(32 - TABLE_BITS)
+    return hashes.astype(np.int64)
+
+
+def count_contexts(data: np.ndarray, contexts: np.ndarray, tables: np.ndarray) -> None:
+    """Add every bit of ``data`` to the tables."""
+    for bit in range(8):
+        nodes, ones = _nodes(data, bit), (data >> (7 - bit)) & 1
+        for table, context in zip(tables, contexts):
+            np.add.at(table, 2 * _slots(nodes, context) + ones, np.uint32(1))
+
+
+def small_counts(counts: np.ndarray) -> np.ndarray:
+    """Pairs of counts scaled down to one byte each; what occurred stays above 0."""
+    pairs = counts.reshape(-1, 2)
+    scale = np.maximum(pairs.max(axis=1, keepdims=True) / 255, 1)
+    return np.ceil(pairs / scale - 1e-9).astype(np.uint8).view("<u2").reshape(-1)
+
+
+def _mix(model: Mixer, data: np.ndarray, contexts: np.ndarray, own: bool, bit: int):
+    """Log-odds of each context, gate, the bit itself, mixed probability of a
+    one and its level.  With ``own`` the bits are part of the counts, and each
+    is left out of its own."""
+    ones, nodes = (data >> (7 - bit)) & 1, _nodes(data, bit)
+    inputs = np.empty((CONTEXTS + 1, len(data)), np.float32)
+    known = np.full(len(data), bit * (CONTEXTS + 1))
+    itself = np.array([1, 256], np.uint16)[ones]
+    for k, (table, context) in enumerate(zip(model.tables, contexts)):
+        counts = table[_slots(nodes, context)]
+        if own:
+            counts -= itself
+        inputs[k] = ODDS[counts]
+        known += counts > 0
+    inputs[CONTEXTS] = 0.3
+    odds = np.zeros(len(data), np.float32)
+    for weights, values in zip(model.weights.astype(np.float32), inputs):
+        odds += weights[known] * values
+    np.clip(odds, -12, 12, out=odds)
+    level = ((odds + 12) * np.float32((LEVELS - 1) / 24) + np.float32(0.5)).astype(np.int64)
+    return inputs, known, ones, 1 / (1 + np.exp(-odds)), level
+
+
+def learn_weights(model: Mixer, data: np.ndarray, contexts: np.ndarray, seen: np.ndarray,
+                  outcomes: np.ndarray) -> None:
+    """Adjust the mixing weights in one online pass over ``data``; count the
+    bits of each gate in ``seen``, and in ``outcomes`` how often zeros and ones
+    followed at each bit and level of prediction."""
+    for a in range(0, len(data), BATCH_BYTES):
+        part, around = data[a:a + BATCH_BYTES], contexts[:, a:a + BATCH_BYTES]
         for bit in range(8):
-            inputs, gates, ones, share = _mix(model, data, contexts, own, bit)
-            error = (ones - share) * inputs
-            rows = np.bincount(gates, minlength=GATES)
-            for k in range(ORDERS + 1):
-                step = np.bincount(gates, error[k], GATES) / np.sqrt(np.maximum(rows, 1))
-                model.weights[:, k] += RATE * step
-            outcomes[bit] += np.bincount(_level(share) * 2 + ones, minlength=LEVELS * 2)
-    return model.weights, outcomes.reshape(8, LEVELS, 2)
-
-
-def spell_scores(model: Speller, words: list[bytes], counted: np.ndarray) -> np.ndarray:
-    """log10 probability that the speller writes each word; ``counted`` tells
-    which words its tables contain."""
-    out = np.zeros(len(words))
-    for a in range(0, len(words), BATCH_WORDS):
-        part = words[a:a + BATCH_WORDS]
-        data, starts, contexts = _spell(part)
-        sizes = np.diff(starts, append=len(data))
-        own = np.repeat(counted[a:a + BATCH_WORDS].astype(np.int64), sizes)
-        total = np.zeros(len(data))
+            inputs, gates, ones, share, level = _mix(model, part, around, True, bit)
+            error = ones - share
+            # Steps no longer than the curvature allows cannot overshoot.
+            bend = np.bincount(gates, share * (1 - share) * np.einsum("kn,kn->n", inputs, inputs), GATES)
+            for weights, values in zip(model.weights, inputs):
+                weights += np.bincount(gates, error * values, GATES) / (bend + 1)
+            seen += np.bincount(gates, minlength=GATES)
+            outcomes[bit] += np.bincount(level * 2 + ones, minlength=LEVELS * 2)
+
+
+def text_scores(model: Mixer, data: np.ndarray, texts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """log10 probability of each text."""
+    total = np.zeros(len(data))
+    for a in range(0, len(data), BATCH_BYTES):
+        part, around = data[a:a + BATCH_BYTES], contexts[:, a:a + BATCH_BYTES]
+        chance = np.ones(len(part))
         for bit in range(8):
-            _, _, ones, share = _mix(model, data, contexts, own, bit)
-            share = (share + model.refined[bit, _level(share)]) / 2
-            total += np.log10(np.where(ones == 1, share, 1 - share))
-        out[a:a + len(part)] = np.add.reduceat(total, starts)
-    return out
-
-
-def _vocabulary(packets: DataFrame, groups: int) -> DataFrame:
-    """Distinct words with their number of training occurrences, packed."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        if not rows:
-            return
-        words, counts, _ = distinct_words(pa.Table.from_batches(rows), groups)
-        by_class, counts = counts.sum(axis=0), counts.sum(axis=1)
-        for a in range(0, len(words), 1 << 16):
-            part = counts[a:a + (1 << 16)]
-            yield pa.RecordBatch.from_pydict({
-                "words": [pack_words(words[a:a + (1 << 16)])], "counts": [pack(part, "<i8")],
-                "tokens": [int(part.sum())], "known": [int((part > 0).sum())],
-                "once": [int((part == 1).sum())],
-                "by_class": [(by_class if not a else 0 * by_class).tolist()]})
-
-    return packets.repartition("bucket").mapInArrow(
-        run, "words binary, counts binary, tokens long, known long, once long, "
-             "by_class array<long>")
-
-
-def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    for batch in batches:
-        for words, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            known = unpack(counts, "<i8") > 0
-            yield [w for w, k in zip(unpack_words(words), known.tolist()) if k]
+            _, _, ones, share, level = _mix(model, part, around, False, bit)
+            share = (share + model.refined[bit][level]) / 2
+            chance *= np.where(ones, share, 1 - share)
+        total[a:a + BATCH_BYTES] = np.log10(chance)
+    return np.add.reduceat(total, texts)
 
 
-def train_speller(vocabulary: DataFrame) -> Speller:
-    """A speller that has seen every word with a training occurrence once.
+def train(texts: DataFrame) -> Mixer:
+    """A model of the column ``text``.
 
-    Each task counts its words into tables of fixed size and learns mixing
-    weights from them; Spark adds the tables up and averages the weights.
+    Each task counts its texts into tables of fixed size, and in a second pass
+    learns mixing weights from them; Spark adds the tables up and averages the
+    weights.
     """
+    spark = texts.sparkSession
+    # Every task has tables of its own, so there are no more tasks than run at once.
+    texts = small_batches(texts).select("text").coalesce(spark.sparkContext.defaultParallelism)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((ORDERS, SLOTS), np.uint32)
-        for words in _training_words(batches):
-            count_contexts(words, tables)
-        for part, numbers in enumerate(tables.reshape(ORDERS * TABLE_PARTS, -1)):
+        tables = np.zeros((CONTEXTS, SLOTS), np.uint32)
+        for data, contexts in _read_texts(batches):
+            count_contexts(data, contexts, tables)
+        for part, numbers in enumerate(tables.reshape(CONTEXTS * TABLE_PARTS, -1)):
             if numbers.any():
                 yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()),
                                                   "numbers": pa.array([pack(numbers)], pa.binary())})
 
     def add(parts: pa.Table) -> pa.Table:
         total = np.zeros(SLOTS // TABLE_PARTS, np.int64)
-        for numbers in parts.column("numbers").to_pylist():
-            total += unpack(numbers)
-        top = np.minimum(total, (1 << 31) - 1)
+        for numbers in parts.column("numbers"):
+            total += unpack(numbers.as_py())
         return pa.table({"part": parts.column("part")[:1],
-                         "numbers": pa.array([pack(top)], pa.binary())})
+                         "numbers": pa.array([pack(small_counts(total), "<u2")], pa.binary())})
 
-    tables = np.zeros((ORDERS * TABLE_PARTS, SLOTS // TABLE_PARTS), np.int32)
+    tables = np.zeros((CONTEXTS * TABLE_PARTS, SLOTS // TABLE_PARTS // 2), np.uint16)
     parts = "part int, numbers binary"
-    words = vocabulary.select("words", "counts")
-    for row in words.mapInArrow(count, parts).groupBy("part").applyInArrow(add, parts).collect():
-        tables[row["part"]] = unpack(row["numbers"])
-    tables = tables.reshape(ORDERS, SLOTS)
-    shared = vocabulary.sparkSession.sparkContext.broadcast(tables)
+    for row in texts.mapInArrow(count, parts).groupBy("part").applyInArrow(add, parts).collect():
+        tables[row["part"]] = unpack(row["numbers"], "<u2")
+    tables = tables.reshape(CONTEXTS, -1)
+    shared = spark.sparkContext.broadcast(tables)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _training_words(batches):
-            if words:
-                weights, outcomes = train_mixer(words, shared.value)
-                sums = np.concatenate([[len(words)], len(words) * weights.ravel(), outcomes.ravel()])
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()),
-                                                  pa.array(sums)], ["place", "amount"])
-
-    sums = np.zeros(1 + GATES * (ORDERS + 1) + 8 * LEVELS * 2)
-    for row in (words.mapInArrow(learn, "place int, amount double").groupBy("place")
+        model = Mixer(shared.value, first_weights(), np.zeros(0))
+        seen, outcomes = np.zeros(GATES), np.zeros((8, LEVELS * 2))
+        for data, contexts in _read_texts(batches):
+            learn_weights(model, data, contexts, seen, outcomes)
+        sums = np.concatenate([seen, (seen * model.weights).ravel(), outcomes.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(sums)],
+                                         ["place", "amount"])
+
+    size = GATES * (CONTEXTS + 1)
+    sums = np.zeros(GATES + size + 8 * LEVELS * 2)
+    for row in (texts.mapInArrow(learn, "place int, amount double").groupBy("place")
                 .agg(F.sum("amount").alias("amount")).collect()):
         sums[row["place"]] = row["amount"]
-    size = GATES * (ORDERS + 1)
-    weights = (sums[1:1 + size] / sums[0] if sums[0] else np.zeros(size)).reshape(GATES, -1)
-    outcomes = sums[1 + size:].reshape(8, LEVELS, 2)
+    seen, weights = sums[:GATES], sums[GATES:GATES + size].reshape(-1, GATES)
+    weights = np.where(seen > 0, weights / np.maximum(seen, 1), first_weights())
+    outcomes = sums[GATES + size:].reshape(8, LEVELS, 2)
     middle = 1 / (1 + np.exp(-np.linspace(-12, 12, LEVELS)))
     refined = (outcomes[..., 1] + 2 * middle) / (outcomes.sum(axis=2) + 2)
-    return Speller(tables, weights, refined)
+    return Mixer(tables, weights, refined)
 
 
 def score(docs: DataFrame, training: Column, buckets: int | None = None) -> DataFrame:
@@ -240,82 +254,79 @@ def score(docs: DataFrame, training: Column, buckets: int | None = None) -> Data
     ``bits_per_byte``, the score in bits for each byte of the tokens, counting
     one byte for every end of a word or text.
     A null, empty or blank text has its end only.
-    Without training texts no token is known and the speller is undecided.
+    Without training texts no token is known and the model is undecided.
     ``docs`` must be a stored table or a selection from one.
     """
     spark = docs.sparkSession
     ends = docs.filter(training).count()
-    classes = text_classes.fit(docs.filter(training), ends)
-    groups = len(classes)
-    packets = cut_lineage(word_packets(
-        docs, plain_words, buckets or default_buckets(docs), counted=training, groups=groups,
-        group=lambda words: text_classes.assign(words, classes)))
-    vocabulary = cut_lineage(_vocabulary(packets, groups))
-    tokens, known, once, *by_class = vocabulary.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (
-        "tokens", "known", "once", *(F.col("by_class")[k] for k in range(groups))))).first()
-    tokens, known = tokens + ends, known + (ends > 0)
-    new_share = (once + 1.0) / (tokens + 2.0)
-    # A text ends as often in every class as in all; a class weighs what it has of all words.
-    class_words = np.array(by_class, float)
-    prior = np.log10((class_words + 1) / (class_words + 1).sum())
-    end_share = (ends + 0.1) / (tokens + 0.2)
-    model = spark.sparkContext.broadcast(train_speller(vocabulary))
+    packets = cut_lineage(word_packets(docs, plain_words, buckets or default_buckets(docs),
+                                       counted=training))
 
     def look_up(packets: pa.Table) -> pa.Table:
-        words, counts, places = distinct_words(packets, groups)
-        spelled = spell_scores(model.value, words, counts.any(axis=1)).astype("<f4")
-        sizes = np.fromiter((len(w) + 1 for w in words), np.int64, len(words))
+        _, counts, places = distinct_words(packets)
+        counts = counts[:, 0]
+        # The bucket's own sums stand in its first row.
+        rest = [0] * (len(places) - 1)
         return pa.table({
             "block": packets.column("block"), "places": packets.column("places"),
+            "words": packets.column("words"),
             "counts": pa.array([pack(counts[at], "<i8") for at in places], pa.binary()),
-            "spelled": pa.array([spelled[at].tobytes() for at in places], pa.binary()),
-            "sizes": pa.array([pack(sizes[at]) for at in places], pa.binary())})
+            "tokens": pa.array([int(counts.sum()), *rest], pa.int64()),
+            "known": pa.array([int((counts > 0).sum()), *rest], pa.int64())})
+
+    answers = cut_lineage(packets.groupBy("bucket").applyInArrow(
+        look_up, "block long, places binary, words binary, counts binary, tokens long, known long"))
+    tokens, known = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "known"))).first()
+    tokens, known = tokens + ends, known + (ends > 0)
+    model = spark.sparkContext.broadcast(train(docs.filter(training)))
 
     def by_frequency(counts: np.ndarray | int) -> np.ndarray:
         return np.log10((counts + 0.1) / (tokens + 0.1 * (known + 1)))
 
-    def by_class_model(counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        """log10 probability of each word in each class (classes x words)."""
-        common = counts.sum(axis=1) / max(tokens - ends, 1)
-        new = new_share * np.power(10.0, spelled.clip(-250))
-        return np.log10((1 - end_share) * np.stack([
-            (1 - new_share) * ((1 - COMMON_SHARE) * counts[:, k] / max(class_words[k], 1)
-                               + COMMON_SHARE * common) + new for k in range(groups)]))
-
     def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
         places = [unpack(x) for x in answers.column("places").to_pylist()]
         size = 1 + max((int(p.max()) for p in places), default=-1)
-        counts, spelled = np.zeros((size, groups), np.int64), np.zeros(size)
-        sizes = np.zeros(size, np.int64)
-        for at, number, part, length in zip(places, *(answers.column(c).to_pylist() for c in (
-                "counts", "spelled", "sizes"))):
-            counts[at] = unpack(number, "<i8").reshape(-1, groups)
-            spelled[at], sizes[at] = np.frombuffer(part, "<f4"), unpack(length)
-        total = counts.sum(axis=1)
-        base, mixed = by_frequency(total), by_class_model(counts, spelled)
-        rows = []
-        for data in texts.column("codes").to_pylist():
-            codes = unpack(data)
-            if len(codes) and (int(codes.max()) >= size or not sizes[codes].all()):
+        counts, sizes = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        words: list[bytes] = [b""] * size
+        for at, number, packed in zip(places, answers.column("counts").to_pylist(),
+                                      answers.column("words").to_pylist()):
+            counts[at] = unpack(number, "<i8")
+            for place, word in zip(at.tolist(), unpack_words(packed)):
+                words[place] = word + b" "
+        sizes[:] = [len(w) for w in words]
+        starts = np.cumsum(sizes) - sizes
+        data = np.frombuffer(b"".join(words), np.uint8)
+        base = by_frequency(counts)
+        codes = [unpack(x).astype(np.int64) for x in texts.column("codes").to_pylist()]
+        for part in codes:
+            if len(part) and (int(part.max()) >= size or not sizes[part].all()):
                 raise RuntimeError("a word has no score: the two passes over the texts differ; "
                                    "store the texts as a table first")
-            classed = prior + np.array([row[codes].sum() for row in mixed])
-            best = classed.max()
-            whole = float(best + np.log10(np.power(10.0, classed - best).sum()) + np.log10(end_share))
-            rows.append((len(codes) + 1, int((total[codes] > 0).sum()) + (ends > 0),
-                         float(base[codes].sum() + by_frequency(ends)), whole,
-                         -whole * np.log2(10) / (int(sizes[codes].sum()) + 1)))
-        n_tokens, n_known, bases, scores, bits = zip(*rows)
-        return pa.table({"doc_id": texts.column("id"), "n_tokens": pa.array(n_tokens, pa.int64()),
-                         "n_known": pa.array(n_known, pa.int64()),
-                         "base_score": pa.array(bases, pa.float64()),
-                         "score": pa.array(scores, pa.float64()),
-                         "bits_per_byte": pa.array(bits, pa.float64())})
-
-    answers = packets.groupBy("bucket").applyInArrow(
-        look_up, "block long, places binary, counts binary, spelled binary, sizes binary")
+        lengths = [int(sizes[part].sum()) + 1 for part in codes]
+        scores, a = [], 0
+        while a < len(codes):
+            b, total = a + 1, lengths[a]
+            while b < len(codes) and total + lengths[b] <= SLICE_BYTES:
+                total += lengths[b]
+                b += 1
+            joined = np.concatenate(codes[a:b])
+            found = read_bytes(data, starts[joined], sizes[joined],
+                               np.cumsum([0, *map(len, codes[a:b])]))
+            scores.append(text_scores(model.value, *found))
+            a = b
+        scores = np.concatenate([np.zeros(0), *scores])
+        return pa.table({
+            "doc_id": texts.column("id"),
+            "n_tokens": pa.array([len(part) + 1 for part in codes], pa.int64()),
+            "n_known": pa.array([int((counts[part] > 0).sum()) + (ends > 0) for part in codes],
+                                pa.int64()),
+            "base_score": pa.array([float(base[part].sum() + by_frequency(ends)) for part in codes],
+                                   pa.float64()),
+            "score": pa.array(scores, pa.float64()),
+            "bits_per_byte": pa.array(-scores * np.log2(10) / np.array(lengths, float), pa.float64())})
+
     coded = coded_texts(docs, plain_words)
-    return (coded.groupBy("block").cogroup(answers.groupBy("block"))
+    return (coded.groupBy("block").cogroup(answers.drop("tokens", "known").groupBy("block"))
             .applyInArrow(assemble, "doc_id long, n_tokens long, n_known long, base_score double, "
                                     "score double, bits_per_byte double")
             .withColumn("train_tokens", F.lit(tokens).cast("long")))

@@ -56,6 +56,14 @@ def test_scores_without_training_texts(spark):
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and math.isfinite(row.score)
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    texts = [sentence(i % 5, 40) for i in range(40)]
+    mixed = [" ".join(reversed(t.split())) for t in texts[:5]]
+    rows = context_mixing.score(documents(spark, [*texts, *mixed]), training=F.col("doc_id") < 40).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert all(score[i] > score[40 + i] / 2 for i in range(5))
+
+
 def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     items = [sentence(900 + i, 12 + 5 * i) for i in range(8)] + [None, "too short"]
     edited = items[6].split()
