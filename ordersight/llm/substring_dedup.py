@@ -23,7 +23,8 @@ from ordersight.llm.dictionary import default_buckets, pack, unpack
 from ordersight.llm.wordstream import hash_runs, mix
 
 BLOCK_BYTES = 3_000_000
-#: Position bits below the hash when the smallest piece is searched.
+#: Position bits below the hash when the smallest piece is searched; longer
+#: data is searched in overlapping stretches.
 PLACE_BITS = 24
 WHOLE, COMPARE = 1, 2
 
@@ -49,6 +50,19 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
+def _smallest_places(pieces: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of ``width`` successive pieces is, from every position on."""
+    bits = max(PLACE_BITS, (2 * width).bit_length())
+    place = np.uint64((1 << bits) - 1)
+    step = (1 << bits) - width
+    found = []
+    for a in range(0, len(pieces) - width + 1, step):
+        part = pieces[a:a + step + width - 1]
+        ranked = (part & ~place) | np.arange(len(part), dtype=np.uint64)
+        found.append((_smallest(ranked, width) & place).astype(np.int64) + a)
+    return np.concatenate(found)
+
+
 def window_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return hash_runs(data + np.uint64(1), starts, starts + length)
 
@@ -63,9 +77,7 @@ def cut_cells(texts: list[bytes], length: int) -> Cells:
         return Cells(data, borders, none, none, none.astype(np.uint64))
     piece = max(1, length // 4)
     pieces = window_hashes(data, np.arange(len(data) - piece + 1), piece)
-    place = np.uint64((1 << PLACE_BITS) - 1)
-    ranked = (pieces & ~place) | np.arange(len(pieces), dtype=np.uint64)
-    at = (_smallest(ranked, length - piece + 1) & place).astype(np.int64)
+    at = _smallest_places(pieces, length - piece + 1)
     starts = np.arange(int(sizes.sum())) + np.repeat(borders[:-1] - (np.cumsum(sizes) - sizes), sizes)
     at = at[starts]
     new = np.append(True, (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1))
@@ -109,8 +121,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, buckets: int | None = Non
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    # The text counts too, so that rows without an id do not all share one block.
     blocks = texts.withColumn("block", F.pmod(
-        F.xxhash64("doc_id"), F.lit(1 + total // BLOCK_BYTES)).cast("int")).groupBy("block")
+        F.xxhash64("doc_id", "text"), F.lit(1 + total // BLOCK_BYTES)).cast("int")).groupBy("block")
 
     def describe(rows: pa.Table) -> pa.Table:
         cells = cut_cells(_texts(rows)[1], length)

@@ -70,6 +70,15 @@ def test_components_follow_long_chains(spark):
     assert {r.id: r.label for r in rows} == {**{i: 0 for i in range(41)}, 80: 80, 90: 80}
 
 
+def test_equal_strings_share_a_piece_however_long_the_data_is(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "PLACE_BITS", 10)
+    shared = sentence(60, 100).encode()
+    cells = substring_dedup.cut_cells([shared, sentence(61, 2000).encode(), shared], 40)
+    early = cells.piece[cells.first < cells.borders[1]]
+    late = cells.piece[cells.first >= cells.borders[2]]
+    assert len(early) > 5 and early.tolist() == late.tolist()
+
+
 def test_repeated_strings_equal_brute_force(spark):
     shared, length = sentence(50, 30), 40
     texts = [*ODD[:8], f"start {shared} end", f"{shared[:90]} other words", "z" * 95,
