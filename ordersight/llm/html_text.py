@@ -32,8 +32,12 @@ newsletter notice notices notification pagination pager popup promo promotion re
 respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Open elements that a start tag closes.
-CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
-          "td": ("td", "th"), "th": ("td", "th")}
+CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
+          "tr": ("tr", "td", "th", "caption"), "td": ("td", "th"), "th": ("td", "th"),
+          **dict.fromkeys(("thead", "tbody", "tfoot"),
+                          ("thead", "tbody", "tfoot", "tr", "td", "th", "caption"))}
+#: Elements that may stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 _LISTS = frozenset("ul ol dl table".split())
 _WORD = re.compile(r"[a-z]+")
 
@@ -45,41 +49,46 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents = ["html"], [-1]
         self.pieces: list[tuple[int, str, bool]] = []
-        self.open = [0]
-        self.skipped, self.depth = "", 0
+        # Numbers and names of the open elements; those left out have the number -1.
+        self.open, self.names = [0], ["html"]
+        self.skipped = 0  # place among them of the element being left out
         self.link = 0  # number of open blocks where the current link began
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.skipped:
-            self.depth += tag == self.skipped
-            return
-        if tag == "a":
-            self.link = len(self.open)
-        elif tag == "br":
-            self.pieces.append((self.open[-1], " ", False))
+        if self.names[-1] == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         if tag in BLOCKS:
             self._close_before(tag)
-        if self._left_out(tag, attrs):
-            if tag not in VOID:
-                self.skipped, self.depth = tag, 1
-        elif tag in BLOCKS and tag not in VOID:
+        if not self.skipped:
+            if tag == "a":
+                self.link = len(self.open)
+            elif tag == "br":
+                self.pieces.append((self.open[-1], " ", False))
+        if tag in VOID:
+            return
+        if self.skipped:
+            if tag in BLOCKS or tag in LEFT_OUT:
+                self._open(tag, -1)
+        elif self._left_out(tag, attrs):
+            self.skipped = len(self.open)
+            self._open(tag, -1)
+        elif tag in BLOCKS:
             self.tags.append(tag)
             self.parents.append(self.open[-1])
-            self.open.append(len(self.tags) - 1)
+            self._open(tag, len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
+        # Only drawings have elements that end themselves; elsewhere the slash means nothing.
+        if tag != "svg" and "svg" not in self.names:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-        elif tag == "a":
-            self.link = 0
-        elif tag in BLOCKS:
+        if tag == "a":
+            if not self.skipped:
+                self.link = 0
+        elif tag in BLOCKS or tag in LEFT_OUT:
             for at in range(len(self.open) - 1, 0, -1):
-                if self.tags[self.open[at]] == tag:
+                if self.names[at] == tag:
                     self._close(at)
                     break
 
@@ -93,7 +102,7 @@ class _Page(HTMLParser):
         if tag in LEFT_OUT:
             return True
         if tag == "header":
-            return not any(self.tags[i] in ("article", "main") for i in self.open)
+            return "article" not in self.names and "main" not in self.names
         return tag in BLOCKS and any(
             name in ("class", "id", "role") and value and not MARKS.isdisjoint(
                 _WORD.findall(value.lower())) for name, value in attrs)
@@ -101,14 +110,20 @@ class _Page(HTMLParser):
     def _close_before(self, tag: str) -> None:
         closes = CLOSES.get(tag, ())
         for at in range(len(self.open) - 1, 0, -1):
-            name = self.tags[self.open[at]]
+            name = self.names[at]
             if name == "p" or name in closes:
                 self._close(at)
-            elif name in _LISTS or name != "p" and not closes:
+            elif name in _LISTS or name in LEFT_OUT or not closes:
                 break
 
+    def _open(self, tag: str, number: int) -> None:
+        self.open.append(number)
+        self.names.append(tag)
+
     def _close(self, at: int) -> None:
-        del self.open[at:]
+        del self.open[at:], self.names[at:]
+        if self.skipped >= at:
+            self.skipped = 0
         if self.link > len(self.open):
             self.link = 0
 

@@ -22,6 +22,15 @@ def test_main_text_of_odd_pages():
         "", "", "", "just text", "ab &am"]
 
 
+def test_left_out_elements_end_where_html_implies_it():
+    text = "An article that goes on for a while."
+    pages = [f'<p class="ad">Buy<p>{text}', f'<ul><li class="share">Share<li>{text}</ul>',
+             f'<svg width="1"/><p>{text}</p>', f'<div><nav>Menu<ul><li>Home</div><p>{text}</p>',
+             f'<head><title>T</title><body><p>{text}', f'<div class="ad"><div>Buy</div>now</div><p>{text}',
+             f'<table><tr><td class="ad">Buy<td>{text}</table>', f'<svg><path d="1"/></svg><p>{text}']
+    assert [html_text.main_text(page) for page in pages] == [text] * len(pages)
+
+
 def test_extract_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None, PAGE, "x"), (1, "u", None, "x")],
                                   "page_id long, url string, html string, text string")
