@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm import bpe, decontamination, exact_dedup, language_id, near_dedup
-from ordersight.llm.rows import without_ids, with_ids
+from ordersight.llm.rows import by_number, numbered, with_numbers, without_numbers
 from ordersight.session import scratch_path
 
 #: Documents whose language is less certain than this are not of any known one.
@@ -26,27 +26,33 @@ NEAR_DUPLICATE_PERCENT = 80
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those in no language that the
-    labelled documents teach."""
-    found = language_id.identify(docs, language_id.fit(docs))
+    labelled documents teach.  Without labels every language is kept."""
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.filter((F.col("lang_pred") != language_id.UNKNOWN)
                         & (F.col("score") >= LEAST_CERTAIN)).select(docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with equal text."""
-    return with_ids(docs, exact_dedup.duplicate_groups(docs).filter("kept"))
+    rows = numbered(docs)
+    return with_numbers(rows, exact_dedup.duplicate_groups(by_number(rows)).filter("kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    groups = near_dedup.near_duplicates(docs, percent=NEAR_DUPLICATE_PERCENT)
-    return with_ids(docs, groups.filter("kept"))
+    rows = numbered(docs)
+    groups = near_dedup.near_duplicates(by_number(rows), percent=NEAR_DUPLICATE_PERCENT)
+    return with_numbers(rows, groups.filter("kept"))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return without_ids(docs, decontamination.find_leaks(docs, benchmark))
+    rows = numbered(docs)
+    return without_numbers(rows, decontamination.find_leaks(by_number(rows), benchmark))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

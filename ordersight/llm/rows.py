@@ -1,23 +1,35 @@
-"""Handing documents to Python, and keeping or dropping them by their ids."""
+"""Handing documents to Python, and keeping or dropping single rows of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ordersight.session import cut_lineage
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, one for each id: a
-    ``doc_id`` names one document, so a row that repeats it is a copy.  Rows
-    without a ``doc_id`` are dropped.  Joining and dropping copies by the same
-    column moves the texts once."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
-        docs.columns)
+ROW = "__row"
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``; rows without a
-    ``doc_id`` stay."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, since a ``doc_id`` may be null or
+    repeated.  Written once, so that a row has the same number whenever it is
+    read."""
+    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def by_number(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the number as their ``doc_id``."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def with_numbers(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The numbered rows whose number is a ``doc_id`` of ``found``."""
+    return rows.join(found.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
+
+
+def without_numbers(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The numbered rows whose number is no ``doc_id`` of ``found``."""
+    return rows.join(found.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def small_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:

@@ -18,3 +18,17 @@ def test_pipeline_drops_what_each_stage_is_for(spark, tmp_path):
     # Of document 1 and its copy with more blanks, the longer one stays.
     assert sorted(r.doc_id for r in rows) == [0, *range(2, 20), 22]
     assert all(r.text == texts[r.doc_id] and r.n_tokens > 0 for r in rows)
+
+
+def test_rows_without_labels_or_ids_of_their_own_stay(spark, tmp_path):
+    leak = sentence(777, 30)
+    texts = [sentence(i, 50) for i in range(6)]
+    ids = [None, None, 1, 1, 2, 3]
+    rows = [*zip(ids, texts), (None, texts[0]), (1, leak), (None, leak), (4, "123")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted((str(r.doc_id), r.text) for r in docs.collect()) == sorted(
+        (str(i), t) for i, t in zip(ids, texts))
