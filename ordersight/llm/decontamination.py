@@ -4,7 +4,8 @@ Passages of the benchmark span a latent space, found by a randomised singular
 value decomposition of their TF-IDF vectors.  Windows of every document are
 projected into it, and those close to a passage are compared with it word by
 word: the longest common subsequence decides, with a lower bar for
-paraphrases that contain the passage's answer.
+paraphrases that contain the passage's answer or, where it has none, nearly
+all of its telling words in any order.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ WINDOWS = ((4, 1), (6, 2), (9, 2), (14, 3))
 CLOSE = 0.75
 #: Share of a passage that must occur in order: alone, or with its answer.
 COPIED, PARAPHRASED = 0.8, 0.5
+#: Share of the weight of its words that a paraphrase of a passage without an answer has.
+TELLING = 0.8
+PUNCTUATION = b".,;:!?\"'()[]"
 SHORTEST, LONGEST = 5, 64
 #: Benchmark passages that are sent to every task at most.
 MOST_PASSAGES = 200_000
@@ -61,6 +65,15 @@ def answer(passage: list[bytes]) -> list[bytes]:
     return passage[ends[-1] + 1:] if ends else []
 
 
+def _has_answer(end: list[bytes], text: list[bytes]) -> bool:
+    """Whether the text has the answer: all words in order, and those of a
+    short answer side by side, whatever punctuation surrounds them."""
+    if len(end) >= SHORTEST:
+        return common_in_order(end, text) == len(end)
+    bare = lambda words: b" " + b" ".join(w.strip(PUNCTUATION) for w in words) + b" "
+    return bare(end) in bare(text)
+
+
 def common_in_order(passage: list[bytes], text: list[bytes]) -> int:
     """Length of the longest common subsequence, with one bit per word."""
     places: dict[bytes, int] = {}
@@ -117,12 +130,13 @@ class _Search:
     """The benchmark's passages in the latent space, sorted by window length."""
 
     def __init__(self, passages: list[tuple[int, list[bytes]]], rows: np.ndarray,
-                 terms: np.ndarray) -> None:
+                 terms: np.ndarray, idf: np.ndarray) -> None:
         self.rows = rows
         self.passages, self.terms = passages, np.vstack([terms, np.zeros((1, terms.shape[1]), "f4")])
         self.lengths = [len(words) for _, words in passages]
         numbers, bounds = _numbers([b" ".join(words).decode("utf-8", "surrogatepass")
                                     for _, words in passages])
+        self.weights = np.split(idf[rows[numbers]], bounds[1:-1])
         vectors = _unit(np.add.reduceat(terms[rows[numbers]], bounds[:-1], axis=0))
         spans = np.array([length * BLOCK for length, _ in WINDOWS])
         nearest = np.abs(np.log(np.array(self.lengths)[:, None] / spans)).argmin(axis=1)
@@ -154,6 +168,14 @@ class _Search:
             found += zip(text.tolist(), members[which].tolist(), first.tolist())
         return sorted(found)
 
+    def _has_words(self, passage: int, text: list[bytes]) -> bool:
+        """Whether the text has the passage's words in any order, but for a
+        small share of their weight; words of many documents weigh little."""
+        bare = {word.strip(PUNCTUATION) for word in text}
+        weights = self.weights[passage]
+        found = [word.strip(PUNCTUATION) in bare for word in self.passages[passage][1]]
+        return weights[found].sum() >= TELLING * weights.sum()
+
     def leaks(self, words: Words) -> Iterator[tuple[int, int, float]]:
         """Text, benchmark item and share of the passage found in the text."""
         found = self.close(words)
@@ -172,7 +194,7 @@ class _Search:
             share = common_in_order(wanted, content) / size
             if share < COPIED and share >= PARAPHRASED:
                 end = answer(wanted)
-                if len(end) < SHORTEST or common_in_order(end, content) < len(end):
+                if not (_has_answer(end, content) if end else self._has_words(passage, content)):
                     continue
             if share >= PARAPHRASED:
                 yield text, self.passages[passage][0], share
@@ -203,7 +225,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     idf = np.log((1.0 + total) / (1.0 + found[used])) + 0.01
     terms = latent_space(spark.createDataFrame([(text,) for text in joined], "text string"), rows, idf)
     search = spark.sparkContext.broadcast(
-        _Search(passages, rows, terms * idf[:, None].astype(np.float32)))
+        _Search(passages, rows, terms * idf[:, None].astype(np.float32), idf))
 
     item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
 

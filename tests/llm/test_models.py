@@ -76,6 +76,18 @@ def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     assert sorted((r.doc_id, r.item_id) for r in rows) == [(i, i) for i in range(8)]
 
 
+def test_paraphrases_of_short_answers_and_single_sentences_are_found(spark):
+    asked, single = sentence(950, 20).split(), sentence(951, 20).split()
+    changed = asked[13:] + asked[:13]
+    moved = single[12:] + single[:12]
+    texts = [" ".join(changed) + " it is blue, they say", " ".join(changed) + " it is red",
+             " ".join(moved), " ".join(single[:12]), *(sentence(i, 100) for i in range(20))]
+    benchmark = spark.createDataFrame([(0, " ".join(asked) + "? Blue."), (1, " ".join(single))],
+                                      "item_id long, text string")
+    rows = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(0, 0), (2, 1)]
+
+
 def test_common_subsequence():
     common = lambda a, b: decontamination.common_in_order(a.encode().split(), b.encode().split())
     assert [common("a b c d", "x a c b d"), common("a b a", "a a b a"), common("a", "")] == [3, 3, 0]
