@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.session import cut_lineage
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LEVELS = 3
 #: A branch with more children than this, each rarer than that on average,
 #: holds one variable segment.
 MANY_CHILDREN, FEW_PAGES = 20, 5
@@ -56,37 +57,45 @@ def unwanted_words(host: Column, path: Column) -> Column:
     return F.arrays_overlap(words, F.array(*map(F.lit, UNWANTED_WORDS))).cast("int")
 
 
-def _shape(level: int) -> Column:
-    """Segment number ``level`` of the path; one that holds a digit is a wildcard."""
+def _shapes() -> Column:
+    """Segments of the path; one that holds a digit is a wildcard."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    segment = F.coalesce(F.get(segments, F.lit(level)), F.lit(""))
-    return F.when(segment.rlike("[0-9]"), F.lit("*")).otherwise(segment)
+    return F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
 
 
 def templates(urls: DataFrame) -> DataFrame:
     """The share of unwanted pages of each path template.
 
     ``urls`` has ``host``, ``path`` and ``unwanted`` (1, 0, or null where
-    nothing is known).  Returns ``host`` and the segment shapes ``s0`` to
-    ``s2`` with their ``template`` and its smoothed ``share``.
+    nothing is known).  Returns ``host`` and the ``shapes`` of all
+    segments with their ``template`` and its smoothed ``share``.
     """
-    shapes = [f"s{i}" for i in range(LEVELS)]
-    tree = (urls.select("host", "unwanted", *(_shape(i).alias(s) for i, s in enumerate(shapes)))
-            .groupBy("host", *shapes)
-            .agg(F.count("*").alias("pages"), F.count("unwanted").alias("known"),
-                 F.coalesce(F.sum("unwanted"), F.lit(0)).alias("bad"))
-            .withColumn("branch", F.lit("")))
-    for shape in shapes:
-        children = tree.groupBy("host", "branch", shape).agg(F.sum("pages").alias("n"))
+    growing = cut_lineage(
+        urls.select("host", "unwanted", _shapes().alias("shapes")).groupBy("host", "shapes")
+        .agg(F.count("*").alias("pages"), F.count("unwanted").alias("known"),
+             F.coalesce(F.sum("unwanted"), F.lit(0)).alias("bad"))
+        .withColumn("branch", F.lit("")))
+    done, level, size = [], 0, F.size("shapes")
+    while not done or not growing.isEmpty():
+        segment = F.coalesce(F.get("shapes", F.lit(level)), F.lit(""))
+        children = growing.groupBy("host", "branch", segment.alias("segment")).agg(
+            F.sum("pages").alias("n"), F.count("*").alias("paths"))
         fans = children.groupBy("host", "branch").agg(
-            F.count("*").alias("children"), F.avg("n").alias("average"))
+            F.count("*").alias("children"), F.avg("n").alias("average"), F.sum("paths").alias("paths"))
         variable = (F.col("children") > MANY_CHILDREN) & (F.col("average") < FEW_PAGES)
-        step = F.when(F.col(shape) == "", "").when(variable, "/*").otherwise(
-            F.concat(F.lit("/"), F.col(shape)))
-        tree = (tree.join(fans, ["host", "branch"])
-                .withColumn("template", F.concat("branch", step)).drop("children", "average")
-                .drop("branch").withColumnRenamed("template", "branch"))
-    tree = tree.withColumnRenamed("branch", "template")
+        # So few paths cannot have many children further down either.
+        few = F.col("paths") <= MANY_CHILDREN
+        rest = F.slice("shapes", F.lit(level + 1), F.greatest(size - level, F.lit(0)))
+        template = (F.when(few, F.concat_ws("/", "branch", rest)).when(segment == "", F.col("branch"))
+                    .when(variable, F.concat("branch", F.lit("/*")))
+                    .otherwise(F.concat_ws("/", "branch", segment)))
+        grown = cut_lineage(growing.join(fans, ["host", "branch"]).select(
+            "host", "shapes", "pages", "known", "bad", template.alias("branch"),
+            (few | (size <= level + 1)).alias("done")))
+        done.append(grown.filter("done").drop("done"))
+        growing = grown.filter("not done").drop("done")
+        level += 1
+    tree = reduce(DataFrame.unionByName, done).withColumnRenamed("branch", "template")
 
     sums = [F.sum("known").alias("known"), F.sum("bad").alias("bad")]
     leaves = tree.groupBy("host", "template").agg(*sums)
@@ -108,10 +117,10 @@ def templates(urls: DataFrame) -> DataFrame:
                   / (F.col("host_known") + OVERALL_WEIGHT))
     share = (F.col("bad") + HOST_WEIGHT * host_share) / (F.col("known") + HOST_WEIGHT)
     shares = merged.join(F.broadcast(overall)).select("host", "merged", share.alias("share"))
-    return (tree.select("host", *shapes, "template")
+    return (tree.select("host", "shapes", "template")
             .join(leaves.select("host", "template", "merged"), ["host", "template"])
             .join(shares, ["host", "merged"])
-            .select("host", *shapes, F.col("merged").alias("template"), "share"))
+            .select("host", "shapes", F.col("merged").alias("template"), "share"))
 
 
 def judge(pages: DataFrame, allow: list[str], block: list[str],
@@ -128,14 +137,12 @@ def judge(pages: DataFrame, allow: list[str], block: list[str],
     evidence = unwanted_words(F.col("__host"), F.col("__path")) if unwanted is None else unwanted
     urls = urls.select("page_id", F.col("__host").alias("host"), F.col("__path").alias("path"),
                        evidence.alias("unwanted"))
-    shapes = [f"s{i}" for i in range(LEVELS)]
-    keyed = urls.select("page_id", "host", "path", *(_shape(i).alias(s)
-                                                     for i, s in enumerate(shapes)))
+    keyed = urls.select("page_id", "host", "path", _shapes().alias("shapes"))
     rule = matching_rule(F.col("host"), F.col("path"), [*allow, *block])
     by_rule = reduce(lambda found, r: found.when(F.col("rule") == r, "allow" if r in allow
                                                  else "block"), [*allow, *block],
                      F.when(F.lit(False), ""))
     by_share = F.when(F.col("share") >= REJECT_FROM, "block").otherwise("allow")
-    return (keyed.join(templates(urls), ["host", *shapes]).withColumn("rule", rule)
+    return (keyed.join(templates(urls), ["host", "shapes"]).withColumn("rule", rule)
             .select("page_id", "host", "path", "rule",
                     F.coalesce(by_rule, by_share).alias("verdict"), "template", "share"))

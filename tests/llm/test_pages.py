@@ -61,3 +61,9 @@ def test_templates_of_unwanted_pages_are_rejected(spark):
     assert {rows[i].verdict for i in range(40)} == {"block"}
     assert {rows[i].verdict for i in range(40, 80)} == {"allow"}
     assert rows[0].template == "/casino/*"
+
+
+def test_branches_far_down_have_verdicts_of_their_own(spark):
+    rows = _judge(spark, [f"https://site.org/a/b/c/{kind}/{i}" for kind in ("casino", "news")
+                          for i in range(40)])
+    assert [rows[i].verdict for i in range(80)] == ["block"] * 40 + ["allow"] * 40
