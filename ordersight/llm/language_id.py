@@ -112,12 +112,13 @@ def fit(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel:
     """A model of the languages in the column ``lang``, learned from ``text``.
 
     Document frequencies come from every row.  The regression itself is
-    fitted on at most about ``sample_rows`` rows, as many of each language
+    fitted on at most about ``sample_rows`` different texts, as many of each language
     where there are enough, drawn by a hash of the text; a fifth of them
     serves to calibrate.  Rows with a null text or language are ignored.
     """
     rows = labelled.select("text", "lang").dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: max(1, r["texts"]) for r in rows.groupBy("lang").agg(
+        F.approx_count_distinct("text").alias("texts")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros(0), 1.0)
@@ -140,7 +141,7 @@ def fit(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel:
                 [batch.column(1), pa.array([x for x, _ in out], pa.binary()),
                  pa.array([x for _, x in out], pa.binary())], ["lang", "at", "shares"])
 
-    sample = rows.filter(drawn).mapInArrow(vectors, "lang string, at binary, shares binary")
+    sample = rows.filter(drawn).dropDuplicates(["lang", "text"]).mapInArrow(vectors, "lang string, at binary, shares binary")
     sample = sorted(sample.collect())
     data = []
     for row in sample:

@@ -25,6 +25,15 @@ def test_language_is_found_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    learned, train = [], language_id.train_ftrl
+    monkeypatch.setattr(language_id, "train_ftrl", lambda rows, *more: (
+        learned.append(len(rows)), train(rows, *more))[1])
+    texts = [sentence(1, 30)] * 80 + [sentence(i, 30) for i in range(2, 12)]
+    language_id.fit(documents(spark, texts, ["aa"] * len(texts)))
+    assert 0 < learned[0] <= 11
+
+
 def test_texts_without_letters_are_undetermined(spark):
     model = language_id.fit(_labelled(spark, 0, 30))
     rows = language_id.identify(documents(spark, [None, "", "12 + 3", "..."]), model).collect()
