@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm import (bpe, context_mixing, decontamination, exact_dedup, html_text, language_id,
-                            near_dedup, substring_dedup, token_counts, url_filter)
+                            lexical_search, line_dedup, near_dedup, substring_dedup, token_alignment,
+                            token_counts, url_filter)
 from ordersight.session import scratch_path
 
 
@@ -112,3 +113,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("doc_id", "n_bytes", removed.alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark
+    item."""
+    return lexical_search.search(table(spark, folder, "documents"),
+                                 table(spark, folder, "benchmark"), top=20)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how
+    usual its token pairs are in the corpus."""
+    aligned = token_alignment.align(table(spark, folder, "documents"),
+                                    tokenizer_file("byte_bpe_50k.json"),
+                                    tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        "groups_sha256")
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once lines that three or more documents
+    hold are left to one of them."""
+    return line_dedup.drop_shared_lines(table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
