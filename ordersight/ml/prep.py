@@ -12,11 +12,13 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.operators.quantiles import exact_quantiles
 from ordersight.operators.ranking import rank_in_groups
+from ordersight.session import cut_lineage
 
 MISSING = "missing"
 
@@ -27,120 +29,188 @@ def fill_missing_categories(df: DataFrame, cols) -> DataFrame:
 
 
 # ---------------------------------------------------------------- iterative imputation
+#: Patterns of missing columns whose sums the driver holds (about 2 KB each
+#: for 20 columns); those of more patterns stay in Spark.
+MOST_PATTERNS = 10_000
+#: Keeps a regression solvable when columns depend on each other.
+RIDGE = 1e-8
+
+
 @dataclass
 class IterativeImputerModel:
-    """Chained round-robin regression imputation (Jacobi rounds).
+    """Chained round-robin regression.
 
-    ``means`` fill every gap first; each round then replaces the originally
-    missing cells of column j by a ridge regression of j on the other
-    columns' values from the previous round.
+    Columns are standardised by ``means`` and ``scales`` of their known
+    values.  A gap starts at the mean.  Each step of ``steps`` names a column
+    and regression weights (a constant, then one per column, 0 for itself),
+    which set the gaps of that column from the current values of the others,
+    values set by earlier steps included.
     """
 
     cols: list[str]
-    means: dict[str, float]
-    rounds: list[dict[str, list[float]]] = field(default_factory=list)
+    means: list[float]
+    scales: list[float]
+    steps: list[tuple[int, list[float]]] = field(default_factory=list)
+
+    def standardised(self, rows: pd.DataFrame) -> np.ndarray:
+        """The columns as numbers around 0, gaps as NaN."""
+        return (rows[self.cols].to_numpy(dtype=float, na_value=np.nan) - self.means) / self.scales
 
     def _apply(self, batches):
-        cols = self.cols
-        means = np.array([self.means[c] for c in cols])
-        plans = []
-        for coefs in self.rounds:
-            plans.append([(cols.index(c), np.array(b)) for c, b in coefs.items()])
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float, na_value=np.nan)
-            miss = np.isnan(x)
-            x = np.where(miss, means[None, :], x)
-            for plan in plans:
-                nxt = x.copy()
-                for j, beta in plan:
-                    others = np.delete(x, j, axis=1)
-                    pred = beta[0] + others @ beta[1:]
-                    nxt[:, j] = np.where(miss[:, j], pred, x[:, j])
-                x = nxt
-            out = pdf.copy()
-            for i, c in enumerate(cols):
-                out[c] = x[:, i]
-            yield out
+        maps: dict[bytes, np.ndarray] = {}
+        for rows in batches:
+            x = self.standardised(rows)
+            filled = rows.copy()
+            for missing, places in _by_pattern(np.isnan(x)):
+                known = np.column_stack([np.ones(len(places)), np.nan_to_num(x[places])])
+                key = missing.tobytes()
+                if key not in maps:
+                    maps[key] = _steps_as_matrix(self.steps, missing)
+                values = known @ maps[key].T
+                for j in np.flatnonzero(missing):
+                    filled.iloc[places, filled.columns.get_loc(self.cols[j])] = (
+                        self.means[j] + self.scales[j] * values[:, j + 1])
+            yield filled
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Gaps filled by the fitted rounds; applied per Arrow batch with
-        numpy (a d x d linear map per round), so the plan stays small."""
+        """``df`` with the gaps filled and known values as they were."""
         cast = df.withColumns({c: F.col(c).cast("double") for c in self.cols})
         return cast.mapInPandas(self._apply, cast.schema)
 
     def to_json(self) -> str:
-        return json.dumps({"cols": self.cols, "means": self.means, "rounds": self.rounds})
+        return json.dumps([self.cols, self.means, self.scales, self.steps])
 
     @staticmethod
     def from_json(text: str) -> "IterativeImputerModel":
-        d = json.loads(text)
-        return IterativeImputerModel(d["cols"], d["means"], d["rounds"])
-
-
-def fit_iterative_imputer(train: DataFrame, cols, max_iter: int = 10, tol: float = 1e-3,
-                          ridge: float = 1e-6) -> IterativeImputerModel:
-    """Fit on ``train`` with one aggregation over the data.
-
-    Every round is affine: the filled vector z = [1, x] of a row with
-    missingness pattern P after r rounds is M_P z0, where z0 is the row with
-    gaps filled by the means and M_P the product of the rounds' update
-    matrices.  So one pass computes, per pattern, the Gram matrix of z0
-    (a few hundred sums; patterns are few), and each round's normal equations
-    for column j -- the sum over patterns where j is observed of
-    M_P G_P M_P^T -- are assembled and solved on the driver.
+        return IterativeImputerModel(*json.loads(text))
+
+
+def _by_pattern(missing: np.ndarray):
+    """Each pattern of missing columns with the rows that have it."""
+    patterns, which = np.unique(missing, axis=0, return_inverse=True)
+    which = which.reshape(-1)
+    for i, pattern in enumerate(patterns):
+        yield pattern, np.flatnonzero(which == i)
+
+
+def _step_into(matrix: np.ndarray, step: tuple[int, list[float]], missing: np.ndarray) -> None:
+    """Add a step to the linear map from a row's known values to its current
+    ones; it changes only rows where its column is missing."""
+    column, weights = step
+    if missing[column]:
+        matrix[column + 1] = np.asarray(weights) @ matrix
+
+
+def _steps_as_matrix(steps, missing: np.ndarray) -> np.ndarray:
+    matrix = np.eye(len(missing) + 1)
+    for step in steps:
+        _step_into(matrix, step, missing)
+    return matrix
+
+
+def _pattern_sums(train: DataFrame, model: IterativeImputerModel) -> DataFrame:
+    """For every pattern of missing columns, the sums of products of all pairs
+    of (1, standardised columns) over its rows, gaps counting as 0.  Tasks add
+    up their rows, so only sums are shuffled."""
+    def run(batches):
+        sums: dict[str, np.ndarray] = {}
+        for rows in batches:
+            x = model.standardised(rows)
+            for missing, places in _by_pattern(np.isnan(x)):
+                z = np.column_stack([np.ones(len(places)), np.nan_to_num(x[places])])
+                name = "".join("01"[m] for m in missing.astype(int))
+                sums[name] = sums.get(name, 0) + z.T @ z
+        yield pd.DataFrame({"pattern": list(sums), "sums": [s.ravel() for s in sums.values()]})
+
+    parts = train.select(model.cols).mapInPandas(run, "pattern string, sums array<double>")
+    cells = parts.select("pattern", F.posexplode("sums").alias("cell", "part"))
+    cells = cells.groupBy("pattern", "cell").agg(F.sum("part").alias("total"))
+    return cells.groupBy("pattern").agg(
+        F.array_sort(F.collect_list(F.struct("cell", "total")))["total"].alias("sums"))
+
+
+class _Sums:
+    """Sums of products over all rows as the steps so far have filled them."""
+
+    def __init__(self, patterns: DataFrame, size: int) -> None:
+        self.size, self.steps = size, []
+        self.patterns = cut_lineage(patterns)
+        rows = self.patterns.limit(MOST_PATTERNS + 1).collect()
+        self.local = None
+        if len(rows) <= MOST_PATTERNS:
+            self.local = [(np.array(list(r.pattern)) == "1", np.array(r.sums).reshape(size, size),
+                           np.eye(size)) for r in rows]
+
+    def add(self, step) -> None:
+        self.steps.append(step)
+        for missing, _, matrix in self.local or []:
+            _step_into(matrix, step, missing)
+
+    def where_known(self, column: int) -> np.ndarray:
+        """The sums over rows whose ``column`` is known."""
+        size, steps = self.size, self.steps
+        if self.local is not None:
+            return sum((m @ s @ m.T for missing, s, m in self.local if not missing[column]),
+                       np.zeros((size, size)))
+
+        def run(batches):
+            total = np.zeros((size, size))
+            for rows in batches:
+                for pattern, sums in zip(rows["pattern"], rows["sums"]):
+                    missing = np.array(list(pattern)) == "1"
+                    matrix = _steps_as_matrix(steps, missing)
+                    total += matrix @ np.asarray(sums).reshape(size, size) @ matrix.T
+            yield pd.DataFrame({"sums": [total.ravel()]})
+
+        known = self.patterns.where(F.substring("pattern", column + 1, 1) == "0")
+        cells = known.mapInPandas(run, "sums array<double>").select(F.posexplode("sums").alias("cell", "part"))
+        found = dict(cells.groupBy("cell").agg(F.sum("part")).collect())
+        return np.array([found.get(i, 0.0) for i in range(size * size)]).reshape(size, size)
+
+
+def fit_iterative_imputer(train: DataFrame, cols, max_iter: int = 10,
+                          tol: float = 1e-3) -> IterativeImputerModel:
+    """Learn to fill the gaps of the numeric columns ``cols`` from the rows of
+    ``train``, NaN counting as a gap.
+
+    Columns with gaps take turns, those with the fewest first.  Each turn
+    regresses a column on all others over the rows where it is known, then
+    fills its gaps, so the next turn already uses them.  Rounds end after
+    ``max_iter`` or once no weight changes by more than ``tol``.  A column
+    without any known value is filled with 0.
+
+    Filling is linear for rows with the same columns missing.  So one pass
+    over the data adds up products of columns per such pattern, and every
+    regression is solved from those sums.
     """
     cols = list(cols)
-    d = len(cols)
-    means_row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    means = {c: float(means_row[c]) if means_row[c] is not None else 0.0 for c in cols}
-    model = IterativeImputerModel(cols, means, [])
-    pattern = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0"))
-                                for c in cols])
-    z = [F.lit(1.0)] + [F.coalesce(F.col(c).cast("double"), F.lit(means[c])) for c in cols]
-    sums = [F.sum(z[a] * z[b]).alias(f"g{a}_{b}") for a in range(d + 1) for b in range(a, d + 1)]
-    rows = train.groupBy(pattern.alias("__pat")).agg(*sums).collect()
-    grams: dict[str, np.ndarray] = {}
-    for r in rows:
-        g = np.zeros((d + 1, d + 1))
-        for a in range(d + 1):
-            for b in range(a, d + 1):
-                g[a, b] = g[b, a] = r[f"g{a}_{b}"] or 0.0
-        grams[r["__pat"]] = g
-    targets = [c for j, c in enumerate(cols) if any(p[j] == "1" for p in grams)]
-    if not targets:
+    value = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols}
+    found = train.agg(*[f(value[c]).alias(f"{n}_{i}") for i, c in enumerate(cols)
+                        for n, f in (("mean", F.avg), ("scale", F.stddev_pop), ("known", F.count))],
+                      F.count(F.lit(1)).alias("rows")).first()
+    each = lambda name: [found[f"{name}_{i}"] for i in range(len(cols))]
+    model = IterativeImputerModel(cols, [m or 0.0 for m in each("mean")], [s or 1.0 for s in each("scale")])
+    known = each("known")
+    turns = sorted((j for j in range(len(cols)) if 0 < known[j] < found["rows"]), key=lambda j: (-known[j], j))
+    if not turns:
         return model
-    maps = {p: np.eye(d + 1) for p in grams}
-    prev = None
+    sums, before = _Sums(_pattern_sums(train, model), len(cols) + 1), None
     for _ in range(max_iter):
-        current = {p: maps[p] @ grams[p] @ maps[p].T for p in grams}
-        coefs: dict[str, list[float]] = {}
-        for c in targets:
-            j = cols.index(c) + 1
-            g = sum(current[p] for p in grams if p[j - 1] == "0")
-            if isinstance(g, int):
-                continue
-            idx = [0] + [k for k in range(1, d + 1) if k != j]
-            xtx = g[np.ix_(idx, idx)]
-            xty = g[idx, j]
-            reg = ridge * max(np.trace(xtx), 1.0) * np.eye(len(idx))
-            reg[0, 0] = 0.0
-            beta = np.linalg.lstsq(xtx + reg, xty, rcond=None)[0]
-            coefs[c] = [float(x) for x in beta]
-        model.rounds.append(coefs)
-        for p in grams:
-            step = np.eye(d + 1)
-            for c, beta in coefs.items():
-                j = cols.index(c) + 1
-                if p[j - 1] != "1":
-                    continue
-                idx = [0] + [k for k in range(1, d + 1) if k != j]
-                step[j, :] = 0.0
-                step[j, idx] = beta
-            maps[p] = step @ maps[p]
-        flat = np.concatenate([np.array(v) for v in coefs.values()])
-        if prev is not None and np.max(np.abs(flat - prev)) <= tol * max(1.0, np.max(np.abs(prev))):
+        weights = []
+        for j in turns:
+            products = sums.where_known(j)
+            others = [k for k in range(len(cols) + 1) if k != j + 1]
+            penalty = RIDGE * products[0, 0] * np.diag([0.0] + [1.0] * (len(others) - 1))
+            solved = np.zeros(len(cols) + 1)
+            solved[others] = np.linalg.lstsq(products[np.ix_(others, others)] + penalty,
+                                             products[others, j + 1], rcond=None)[0]
+            step = (j, solved.tolist())
+            sums.add(step)
+            model.steps.append(step)
+            weights.append(solved)
+        if before is not None and np.max(np.abs(np.array(weights) - before)) <= tol:
             break
-        prev = flat
+        before = np.array(weights)
     return model
 
 
