@@ -28,7 +28,7 @@ from ordersight.llm.rows import small_batches
 from ordersight.llm.wordstream import Words, slices
 
 SLICE_CHARS = 500_000
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 3_000_000
 
 PACKETS = "bucket int, block long, places binary, words binary, counts binary"
 CODED = "block long, id long, codes binary"
@@ -125,6 +125,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], split: Callable, groups: int = 1,
                 block = _Block(groups)
     if block.texts:
         yield block
+    # Spark keeps this process for later stages, which need the memory too.
+    del block
+    pa.default_memory_pool().release_unused()
 
 
 def _columns(texts: DataFrame, id_col: str, text_col: str, counted) -> DataFrame:
