@@ -1,13 +1,16 @@
-"""Exact k-nearest-neighbour search as a blocked Spark job.
-
-Query and reference rows are hashed into blocks of bounded size.  Every
-(query block, reference block) pair is one group of ``applyInPandas``: the
-task computes the distances of at most a few thousand query rows to a few
-thousand reference rows with numpy and keeps each query's ``k`` best
-candidates (ties by id).  Only those candidates leave the task; a window
-over at most ``k`` x (reference blocks) candidates per query then keeps the
-global ``k``.  No task holds more than two blocks, and no pair rows are
-materialised beyond the per-block top-k.
+"""Exact k-nearest-neighbour search that skips rows too far away to matter.
+
+About as many reference rows as the square root of their number serve as
+pivots, and every reference row joins the group of its nearest pivot.  A query
+row first searches the group it falls into, which gives a distance within
+which its neighbours must lie.  By the triangle inequality, a group can hold
+a nearer row only if its pivot is no farther than that distance plus the
+group's radius; only such groups are searched next.  So the work grows with
+the data to the power of about 1.5 where rows form clusters, and results are
+those of comparing all pairs.
+
+Large groups are searched in blocks, so no task holds more than two blocks of
+rows.  Of equal reference rows only as many take part as can be neighbours.
 """
 
 from __future__ import annotations
@@ -19,65 +22,136 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersight.session import cut_lineage
+
 BLOCK_ROWS = 2048
+#: Rounding errors of distances stay far below this share.
+SLACK = 1e-9
 _OUT = "q_id string, r_id string, dist double"
+_ROWS = "id string, v array<double>"
+
+
+def _distances(a: np.ndarray, b: np.ndarray, p: int) -> np.ndarray:
+    """Distance of each row of ``a`` to each row of ``b``."""
+    out = np.empty((len(a), len(b)))
+    step = max(1, 4_000_000 // max(1, b.size))
+    for s in range(0, len(a), step):
+        out[s:s + step] = _lengths(a[s:s + step, None, :] - b[None, :, :], p)
+    return out
+
+
+def _lengths(differences: np.ndarray, p: int) -> np.ndarray:
+    return np.abs(differences).sum(-1) if p == 1 else np.sqrt((differences * differences).sum(-1))
+
+
+def _ranking(a: np.ndarray, b: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers that grow with the distance of two rows, and for each row of
+    ``a`` how far rounding can put them off.  Squared Euclidean distances from
+    one matrix product take a fraction of the time of exact ones."""
+    if p == 1:
+        return _distances(a, b, p), np.zeros(len(a))
+    centre = b.mean(0)
+    a, b = a - centre, b - centre
+    a_size, b_size = (a * a).sum(1), (b * b).sum(1)
+    return a_size[:, None] + b_size[None, :] - 2 * (a @ b.T), 1e-12 * (a_size + b_size.max())
 
 
 def _local_topk(k: int, p: int, exclude_self: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["__role"] == 0]
-        r = pdf[pdf["__role"] == 1]
+        q, r = pdf[pdf["role"] == 0], pdf[pdf["role"] == 1].sort_values("id")
         if q.empty or r.empty:
             return pd.DataFrame({"q_id": [], "r_id": [], "dist": []})
-        qx = np.stack(q["__v"].to_numpy()).astype(float)
-        rx = np.stack(r["__v"].to_numpy()).astype(float)
-        qid = q["__id"].to_numpy()
-        rid = r["__id"].to_numpy()
-        order = np.argsort(rid, kind="stable")
-        rx, rid = rx[order], rid[order]
-        out_q, out_r, out_d = [], [], []
-        step = max(1, 4_000_000 // max(1, len(rid) * rx.shape[1]))
-        for s in range(0, len(qid), step):
-            diff = qx[s:s + step, None, :] - rx[None, :, :]
-            d = np.abs(diff).sum(-1) if p == 1 else np.sqrt((diff * diff).sum(-1))
-            if exclude_self:
-                d = np.where(qid[s:s + step, None] == rid[None, :], np.inf, d)
-            kk = min(k, d.shape[1])
-            # the kk-th smallest distance of each row; every candidate at or
-            # below it is kept, so ties at the boundary are resolved by id
-            kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
-            for i in range(d.shape[0]):
-                row = d[i]
-                cand = np.nonzero(row <= kth[i])[0]
-                # stable sort keeps reference ids ascending among equal distances
-                best = cand[np.argsort(row[cand], kind="stable")][:kk]
-                best = best[np.isfinite(row[best])]
-                out_q.extend([qid[s + i]] * len(best))
-                out_r.extend(rid[best].tolist())
-                out_d.extend(row[best].tolist())
-        return pd.DataFrame({"q_id": out_q, "r_id": out_r, "dist": out_d})
+        q_id, r_id = q["id"].to_numpy(), r["id"].to_numpy()
+        a, b = np.stack(q["v"].to_numpy()), np.stack(r["v"].to_numpy())
+        far, error = _ranking(a, b, p)
+        if exclude_self:
+            own = np.minimum(np.searchsorted(r_id, q_id), len(r_id) - 1)
+            far[np.flatnonzero(r_id[own] == q_id), own[r_id[own] == q_id]] = np.inf
+        # Every row up to the k-th smallest distance is looked at, so that
+        # ties are settled by id.
+        last = min(k, len(r_id)) - 1
+        kth = np.partition(far, last, axis=1)[:, last] + 2 * error
+        row, at = np.nonzero((far <= kth[:, None]) & np.isfinite(far))
+        exact = _lengths(a[row] - b[at], p)
+        order = np.lexsort((at, exact, row))
+        row, at, exact = row[order], at[order], exact[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < k
+        return pd.DataFrame({"q_id": q_id[row[first]], "r_id": r_id[at[first]], "dist": exact[first]})
     return run
 
 
+def _search(queries: DataFrame, refs: DataFrame, k: int, p: int, exclude_self: bool,
+            block_rows: int) -> DataFrame:
+    """The ``k`` nearest rows of each block for every query, where both have
+    an ``id``, a vector ``v`` and the same ``group``."""
+    def blocks(rows, name):
+        return rows.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+
+    # One row per pivot: about the square root of the reference rows.
+    sizes = F.broadcast(blocks(queries, "q_blocks").join(blocks(refs, "r_blocks"), "group"))
+    sides = []
+    for rows, role, own, other in ((queries, 0, "q_blocks", "r_blocks"), (refs, 1, "r_blocks", "q_blocks")):
+        mine, theirs = F.pmod(F.xxhash64("id"), F.col(own)), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        sides.append(rows.join(sizes, "group").select(
+            "id", "v", "group", F.lit(role).alias("role"), mine.cast("int").alias(own), theirs.alias(other)))
+    return sides[0].unionByName(sides[1]).groupBy("group", "q_blocks", "r_blocks").applyInPandas(
+        _local_topk(k, p, exclude_self), _OUT)
+
+
+def _to_pivots(pivots: np.ndarray, p: int):
+    """Adds the nearest pivot of each row and its distance."""
+    def run(batches):
+        for rows in batches:
+            if len(rows):
+                d = _distances(np.stack(rows["v"].to_numpy()), pivots, p)
+                yield rows.assign(group=d.argmin(1).astype(np.int32), far=d.min(1))
+    return run
+
+
+def _other_groups(pivots: np.ndarray, groups: np.ndarray, radius: np.ndarray, p: int):
+    """One row per query and further group that may hold a row within ``far``."""
+    def run(batches):
+        for rows in batches:
+            if len(rows):
+                d = _distances(np.stack(rows["v"].to_numpy()), pivots[groups], p)
+                within = rows["far"].fillna(np.inf).to_numpy()[:, None] + radius[None, :]
+                near = (d * (1 - SLACK) <= within) & (groups[None, :] != rows["group"].to_numpy()[:, None])
+                row, at = np.nonzero(near)
+                yield rows.iloc[row][["id", "v"]].assign(group=groups[at].astype(np.int32))
+    return run
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("q_id").orderBy("dist", "r_id")
+    return found.withColumn("nn_rank", F.row_number().over(order)).where(F.col("nn_rank") <= k)
+
+
 def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int = 5, id_col: str = "row_id",
                        vec_col: str = "features", p: int = 2, exclude_self: bool = True,
                        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each query row, its ``k`` nearest reference rows: q_id, r_id,
     dist and nn_rank (1..k, by distance then reference id).  Vectors are
     array<double>; ``p`` = 2 is Euclidean, 1 Manhattan."""
-    n_q = queries.count()
-    n_r = refs.count()
-    bq = max(1, math.ceil(n_q / block_rows))
-    br = max(1, math.ceil(n_r / block_rows))
-    q = queries.select(F.col(id_col).cast("string").alias("__id"), F.col(vec_col).alias("__v"),
-                       F.pmod(F.xxhash64(F.col(id_col)), F.lit(bq)).alias("__qb"),
-                       F.explode(F.sequence(F.lit(0), F.lit(br - 1))).alias("__rb"),
-                       F.lit(0).alias("__role"))
-    r = refs.select(F.col(id_col).cast("string").alias("__id"), F.col(vec_col).alias("__v"),
-                    F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("__qb"),
-                    F.pmod(F.xxhash64(F.col(id_col)), F.lit(br)).alias("__rb"),
-                    F.lit(1).alias("__role"))
-    cand = q.unionByName(r).groupBy("__qb", "__rb").applyInPandas(
-        _local_topk(k, p, exclude_self), _OUT)
-    w = Window.partitionBy("q_id").orderBy("dist", "r_id")
-    return cand.withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k)
+    columns = [F.col(id_col).cast("string").alias("id"), F.col(vec_col).alias("v")]
+    equal = Window.partitionBy("v").orderBy("id")
+    refs = refs.select(*columns).withColumn("copy", F.row_number().over(equal)).where(
+        F.col("copy") <= k + 1).drop("copy")
+    refs = cut_lineage(refs)
+    count = math.ceil(math.sqrt(refs.count()))
+    pivots = [r.v for r in refs.orderBy(F.xxhash64("id"), "id").limit(count).collect()]
+    if not pivots:
+        return queries.sparkSession.createDataFrame([], _OUT + ", nn_rank int")
+    pivots = np.array(pivots, float)
+    grouped = f"{_ROWS}, group int, far double"
+    refs = cut_lineage(refs.mapInPandas(_to_pivots(pivots, p), grouped))
+    queries = cut_lineage(queries.select(*columns).mapInPandas(_to_pivots(pivots, p), grouped))
+    home = cut_lineage(_best(_search(queries, refs, k, p, exclude_self, block_rows), k))
+
+    # One row per pivot again.
+    spans = refs.groupBy("group").agg(F.max("far").alias("radius")).collect()
+    groups, radius = np.array([s.group for s in spans]), np.array([s.radius for s in spans])
+    bound = home.where(F.col("nn_rank") == k).select(F.col("q_id").alias("id"), F.col("dist").alias("far"))
+    wider = queries.drop("far").join(bound, "id", "left").select("id", "v", "group", "far")
+    wider = cut_lineage(wider.mapInPandas(_other_groups(pivots, groups, radius, p), f"{_ROWS}, group int"))
+    further = _search(wider, refs, k, p, exclude_self, block_rows)
+    return _best(home.drop("nn_rank").unionByName(further), k)

@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.ml import prep
+from ordersight.ml.newton_trees import fit_newton_trees, margin
 from ordersight.ml.sampling import adasyn_oversample
 from ordersight.plans.features import CATEGORICAL, LABEL, NUMERIC
 from ordersight.session import cut_lineage
 
 FEATURE_NAMES = NUMERIC + CATEGORICAL
 ROWS_PER_PARTITION = 100_000
+BOOSTED = ("boosted_trees", "balanced_trees")
 
 
 @dataclass
@@ -123,17 +125,6 @@ def _estimator(spec: ModelSpec, n_train: int, n_features: int):
         if p.get("class_weight", "balanced") == "balanced":
             est.setWeightCol("weight")
         return est
-    if spec.kind in ("boosted_trees", "balanced_trees"):
-        est = C.GBTClassifier(maxIter=int(p.get("n_estimators", 100)),
-                              stepSize=float(p.get("learning_rate", 0.1)),
-                              maxDepth=int(p.get("max_depth", 3)),
-                              minInstancesPerNode=max(1, int(p.get("min_child_weight", 1))),
-                              # "gamma" is a loss summed over rows, Spark's gain a mean.
-                              minInfoGain=float(p.get("gamma", 0.0)) / max(1, n_train),
-                              featureSubsetStrategy=str(p.get("colsample_bytree", "all")),
-                              seed=int(p.get("random_state", 0)))
-        est.setWeightCol("weight")
-        return est
     if spec.kind == "random_forest":
         return C.RandomForestClassifier(numTrees=int(p.get("n_estimators", 100)),
                                         maxDepth=int(p.get("max_depth", 10)),
@@ -181,6 +172,8 @@ class FittedModel:
             meta["alphas"] = self.extra["alphas"]
             for i, stump in enumerate(self.clf):
                 stump.write().overwrite().save(f"{path}/stump_{i:04d}")
+        elif self.spec.kind in BOOSTED:
+            meta["trees"] = self.clf
         elif self.spec.kind == "knn":
             self.clf.write.mode("overwrite").parquet(f"{path}/reference_rows")
         else:
@@ -202,12 +195,12 @@ class FittedModel:
             extra["alphas"] = meta["alphas"]
             clf = [C.DecisionTreeClassificationModel.load(f"{path}/stump_{i:04d}")
                    for i in range(len(meta["alphas"]))]
+        elif spec.kind in BOOSTED:
+            clf = meta["trees"]
         elif spec.kind == "knn":
             clf = spark.read.parquet(f"{path}/reference_rows")
         else:
             loader = {"logistic": C.LogisticRegressionModel,
-                      "boosted_trees": C.GBTClassificationModel,
-                      "balanced_trees": C.GBTClassificationModel,
                       "random_forest": C.RandomForestClassificationModel,
                       "gaussian_nb": C.NaiveBayesModel,
                       "mlp": C.MultilayerPerceptronClassificationModel}[spec.kind]
@@ -223,6 +216,8 @@ def score_features(model: FittedModel, feats: DataFrame) -> DataFrame:
     elif model.spec.kind == "knn":
         from ordersight.ml.knn import knn_score
         prob = knn_score(model.clf, feats, model.spec.params)
+    elif model.spec.kind in BOOSTED:
+        prob = feats.select(*keep, (1 / (1 + F.exp(-margin(model.clf, F.col("features"))))).alias("probability"))
     else:
         out = model.clf.transform(feats.withColumn("features", array_to_vector("features")))
         prob = out.select(*keep, vector_to_array("probability")[1].alias("probability"))
@@ -249,6 +244,10 @@ def fit_classifier(spec: ModelSpec, train_feats: DataFrame):
         return fit_adaboost(train_feats, spec.params)
     if spec.kind == "knn":
         return train_feats.select("row_id", LABEL, "features"), {}
+    if spec.kind in BOOSTED:
+        rows = _weights_for(spec, train_feats)
+        return fit_newton_trees(rows.coalesce(max(1, math.ceil(n_train / ROWS_PER_PARTITION))), LABEL,
+                                spec.params), {}
     data = _weights_for(spec, train_feats).withColumn("features", array_to_vector("features"))
     data = data.withColumnRenamed(LABEL, "label") if LABEL != "label" else data
     # Iterative learners run one or more jobs per iteration: small partitions

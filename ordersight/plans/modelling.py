@@ -104,7 +104,7 @@ PRESETS: dict[str, ModelSpec] = {
     "logistic": ModelSpec("logistic", {"penalty": "l2", "C": 1.0, "class_weight": "balanced"}),
     "boosted_trees": ModelSpec("boosted_trees", {
         "n_estimators": 100, "learning_rate": 0.1, "max_depth": 3, "min_child_weight": 1,
-        "gamma": 0.0, "colsample_bytree": "0.7", "scale_pos_weight": 1, "random_state": 0}),
+        "gamma": 0.0, "colsample_bytree": 0.7, "scale_pos_weight": 1, "random_state": 0}),
     "gaussian_nb": ModelSpec("gaussian_nb", {}),
     "mlp": ModelSpec("mlp", {"hidden_layer_sizes": [100], "max_iter": 200, "random_state": 0}),
     "knn": ModelSpec("knn", {"n_neighbors": 5, "weights": "uniform", "p": 2}),
