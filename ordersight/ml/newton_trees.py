@@ -6,11 +6,16 @@ that stay in the cluster.  To split the nodes of one level, each task sums
 gradient and curvature per node, feature and quantile over its rows; Spark
 adds the tasks up and picks the best split of each node.  So a level costs
 one pass, and what moves has a fixed size per node.
+
+Rows that fit into a single block have nothing to add up across tasks: the
+task that holds the block then runs all passes at once, by the same code.
 """
 
 from __future__ import annotations
 
+import json
 import random
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +29,8 @@ BINS = 64
 BLOCK_ROWS = 100_000
 #: Trees that are evaluated anew in each pass before their sum is written out.
 TREES_PER_CUT = 10
-BLOCK = "codes binary, label binary, weight binary, margin binary"
+COLUMNS = ["codes", "label", "weight", "margin"]
+BLOCK = ", ".join(f"{c} binary" for c in COLUMNS)
 SPLIT = "node int, feature int, bin int, gain double, left_value double, right_value double"
 
 #: A tree is a list of (feature, bin, threshold, left, right, value); a leaf
@@ -52,8 +58,8 @@ def _walk(tree: Tree, columns: np.ndarray, border: int) -> np.ndarray:
     return ends
 
 
-def _values(tree: Tree) -> np.ndarray:
-    return np.array([node[5] for node in tree])
+def _leaves(tree: Tree, columns: np.ndarray, border: int) -> np.ndarray:
+    return np.array([node[5] for node in tree])[_walk(tree, columns, border)]
 
 
 def margin(trees: list[Tree], features: Column) -> Column:
@@ -65,7 +71,7 @@ def margin(trees: list[Tree], features: Column) -> Column:
         if len(rows):
             columns = np.stack(rows.to_numpy()).T
             for tree in trees:
-                total += _values(tree)[_walk(tree, columns, 2)]
+                total += _leaves(tree, columns, 2)
         return pd.Series(total)
 
     return add_up(features)
@@ -80,76 +86,149 @@ def _thresholds(rows: DataFrame, count: int) -> list[np.ndarray]:
 
 
 def _blocks(rows: DataFrame, label: str, thresholds: list[np.ndarray]) -> DataFrame:
+    def packed(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(parts)
+        x = np.stack(rows["features"].to_numpy())
+        codes = np.stack([np.searchsorted(t, x[:, i]) for i, t in enumerate(thresholds)])
+        columns = [codes.astype(np.uint8), rows["label"].to_numpy(float), rows["weight"].to_numpy(float),
+                   np.zeros(len(rows))]
+        return pd.DataFrame([[column.tobytes() for column in columns]], columns=COLUMNS)
+
     def run(batches):
+        parts, held = [], 0
         for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                part = batch.iloc[start:start + BLOCK_ROWS]
-                x = np.stack(part["features"].to_numpy())
-                codes = np.stack([np.searchsorted(t, x[:, i]) for i, t in enumerate(thresholds)])
-                yield pd.DataFrame({"codes": [codes.astype(np.uint8).tobytes()],
-                                    "label": [part["label"].to_numpy(float).tobytes()],
-                                    "weight": [part["weight"].to_numpy(float).tobytes()],
-                                    "margin": [np.zeros(len(part)).tobytes()]})
+            if held and held + len(batch) > BLOCK_ROWS:
+                yield packed(parts)
+                parts, held = [], 0
+            if len(batch):
+                parts.append(batch)
+                held += len(batch)
+        if parts:
+            yield packed(parts)
 
     columns = rows.select("features", F.col(label).cast("double").alias("label"), "weight")
     return cut_lineage(columns.mapInPandas(run, BLOCK))
 
 
-def _opened(blocks, trees: list[Tree]):
+def _opened(batches, trees: list[Tree]) -> Iterator[list[np.ndarray]]:
     """Codes, labels, weights and margins of each block, ``trees`` added."""
-    for batch in blocks:
+    for batch in batches:
         for codes, *rest in batch.itertuples(index=False):
             label, weight, total = (np.frombuffer(column) for column in rest)
             codes = np.frombuffer(codes, np.uint8).reshape(-1, len(label))
             for tree in trees:
-                total = total + _values(tree)[_walk(tree, codes, 1)]
-            yield codes, label, weight, total
+                total = total + _leaves(tree, codes, 1)
+            yield [codes, label, weight, total]
 
 
 def _with_trees(blocks: DataFrame, trees: list[Tree]) -> DataFrame:
     def run(batches):
         for columns in _opened(batches, trees):
-            yield pd.DataFrame([[column.tobytes() for column in columns]],
-                               columns=["codes", "label", "weight", "margin"])
+            yield pd.DataFrame([[column.tobytes() for column in columns]], columns=COLUMNS)
 
     return cut_lineage(blocks.mapInPandas(run, BLOCK))
 
 
-def _best_splits(blocks: DataFrame, trees: list[Tree], tree: Tree, nodes: list[int], drawn: list[int],
-                 smoothing: float, least: float) -> list:
-    """For each of ``nodes`` the split that saves the most loss, if any."""
-    shape = (2, len(drawn), BINS)
-
-    def add_up(batches):
-        sums = np.zeros((len(nodes), *shape))
-        place = np.full(len(tree), -1)
-        place[nodes] = np.arange(len(nodes))
-        for codes, label, weight, total in _opened(batches, trees):
-            at = place[_walk(tree, codes, 1)]
-            chance = 1 / (1 + np.exp(-total))
-            for i, values in enumerate((weight * (label - chance), weight * chance * (1 - chance))):
-                for j, feature in enumerate(drawn):
-                    cells = np.where(at < 0, len(nodes), at) * BINS + codes[feature]
-                    found = np.bincount(cells, values, minlength=(len(nodes) + 1) * BINS)
-                    sums[:, i, j] += found.reshape(-1, BINS)[:-1]
-        yield pd.DataFrame({"node": nodes, "sums": [s.ravel() for s in sums]})
-
-    def pick(parts: pd.DataFrame) -> pd.DataFrame:
-        slope, curve = np.sum(np.stack(parts["sums"].to_numpy()), axis=0).reshape(shape)
-        left, left_curve = np.cumsum(slope, axis=1), np.cumsum(curve, axis=1)
-        right, right_curve = left[:, -1:] - left, left_curve[:, -1:] - left_curve
-        saved = lambda g, h: g * g / (h + smoothing + 1e-12)
-        gain = (saved(left, left_curve) + saved(right, right_curve)
-                - saved(left[:, -1:], left_curve[:, -1:])) / 2
-        gain[(left_curve < least) | (right_curve < least)] = -np.inf
-        feature, at = np.unravel_index(np.argmax(gain), gain.shape)
-        value = lambda g, h: float(g[feature, at] / (h[feature, at] + smoothing + 1e-12))
-        return pd.DataFrame([[parts["node"].iloc[0], drawn[feature], at, gain[feature, at],
-                              value(left, left_curve), value(right, right_curve)]],
-                            columns=["node", "feature", "bin", "gain", "left_value", "right_value"])
-
-    parts = blocks.mapInPandas(add_up, "node int, sums array<double>")
-    return parts.groupBy("node").applyInPandas(pick, SPLIT).collect()
+def _sums(block: list[np.ndarray], tree: Tree, nodes: list[int], drawn: list[int]) -> np.ndarray:
+    """Gradient and curvature of a block's rows per node, feature and bin."""
+    codes, label, weight, total = block
+    place = np.full(len(tree), len(nodes))
+    place[nodes] = np.arange(len(nodes))
+    at = place[_walk(tree, codes, 1)] * BINS
+    chance = 1 / (1 + np.exp(-total))
+    cells = (len(nodes) + 1) * BINS
+    out = np.zeros((len(nodes), 2, len(drawn), BINS))
+    for i, values in enumerate((weight * (label - chance), weight * chance * (1 - chance))):
+        for j, feature in enumerate(drawn):
+            out[:, i, j] = np.bincount(at + codes[feature], values, minlength=cells).reshape(-1, BINS)[:-1]
+    return out
+
+
+def _best_split(sums: np.ndarray, drawn: list[int], smoothing: float, least: float) -> tuple:
+    """The split of one node that saves the most loss: feature, bin, loss
+    saved, and the values of both sides."""
+    slope, curve = sums
+    left, left_curve = np.cumsum(slope, axis=1), np.cumsum(curve, axis=1)
+    right, right_curve = left[:, -1:] - left, left_curve[:, -1:] - left_curve
+    value = lambda g, h: g / (h + smoothing + 1e-12)
+    saved = lambda g, h: g * value(g, h)
+    gain = (saved(left, left_curve) + saved(right, right_curve)
+            - saved(left[:, -1:], left_curve[:, -1:])) / 2
+    # The last bin leaves nothing on the right.
+    gain[(left_curve < least) | (right_curve < least) | (np.arange(BINS) == BINS - 1)] = -np.inf
+    best = np.unravel_index(np.argmax(gain), gain.shape)
+    return (drawn[best[0]], int(best[1]), float(gain[best]), float(value(left, left_curve)[best]),
+            float(value(right, right_curve)[best]))
+
+
+def _boost(count: int, thresholds: list[np.ndarray], params: dict, splits_of: Callable,
+           grown: Callable) -> list[Tree]:
+    """Grow trees level by level.  ``splits_of`` gives the best split of some
+    nodes of a tree; ``grown`` is told of each finished tree."""
+    draw, rate = random.Random(int(params.get("random_state", 0))), float(params.get("learning_rate", 0.1))
+    sample = max(1, round(float(params.get("colsample_bytree", 1.0)) * count))
+    limits = float(params.get("reg_lambda", 1.0)), float(params.get("min_child_weight", 1.0))
+    trees: list[Tree] = []
+    for _ in range(int(params.get("n_estimators", 100))):
+        drawn = sorted(draw.sample(range(count), sample))
+        tree, nodes = [_leaf(0, 0.0)], [0]
+        for _ in range(int(params.get("max_depth", 3))):
+            found = sorted(splits_of(tree, nodes, drawn, *limits))
+            nodes = []
+            for node, feature, at, gain, below, above in found:
+                if gain > float(params.get("gamma", 0.0)) and at < len(thresholds[feature]):
+                    new = len(tree)
+                    tree[node] = (feature, at, float(thresholds[feature][at]), new, new + 1, 0.0)
+                    tree += [_leaf(new, rate * below), _leaf(new + 1, rate * above)]
+                    nodes += [new, new + 1]
+            if not nodes:
+                break
+        trees.append(tree)
+        grown(tree)
+    return trees
+
+
+def _boost_one_block(blocks: DataFrame, count: int, thresholds: list[np.ndarray], params: dict) -> list[Tree]:
+    def run(batches):
+        for block in _opened(batches, []):
+            def splits_of(tree, nodes, drawn, *limits):
+                return [(node, *_best_split(sums, drawn, *limits))
+                        for node, sums in zip(nodes, _sums(block, tree, nodes, drawn))]
+
+            def grown(tree):
+                block[3] = block[3] + _leaves(tree, block[0], 1)
+
+            yield pd.DataFrame({"trees": [json.dumps(_boost(count, thresholds, params, splits_of, grown))]})
+
+    return json.loads(blocks.mapInPandas(run, "trees string").first()[0])
+
+
+def _boost_blocks(blocks: DataFrame, count: int, thresholds: list[np.ndarray], params: dict) -> list[Tree]:
+    state = {"blocks": blocks, "new": []}
+
+    def splits_of(tree, nodes, drawn, *limits):
+        new = list(state["new"])
+
+        def add_up(batches):
+            sums = np.zeros((len(nodes), 2, len(drawn), BINS))
+            for block in _opened(batches, new):
+                sums += _sums(block, tree, nodes, drawn)
+            yield pd.DataFrame({"node": nodes, "sums": [s.ravel() for s in sums]})
+
+        def pick(parts: pd.DataFrame) -> pd.DataFrame:
+            sums = np.sum(np.stack(parts["sums"].to_numpy()), axis=0).reshape(2, len(drawn), BINS)
+            return pd.DataFrame([(parts["node"].iloc[0], *_best_split(sums, drawn, *limits))],
+                                columns=["node", "feature", "bin", "gain", "left_value", "right_value"])
+
+        parts = state["blocks"].mapInPandas(add_up, "node int, sums array<double>")
+        return [tuple(r) for r in parts.groupBy("node").applyInPandas(pick, SPLIT).collect()]
+
+    def grown(tree):
+        state["new"].append(tree)
+        if len(state["new"]) == TREES_PER_CUT:
+            state.update(blocks=_with_trees(state["blocks"], state["new"]), new=[])
+
+    return _boost(count, thresholds, params, splits_of, grown)
 
 
 def fit_newton_trees(rows: DataFrame, label: str, params: dict) -> list[Tree]:
@@ -165,28 +244,7 @@ def fit_newton_trees(rows: DataFrame, label: str, params: dict) -> list[Tree]:
     first = rows.select("features").first()
     if first is None:
         raise ValueError("boosted trees need at least one row")
-    count = len(first[0])
-    thresholds = _thresholds(rows, count)
+    thresholds = _thresholds(rows, len(first[0]))
     blocks = _blocks(rows, label, thresholds)
-    draw, rate = random.Random(int(params.get("random_state", 0))), float(params.get("learning_rate", 0.1))
-    sample = max(1, round(float(params.get("colsample_bytree", 1.0)) * count))
-    trees: list[Tree] = []
-    for number in range(int(params.get("n_estimators", 100))):
-        drawn = sorted(draw.sample(range(count), sample))
-        tree, nodes = [_leaf(0, 0.0)], [0]
-        for _ in range(int(params.get("max_depth", 3))):
-            splits = _best_splits(blocks, trees[number - number % TREES_PER_CUT:], tree, nodes, drawn,
-                                  float(params.get("reg_lambda", 1.0)), float(params.get("min_child_weight", 1.0)))
-            nodes = []
-            for s in sorted(splits, key=lambda s: s.node):
-                if s.gain > float(params.get("gamma", 0.0)) and s.bin < len(thresholds[s.feature]):
-                    new = len(tree)
-                    tree[s.node] = (s.feature, s.bin, float(thresholds[s.feature][s.bin]), new, new + 1, 0.0)
-                    tree += [_leaf(new, rate * s.left_value), _leaf(new + 1, rate * s.right_value)]
-                    nodes += [new, new + 1]
-            if not nodes:
-                break
-        trees.append(tree)
-        if number % TREES_PER_CUT == TREES_PER_CUT - 1:
-            blocks = _with_trees(blocks, trees[-TREES_PER_CUT:])
-    return trees
+    boost = _boost_one_block if len(blocks.select(F.lit(1)).take(2)) == 1 else _boost_blocks
+    return boost(blocks, len(first[0]), thresholds, params)

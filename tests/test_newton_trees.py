@@ -34,7 +34,7 @@ def test_the_first_split_saves_the_most_loss(spark):
 
 def test_trees_learn_a_rule_of_two_features_and_survive_json(spark):
     df, _, _, _ = _rows(spark)
-    trees = fit_newton_trees(df, "y", {"n_estimators": 25, "max_depth": 3, "learning_rate": 0.3})
+    trees = fit_newton_trees(df.coalesce(1), "y", {"n_estimators": 25, "max_depth": 3, "learning_rate": 0.3})
     trees = json.loads(json.dumps(trees))
     right = df.select(((margin(trees, F.col("features")) > 0).cast("int") == F.col("y")).cast("int").alias("ok"))
     assert right.agg(F.avg("ok")).first()[0] > 0.97
@@ -42,6 +42,15 @@ def test_trees_learn_a_rule_of_two_features_and_survive_json(spark):
 
 def test_each_tree_sees_its_share_of_the_features(spark):
     df, _, _, _ = _rows(spark, 400)
-    trees = fit_newton_trees(df, "y", {"n_estimators": 6, "max_depth": 4, "colsample_bytree": 0.5})
+    trees = fit_newton_trees(df.coalesce(1), "y", {"n_estimators": 6, "max_depth": 4, "colsample_bytree": 0.5})
     used = [{node[0] for node in tree if node[0] >= 0} for tree in trees]
     assert all(len(features) <= 2 for features in used) and len(set.union(*used)) > 2
+
+
+def test_one_block_and_many_give_the_same_trees(spark):
+    df, _, _, _ = _rows(spark, 600)
+    params = {"n_estimators": 12, "max_depth": 2, "colsample_bytree": 0.5}
+    one, many = (fit_newton_trees(rows, "y", params) for rows in (df.coalesce(1), df.repartition(3)))
+    shape = lambda trees: [[tuple(node[:5]) for node in tree] for tree in trees]
+    assert shape(one) == shape(many)
+    assert [n[5] for t in one for n in t] == pytest.approx([n[5] for t in many for n in t])
