@@ -561,6 +561,53 @@ def score_first_orders(spark: SparkSession, root: str, model_dir: str | None = N
     return loaded.score(data.drop(fx.LABEL)).select("row_id", "probability", "prediction")
 
 
+# ---------------------------------------------------------------- campaigns and monitoring
+def score_recent_buyers(spark: SparkSession, root: str, model_dir: str | None = None,
+                        out_path: str | None = None) -> DataFrame:
+    """First-time buyers who may still come back, by their chance to do so
+    under the saved logistic regression; writes the list and returns it.
+    Without ``model_dir`` the model is first tuned and saved."""
+    from ordersight.ml import tuning
+    from ordersight.ml.pipeline import FittedModel
+    from ordersight.plans import campaign
+    from ordersight.session import scratch_path
+    if model_dir is None:
+        model_dir = scratch_path(spark, "models")
+        tuning.save_tuned(spark, _holdout_rows(spark, root), model_dir, ["logistic"])
+    model = FittedModel.load(spark, f"{model_dir}/logistic")
+    path = out_path or scratch_path(spark, "target-list")
+    campaign.target_list(model, _tables(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def campaign_gains(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Repeat customers among the best-scored 10 to 100 per cent of the
+    holdout, per saved model.  Without ``model_dir`` the models are first
+    tuned and saved."""
+    from ordersight.ml import tuning
+    from ordersight.plans import campaign
+    from ordersight.session import scratch_path
+    data = _holdout_rows(spark, root)
+    if model_dir is None:
+        model_dir = scratch_path(spark, "models")
+        tuning.save_tuned(spark, data, model_dir)
+    return campaign.campaign_gains(spark, data.where(F.col("is_holdout")), model_dir, tuning.MODELS)
+
+
+def backtest_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """How well each quarter's first orders are scored by a model that knew
+    only what was settled when the quarter began."""
+    from ordersight.plans import campaign
+    return campaign.backtest(_rows(spark, root))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the features of each month's new first orders have moved from
+    those that models are trained on."""
+    from ordersight.plans import drift
+    return drift.feature_drift(_tables(spark, root))
+
+
 # ---------------------------------------------------------------- incremental jobs
 def repeat_labels_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Streams the orders and returns the per-person labels after all rows."""

@@ -50,7 +50,7 @@ def collapsed_categories(enriched: DataFrame, keep: int = 20) -> DataFrame:
     counts = category_line_counts(enriched)
     ranked = rank_in_groups(counts, [], [F.desc("line_count"), F.asc(CATEGORY)])
     return ranked.select(
-        CATEGORY, "line_count", "rank",
+        CATEGORY, "line_count", F.col("rank").cast("int").alias("rank"),
         F.when(F.col("rank") <= keep, F.col(CATEGORY)).otherwise(F.lit("others")).alias("collapsed"))
 
 

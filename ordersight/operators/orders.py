@@ -59,7 +59,7 @@ def order_timeline(orders: DataFrame) -> DataFrame:
     then order_id; ranks have no gaps or ties."""
     ranked = rank_in_groups(orders.select(PERSON, "order_id", TS), [PERSON],
                             [TS, "order_id"], rank_col="order_rank")
-    return ranked.select(PERSON, "order_id", TS, "order_rank")
+    return ranked.select(PERSON, "order_id", TS, F.col("order_rank").cast("int").alias("order_rank"))
 
 
 def first_two_orders(orders: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def _out_names(rank_col, size_col, running):
 def _window_path(base, group_cols, orders, rank_col, size_col, running, vals) -> DataFrame:
     w = Window.partitionBy(*group_cols).orderBy(*orders)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    cols = {rank_col: F.row_number().over(w).cast("int")}
+    cols = {rank_col: F.row_number().over(w).cast("bigint")}
     for k, name in zip(vals, running):
         cols[name] = F.coalesce(F.sum(k).over(before), F.lit(0.0))
     if size_col:
@@ -116,7 +116,7 @@ def _sliced_path(base, group_cols, orders, rank_col, size_col, running, vals, n)
     offsets = totals.withColumns(off_cols).drop("__n", *[f"__t{k}" for k in vals])
 
     joined = local.join(offsets, [SLICE, *group_cols], "inner")
-    out = {rank_col: (F.col("__off") + F.col("__lrank")).cast("int")}
+    out = {rank_col: F.col("__off") + F.col("__lrank")}
     for k, name in zip(vals, running):
         out[name] = F.col(f"__o{k}") + F.col(f"__lsum{k}")
     if size_col:

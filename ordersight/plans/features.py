@@ -78,10 +78,9 @@ def labelled_first_orders(t: Tables, days: int = DAYS) -> DataFrame:
         "order_id", "customer_id", LABEL)
 
 
-def first_order_rows(t: Tables, days: int = DAYS, keep: int = KEEP_CATEGORIES) -> DataFrame:
-    """The 28 columns for every eligible first order, plus ``order_id``,
-    before rows equal in all 28 columns are merged."""
-    firsts = labelled_first_orders(t, days)
+def order_features(t: Tables, firsts: DataFrame, keep: int = KEEP_CATEGORIES) -> DataFrame:
+    """``firsts``, which names orders by ``order_id`` and ``customer_id``,
+    with the 27 features of each order."""
     base = orders.distinct_orders(t.shop_orders.select(*ORDER_COLS)).drop("customer_id")
     rows = firsts.join(base, "order_id", "inner")
     rows = rows.join(rollups.review_rollup(t.order_reviews), "order_id", "left")
@@ -107,7 +106,13 @@ def first_order_rows(t: Tables, days: int = DAYS, keep: int = KEEP_CATEGORIES) -
         **calendar_columns(ts),
     }
     rows = rows.withColumns(derived)
-    return rows.select("order_id", *FEATURE_COLUMNS)
+    return rows.select(*firsts.columns, *[c for c in FEATURE_COLUMNS if c != LABEL])
+
+
+def first_order_rows(t: Tables, days: int = DAYS, keep: int = KEEP_CATEGORIES) -> DataFrame:
+    """The 28 columns for every eligible first order, plus ``order_id``,
+    before rows equal in all 28 columns are merged."""
+    return order_features(t, labelled_first_orders(t, days), keep).select("order_id", *FEATURE_COLUMNS)
 
 
 def first_order_features_with_ids(t: Tables, days: int = DAYS,

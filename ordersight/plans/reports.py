@@ -86,7 +86,7 @@ def category_frequency(df: DataFrame) -> DataFrame:
         "product_category_name").agg(F.count(F.lit(1)).alias("rows"))
     ranked = rank_in_groups(counts.withColumn("__neg", -F.col("rows")), [],
                             ["__neg", "product_category_name"])
-    return ranked.select("product_category_name", "rows", "rank")
+    return ranked.select("product_category_name", "rows", F.col("rank").cast("int").alias("rank"))
 
 
 def category_pivot(df: DataFrame) -> DataFrame:
