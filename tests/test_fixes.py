@@ -65,4 +65,4 @@ def test_every_drawn_boosted_trees_setting_grows_trees(spark):
         F.array(*[((F.col("id") * (i + 3)) % (i + 4)).cast("double") for i in range(27)]).alias("features"))
     for setting in sample_settings(BOOSTED_TREES_GRID, 5, 42):
         model, _ = fit_classifier(ModelSpec("boosted_trees", {**setting, "n_estimators": 2, "max_depth": 3}), rows)
-        assert model.trees[0].numNodes > 1, setting
+        assert len(model[0]) > 1, setting
