@@ -31,6 +31,23 @@ def test_left_out_elements_end_where_html_implies_it():
     assert [html_text.main_text(page) for page in pages] == [text] * len(pages)
 
 
+def test_elements_around_the_article_stay():
+    text = "An article that goes on for a while, and then for a little longer."
+    pages = [f'<div class="content has-sidebar"><p>{text}</p></div>', f'<div id="post-with-comments"><p>{text}</p></div>',
+             f'<body><form action="/"><div class="menu">Home</div><div><p>{text}</p></div></form></body>',
+             f'<div class="widget"><h1>{text[:10]}</h1><p>{text[11:]}</p></div><div class="ad">Buy</div>',
+             f'<p>{text[:10]} <span class="ad">Buy <span>now</span></span>{text[11:]}</p>',
+             f'<p><span class="ad">Buy<p>{text}']
+    assert [html_text.main_text(page) for page in pages] == [text] * len(pages)
+
+
+def test_long_comments_are_no_article():
+    text = "A short article."
+    for beside in ('class="comments"', 'id="reply-list"', 'class="x cookie-notice"'):
+        assert html_text.main_text(f"<h1>Title</h1><p>{text}</p><div {beside}><p>{'Long talk. ' * 90}</p></div>") == (
+            f"Title {text}")
+
+
 def test_extract_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None, PAGE, "x"), (1, "u", None, "x")],
                                   "page_id long, url string, html string, text string")
