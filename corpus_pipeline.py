@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm import bpe, decontamination, exact_dedup, language_id, near_dedup
-from ordersight.llm.rows import by_number, numbered, with_numbers, without_numbers
-from ordersight.session import scratch_path
+from ordersight.llm.rows import ROW, by_number, numbered, without_numbers
+from ordersight.session import cut_lineage, scratch_path
 
 #: Documents whose language is less certain than this are not of any known one.
 LEAST_CERTAIN = 0.3
@@ -38,14 +38,20 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with equal text."""
     rows = numbered(docs)
-    return with_numbers(rows, exact_dedup.duplicate_groups(by_number(rows)).filter("kept"))
+    return without_numbers(rows, exact_dedup.duplicate_groups(by_number(rows)).filter("not kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep the document with the smallest ``doc_id`` of each group of
+    near-duplicates; one without an id stays only if none has one."""
     rows = numbered(docs)
     groups = near_dedup.near_duplicates(by_number(rows), percent=NEAR_DUPLICATE_PERCENT)
-    return with_numbers(rows, groups.filter("kept"))
+    members = cut_lineage(groups.select(F.col("doc_id").alias(ROW), "component_id")
+                          .join(rows.select(ROW, "doc_id"), ROW))
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    others = members.join(first.select(f"first.{ROW}"), ROW, "left_anti")
+    return without_numbers(rows, others.select(F.col(ROW).alias("doc_id")))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

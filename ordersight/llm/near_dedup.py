@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ordersight.llm.components import connect
 from ordersight.llm.rows import small_batches
 from ordersight.llm.wordstream import Words, mix, plain_words, slices
+from ordersight.operators.joins import lookup_join
 from ordersight.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -167,10 +168,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     ).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    places = (groups.join(sizes, "label").withColumn("block", block)
-              .withColumn("other", F.explode(others))
-              .select(F.col("id").alias("doc_id"), "label", "block",
-                      F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
+    places = cut_lineage(
+        groups.join(sizes, "label").withColumn("block", block)
+        .withColumn("other", F.explode(others))
+        .select(F.col("id").alias("doc_id"), "label", "block",
+                F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
 
     def compare(texts: pa.Table) -> pa.Table:
         rows = texts.sort_by([("block", "ascending"), ("doc_id", "ascending")])
@@ -185,7 +187,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                          "y": pa.array([ids[j] for _, j in links], pa.int64())})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    links = (texts.join(places, "doc_id").groupBy("label", "a", "b")
+    links = (lookup_join(texts, places, "doc_id", "inner").groupBy("label", "a", "b")
              .applyInArrow(compare, "x long, y long"))
     ends = links.select(F.xxhash64("x", "y").alias("bucket"), F.explode(F.array("x", "y")).alias("id"))
     components = connect(ends)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.operators.joins import lookup_join
 from ordersight.session import cut_lineage
 
 ROW = "__row"
@@ -22,14 +23,11 @@ def by_number(rows: DataFrame) -> DataFrame:
     return rows.select(F.col(ROW).alias("doc_id"), "text")
 
 
-def with_numbers(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The numbered rows whose number is a ``doc_id`` of ``found``."""
-    return rows.join(found.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
-
-
 def without_numbers(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The numbered rows whose number is no ``doc_id`` of ``found``."""
-    return rows.join(found.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+    """The numbered rows whose number is no ``doc_id`` of ``found``.  Few
+    found rows are sent to the texts, so that no text has to be moved."""
+    left_out = cut_lineage(found.select(F.col("doc_id").alias(ROW)).distinct())
+    return lookup_join(rows, left_out, ROW, "left_anti").drop(ROW)
 
 
 def small_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
