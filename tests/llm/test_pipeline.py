@@ -32,3 +32,12 @@ def test_rows_without_labels_or_ids_of_their_own_stay(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     assert sorted((str(r.doc_id), r.text) for r in docs.collect()) == sorted(
         (str(i), t) for i, t in zip(ids, texts))
+
+
+def test_the_smallest_id_of_near_duplicates_stays(spark, tmp_path):
+    text = sentence(1, 60)
+    rows = [(None, text + " a"), (7, text + " b"), (3, text + " c"), (None, sentence(2, 60)),
+            (9, sentence(3, 60)), (9, sentence(3, 60) + " d")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    found = corpus_pipeline.near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(str(r.doc_id) for r in found) == ["3", "9", "None"]
