@@ -12,7 +12,8 @@ def gap_cdf(gaps: DataFrame, buyer_rows: DataFrame, bins: int = 365) -> DataFram
     """Equal-width histogram of ``gap_days`` (last bin closed) with PDF and
     CDF over people, and the buyer-order rows of those people with their
     running share.  The per-bin table has ``bins`` rows, so its running sums
-    are a window over a bounded table."""
+    are a window over a bounded table.  If nobody ordered twice, all bins are
+    empty and have neither limits nor shares."""
     rows_per_person = buyer_rows.groupBy(PERSON).agg(F.count(F.lit(1)).alias("order_rows"))
     g = gaps.select(PERSON, F.col("gap_days").cast("double").alias("gap")).join(
         rows_per_person, PERSON, "left")
@@ -36,7 +37,7 @@ def gap_cdf(gaps: DataFrame, buyer_rows: DataFrame, bins: int = 365) -> DataFram
     return t.select(
         "bin", (lo + (F.col("bin") - 1) * width).alias("lower_days"),
         (lo + F.col("bin") * width).alias("upper_days"), "people",
-        (F.col("people") / F.sum("people").over(whole)).alias("pdf"),
-        (F.sum("people").over(run) / F.sum("people").over(whole)).alias("cdf"),
+        F.try_divide("people", F.sum("people").over(whole)).alias("pdf"),
+        F.try_divide(F.sum("people").over(run), F.sum("people").over(whole)).alias("cdf"),
         "order_rows",
-        (F.sum("order_rows").over(run) / F.sum("order_rows").over(whole)).alias("row_cdf"))
+        F.try_divide(F.sum("order_rows").over(run), F.sum("order_rows").over(whole)).alias("row_cdf"))

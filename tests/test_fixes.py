@@ -12,6 +12,7 @@ from ordersight.functions.labels import as_percent
 from ordersight.ml.pipeline import ModelSpec, fit_classifier
 from ordersight.ml.tuning import BOOSTED_TREES_GRID, sample_settings
 from ordersight.operators import orders
+from ordersight.plans.cohorts import gap_cdf
 from ordersight.plans.features import LABEL, first_order_features
 from ordersight.plans.profile import correlation_matrix
 from ordersight.sources import tables as src
@@ -66,3 +67,11 @@ def test_every_drawn_boosted_trees_setting_grows_trees(spark):
     for setting in sample_settings(BOOSTED_TREES_GRID, 5, 42):
         model, _ = fit_classifier(ModelSpec("boosted_trees", {**setting, "n_estimators": 2, "max_depth": 3}), rows)
         assert len(model[0]) > 1, setting
+
+
+def test_gap_distribution_when_nobody_orders_twice(spark):
+    gaps = spark.createDataFrame([], f"{orders.PERSON} string, gap_days int")
+    buyers = spark.createDataFrame([("a",)], f"{orders.PERSON} string")
+    rows = gap_cdf(gaps, buyers, bins=5).collect()
+    assert [(r.bin, r.people, r.pdf, r.cdf, r.row_cdf) for r in rows] == [
+        (i, 0, None, None, None) for i in range(1, 6)]
