@@ -85,17 +85,33 @@ def test_translation_later_row_wins(spark):
     assert got == {"p1": "second", "p2": "why", "p3": "z", "p4": None}
 
 
-@pytest.mark.parametrize("max_group_rows", [1_000_000, 2])
-def test_exact_quantiles_interpolate(spark, max_group_rows):
+def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), ("a", None),
-                                ("b", 7.0)], "g string, v double")
+                                ("b", 7.0), ("c", None)], "g string, v double")
     got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75],
-                                              ["q1", "med", "q3"],
-                                              max_group_rows=max_group_rows).collect()}
+                                              ["q1", "med", "q3"]).collect()}
+    assert set(got) == {"a", "b"}
     assert (got["a"]["q1"], got["a"]["med"], got["a"]["q3"]) == (1.75, 2.5, 4.75)
     assert (got["b"]["q1"], got["b"]["med"], got["b"]["q3"]) == (7.0, 7.0, 7.0)
 
 
+def test_exact_quantiles_equal_numpy_with_a_frequent_value(spark):
+    rnd = random.Random(5)
+    scales = [1e-300, 1e-9, 0.01, 1.0, 1e6, 1e300]
+    rows = [("mixed", rnd.choice((-1, 1)) * rnd.random() * rnd.choice(scales)) for _ in range(2000)]
+    rows += [("mixed", 0.0)] * 1500 + [(None, 3.0)] * 900 + [(None, rnd.gauss(3, 1e-6)) for _ in range(700)]
+    rows += [("whole", float(rnd.randint(2016, 2018))) for _ in range(500)]
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.999, 1.0]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r[0]: r[1:] for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    for g in ("mixed", None, "whole"):
+        values = [v for k, v in rows if k == g]
+        assert got[g][0] == len(values)
+        assert np.allclose(got[g][1:], np.quantile(values, probs), rtol=1e-12, atol=0)
+    overall = exact_quantiles(df, [], "v", [0.5], ["median"]).first()
+    assert overall["median"] == pytest.approx(np.median([v for _, v in rows]), rel=1e-12)
+
+
 @pytest.mark.parametrize("max_group_rows", [1_000_000, 500])
 def test_rank_in_groups_matches_sorting_with_a_hot_group(spark, max_group_rows):
     rnd = random.Random(3)
