@@ -31,6 +31,14 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     return src.row_counts(spark, t)
 
 
+def quarantine_bad_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Sets unusable rows of the raw tables aside with their reasons, writes
+    the clean ones next to them and reports how many each rule caught."""
+    from ordersight.plans.quality import quarantine
+    from ordersight.session import scratch_path
+    return quarantine(spark, _tables(spark, root), out_dir or scratch_path(spark, "checked-tables"))
+
+
 # ---------------------------------------------------------------- geography
 def zip_centroids(spark: SparkSession, root: str) -> DataFrame:
     return geo.zip_centroids(src.read_table(spark, root, "zip_points"))
@@ -133,10 +141,7 @@ def first_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def multi_order_rows(spark: SparkSession, root: str) -> DataFrame:
-    po = _person_orders(spark, root)
-    counts = po.groupBy(orders.PERSON).agg(F.count(F.lit(1)).alias("n_orders")).where(
-        F.col("n_orders") > 1)
-    return po.join(counts, orders.PERSON, "inner").select(
+    return orders.multi_order_rows(_person_orders(spark, root)).select(
         "order_id", orders.PERSON, orders.TS, "n_orders")
 
 
@@ -245,6 +250,17 @@ def first_order_features(spark: SparkSession, root: str) -> DataFrame:
     return prepare_features(spark, root)
 
 
+def point_in_time_features(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The training table as the shop knew it 30 days after each first
+    purchase; writes it and returns the written copy."""
+    from ordersight.plans import snapshot
+    from ordersight.session import scratch_path
+    from ordersight.sources.sinks import write_table
+    path = out_path or scratch_path(spark, "point-in-time-features")
+    write_table(snapshot.point_in_time_features(_tables(spark, root)), path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- profiles and reports
 def _prepared(spark: SparkSession, root: str) -> DataFrame:
     """The prepared table, written once to the shared checkpoint folder so
@@ -392,6 +408,15 @@ def second_order_gap_cdf(spark: SparkSession, root: str) -> DataFrame:
     return gap_cdf(gaps, orders.buyer_orders(t.buyers, t.shop_orders))
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's new buyers come back, and what they have
+    spent by each month since."""
+    from ordersight.plans import cohorts
+    t = _tables(spark, root)
+    return cohorts.cohort_retention(orders.person_orders(t.shop_orders, t.buyers),
+                                    rollups.payment_rollup(t.order_payments))
+
+
 # ---------------------------------------------------------------- modelling
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     """The prepared table with row_id, written once to the shared checkpoint

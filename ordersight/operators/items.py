@@ -54,21 +54,27 @@ def collapsed_categories(enriched: DataFrame, keep: int = 20) -> DataFrame:
         F.when(F.col("rank") <= keep, F.col(CATEGORY)).otherwise(F.lit("others")).alias("collapsed"))
 
 
-def collapse_categories(enriched: DataFrame, keep: int = 20) -> DataFrame:
-    """Relabel categories outside the ``keep`` most frequent as 'others'.
+def keep_categories(rows: DataFrame, line_counts: DataFrame, keep: int = 20) -> DataFrame:
+    """Relabel categories of ``rows`` outside the ``keep`` with most lines as
+    'others'.
 
     The kept names are a top-``keep`` list (at most ``keep`` rows), so they
     are broadcast; nulls stay null.
     """
-    top = (category_line_counts(enriched)
-           .orderBy(F.desc("line_count"), F.asc(CATEGORY)).limit(keep)
+    top = (line_counts.orderBy(F.desc("line_count"), F.asc(CATEGORY)).limit(keep)
            .select(CATEGORY, F.lit(True).alias("__kept")))
-    joined = enriched.join(F.broadcast(top), CATEGORY, "left")
+    joined = rows.join(F.broadcast(top), CATEGORY, "left")
     label = (F.when(F.col(CATEGORY).isNull(), F.lit(None).cast("string"))
              .when(F.col("__kept"), F.col(CATEGORY)).otherwise(F.lit("others")))
     return joined.withColumn(CATEGORY, label).drop("__kept")
 
 
+def collapse_categories(enriched: DataFrame, keep: int = 20) -> DataFrame:
+    """Relabel the categories of order lines outside the ``keep`` most
+    frequent as 'others'."""
+    return keep_categories(enriched, category_line_counts(enriched), keep)
+
+
 def order_line_counts(order_lines: DataFrame) -> DataFrame:
     """Lines per order (each line is one unit)."""
     return order_lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("item_quantity"))

@@ -2,10 +2,11 @@
 
 A person is the ``customer_unique_id`` of an order's buyers row; each order
 carries its own ``customer_id``.  Exact repeated order rows count once.
-Per-person values are computed with aggregations (which combine partial
-results before the shuffle) and joined back, rather than with windows over a
-whole person, so a person with a very large number of orders is never
-sorted by a single task.
+Per-person values are computed with aggregations or with limits on ranks,
+both of which Spark applies before the shuffle too.  Where every order needs
+its person's value, the values are written once first: the join then reads
+plain shuffles, which adaptive execution splits for a person with very many
+orders.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ordersight.functions.durations import floor_days
 from ordersight.functions.labels import repeat_label
 from ordersight.operators.ranking import rank_in_groups
+from ordersight.session import cut_lineage
 
 PERSON = "customer_unique_id"
 TS = "order_purchase_timestamp"
@@ -51,7 +53,13 @@ def orders_per_person(buyer_rows: DataFrame) -> DataFrame:
 def first_purchase(orders: DataFrame) -> DataFrame:
     """Every order with its person's earliest purchase time attached."""
     firsts = orders.groupBy(PERSON).agg(F.min(TS).alias("first_purchase_timestamp"))
-    return orders.join(firsts, PERSON, "inner")
+    return orders.join(cut_lineage(firsts), PERSON, "inner")
+
+
+def multi_order_rows(orders: DataFrame) -> DataFrame:
+    """Orders of people with two or more, with their number."""
+    counts = orders.groupBy(PERSON).agg(F.count(F.lit(1)).alias("n_orders")).where(F.col("n_orders") > 1)
+    return orders.join(cut_lineage(counts), PERSON, "inner")
 
 
 def order_timeline(orders: DataFrame) -> DataFrame:
@@ -111,9 +119,9 @@ def eligible_first_purchases(orders: DataFrame, days: int = 183) -> DataFrame:
 
 def first_orders(orders: DataFrame) -> DataFrame:
     """Orders placed at their person's earliest purchase instant (ties kept)."""
-    with_first = first_purchase(orders)
-    return with_first.where(F.col(TS) == F.col("first_purchase_timestamp")).drop(
-        "first_purchase_timestamp")
+    ranked = orders.where(F.col(PERSON).isNotNull()).withColumn(
+        "__rank", F.rank().over(Window.partitionBy(PERSON).orderBy(TS)))
+    return ranked.where(F.col("__rank") == 1).drop("__rank")
 
 
 def second_order_gap(orders: DataFrame) -> DataFrame:

@@ -41,16 +41,18 @@ ORDER_COLS = ["order_id", "customer_id", "order_status", "order_purchase_timesta
               "order_estimated_delivery_date", "order_delivered_customer_date"]
 
 
-def line_facts(t: Tables, keep: int = KEEP_CATEGORIES) -> DataFrame:
+def line_facts(t: Tables, keep: int | None = KEEP_CATEGORIES) -> DataFrame:
     """Per order with lines: totals, quantity and the priciest line's
-    product, seller, collapsed category and seller location."""
-    enriched = items.enriched_order_lines(t.order_lines, t.products, t.category_names, t.merchants)
-    collapsed = items.collapse_categories(enriched, keep)
+    product, seller, collapsed category and seller location.  Without
+    ``keep`` all categories stay."""
+    lines = items.enriched_order_lines(t.order_lines, t.products, t.category_names, t.merchants)
+    if keep is not None:
+        lines = items.collapse_categories(lines, keep)
     per_order = t.order_lines.groupBy("order_id").agg(
         items.money_sum("price").alias("total_price"),
         items.money_sum("freight_value").alias("total_freight_value"),
         F.count(F.lit(1)).alias("item_quantity"))
-    return per_order.join(items.priciest_line(collapsed), "order_id", "left")
+    return per_order.join(items.priciest_line(lines), "order_id", "left")
 
 
 def order_facts(t: Tables, keep: int = KEEP_CATEGORIES) -> DataFrame:
@@ -68,17 +70,21 @@ def order_facts(t: Tables, keep: int = KEEP_CATEGORIES) -> DataFrame:
         "product_category_name")
 
 
+def first_orders_with_labels(t: Tables, days: int = DAYS) -> DataFrame:
+    """Every person's first order (each of them, if tied) with the person,
+    the time, whether the person is ``eligible`` and the label."""
+    po = orders.person_orders(t.shop_orders, t.buyers)
+    labels = orders.repeat_labels(po, days).select(orders.PERSON, "first_purchase", "eligible", LABEL)
+    return orders.first_orders(po).drop(orders.TS).join(labels, orders.PERSON)
+
+
 def labelled_first_orders(t: Tables, days: int = DAYS) -> DataFrame:
     """(order_id, customer_id, repeat_customer) for every first order of an
     eligible person; tied first orders each give a row."""
-    po = orders.person_orders(t.shop_orders, t.buyers)
-    labels = orders.repeat_labels(po, days).where(F.col("eligible"))
-    firsts = po.join(labels.select(orders.PERSON, "first_purchase", LABEL), orders.PERSON, "inner")
-    return firsts.where(F.col(orders.TS) == F.col("first_purchase")).select(
-        "order_id", "customer_id", LABEL)
+    return first_orders_with_labels(t, days).where("eligible").select("order_id", "customer_id", LABEL)
 
 
-def order_features(t: Tables, firsts: DataFrame, keep: int = KEEP_CATEGORIES) -> DataFrame:
+def order_features(t: Tables, firsts: DataFrame, keep: int | None = KEEP_CATEGORIES) -> DataFrame:
     """``firsts``, which names orders by ``order_id`` and ``customer_id``,
     with the 27 features of each order."""
     base = orders.distinct_orders(t.shop_orders.select(*ORDER_COLS)).drop("customer_id")

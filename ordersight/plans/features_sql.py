@@ -202,6 +202,18 @@ def over_features(body: str) -> str:
 
 FIRST_ORDER_FEATURES_SQL = over_features(f"SELECT {FEATURE_COLUMNS_SQL} FROM fof")
 
+# The tables as known 30 days after each purchase stand in for the stored ones.
+POINT_IN_TIME_FEATURES_SQL = """WITH shop_orders AS (SELECT * REPLACE (
+        CASE WHEN order_delivered_customer_date <= order_purchase_timestamp + INTERVAL 30 DAY
+             THEN order_delivered_customer_date END AS order_delivered_customer_date) FROM main.shop_orders),
+    order_reviews AS (SELECT r.* FROM main.order_reviews r
+        JOIN (SELECT DISTINCT order_id, order_purchase_timestamp FROM main.shop_orders) o ON r.order_id = o.order_id
+        WHERE r.review_answer_timestamp <= o.order_purchase_timestamp + INTERVAL 30 DAY),
+    """ + over_features("""SELECT l.customer_unique_id, l.first_purchase, f.*
+    FROM first_rows f JOIN timeline t ON f.order_id = t.order_id AND t.order_rank = 1
+    JOIN labels l ON t.customer_unique_id = l.customer_unique_id
+    WHERE l.second_purchase IS NULL OR l.second_purchase > l.first_purchase + INTERVAL 30 DAY""").removeprefix("WITH ")
+
 ZIP_CENTROIDS_SQL = with_ctes(["centroids"], [], "SELECT zip_code_prefix, lat, lng FROM centroids")
 
 ZIP_CENTROIDS_IN_BOUNDS_SQL = """SELECT geolocation_zip_code_prefix AS zip_code_prefix,
@@ -282,6 +294,22 @@ REPEAT_RATE_BY_MONTH_SQL = with_ctes(_PEOPLE, [], """SELECT
     sum(repeat_customer)::BIGINT AS repeaters, sum(repeat_customer) / count(*) AS repeat_share
     FROM labels WHERE eligible GROUP BY 1""")
 
+COHORT_RETENTION_SQL = with_ctes([*_PEOPLE, "payments_r"], [
+    ("o", """SELECT t.*, CAST(date_trunc('month', l.first_purchase) AS DATE) AS cohort,
+        datediff('month', l.first_purchase, t.order_purchase_timestamp) AS month_no,
+        coalesce(p.payment_value, 0) AS spent
+        FROM timeline t JOIN labels l ON t.customer_unique_id = l.customer_unique_id
+        LEFT JOIN payments_r p ON t.order_id = p.order_id"""),
+    ("grid", """SELECT cohort, unnest(range(0, 1 + datediff('month', cohort,
+        (SELECT max(order_purchase_timestamp) FROM timeline)))) AS month_no FROM (SELECT DISTINCT cohort FROM o)""")],
+    """SELECT g.cohort, g.month_no, count(DISTINCT customer_unique_id) AS buyers,
+        count(DISTINCT customer_unique_id) FILTER (WHERE o.month_no = g.month_no) AS active,
+        count(DISTINCT customer_unique_id) FILTER (WHERE o.month_no <= g.month_no AND order_rank = 2) AS returned,
+        count(*) FILTER (WHERE o.month_no = g.month_no) AS orders,
+        coalesce(sum(spent) FILTER (WHERE o.month_no = g.month_no), 0) AS spent,
+        sum(spent) FILTER (WHERE o.month_no <= g.month_no) / count(DISTINCT customer_unique_id) AS spent_per_buyer
+    FROM grid g JOIN o ON g.cohort = o.cohort GROUP BY ALL""")
+
 CALENDAR_FEATURES_SQL = """SELECT order_id, CAST(year(order_purchase_timestamp) AS INTEGER) AS year,
     CAST(month(order_purchase_timestamp) AS INTEGER) AS month,
     CAST(day(order_purchase_timestamp) AS INTEGER) AS day,

@@ -60,6 +60,22 @@ def test_rows_sent_again_change_nothing(spark, sf0001, tmp_path):
     assert upsert.current_table(spark, store).exceptAll(want).isEmpty()
 
 
+def test_a_small_batch_rewrites_only_the_people_it_touches(spark, sf0001, tmp_path):
+    tables = src.load_tables(spark, sf0001)
+    store = str(tmp_path / "store")
+    placed = orders.person_orders(tables.shop_orders, tables.buyers)
+    again = placed.groupBy(orders.PERSON).count().where("count > 1").orderBy(orders.PERSON).first()[0]
+    chosen = placed.where(F.col(orders.PERSON) == again).orderBy(F.desc(orders.TS)).first().order_id
+    late = {name: getattr(tables, name).where(F.col("order_id") == chosen) for name in upsert.ORDER_SIDE}
+    before = {name: getattr(tables, name).where(F.col("order_id") != chosen) for name in upsert.ORDER_SIDE}
+    upsert.apply_batch(spark, store, tables, 0, before)
+    upsert.apply_batch(spark, store, tables, 1, late)
+    rows = spark.read.parquet(f"{store}/rows/batch=1")
+    assert {r[0] for r in rows.select(orders.PERSON).collect()} == {again}
+    got, want = upsert.current_table(spark, store), first_order_features(tables)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_every_drawn_boosted_trees_setting_grows_trees(spark):
     rows = spark.range(600).select(
         F.col("id").cast("string").alias("row_id"), (F.col("id") % 4 == 0).cast("int").alias(LABEL),
