@@ -17,7 +17,7 @@ PREP = ["zip_centroids", "zip_centroids_in_bounds", "geocoded_buyers", "geocoded
         "repeat_rate_by_month", "calendar_features", "delivery_durations", "translated_products",
         "enriched_order_lines", "collapsed_categories", "items_per_order", "order_totals",
         "priciest_line", "review_rollup", "review_text", "payment_rollup", "order_facts",
-        "load_raw_tables"]
+        "load_raw_tables", "cohort_retention", "point_in_time_features"]
 REPORTS = ["label_counts", "payment_type_counts", "status_counts", "weekday_counts",
            "state_counts", "duplicate_feature_report", "null_profile", "missing_patterns",
            "column_profile", "box_stats", "correlation_matrix", "feature_histograms",
@@ -41,7 +41,8 @@ def test_report_queries(spark, sf0001, name):
     assert_same(getattr(C, name)(spark, sf0001), sf0001, _sql(name))
 
 
-@pytest.mark.parametrize("name", ["first_order_features", "order_facts", "repeat_labels"])
+@pytest.mark.parametrize("name", ["first_order_features", "order_facts", "repeat_labels", "cohort_retention",
+                                  "point_in_time_features"])
 def test_odd_rows(spark, odd, name):
     """Nulls, repeated rows and repeated keys."""
     assert_same(getattr(C, name)(spark, odd), odd, _sql(name))
