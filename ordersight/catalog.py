@@ -587,24 +587,56 @@ def score_first_orders(spark: SparkSession, root: str, model_dir: str | None = N
 
 
 # ---------------------------------------------------------------- campaigns and monitoring
+def _tuned_logistic(spark: SparkSession, data: DataFrame, model_dir: str | None):
+    """The logistic regression saved under ``model_dir``; without a folder it
+    is first tuned on the training rows of ``data`` and saved."""
+    from ordersight.ml import tuning
+    from ordersight.ml.pipeline import FittedModel
+    from ordersight.session import scratch_path
+    if model_dir is None:
+        model_dir = scratch_path(spark, "models")
+        tuning.save_tuned(spark, data, model_dir, ["logistic"])
+    return FittedModel.load(spark, f"{model_dir}/logistic")
+
+
 def score_recent_buyers(spark: SparkSession, root: str, model_dir: str | None = None,
                         out_path: str | None = None) -> DataFrame:
     """First-time buyers who may still come back, by their chance to do so
     under the saved logistic regression; writes the list and returns it.
     Without ``model_dir`` the model is first tuned and saved."""
-    from ordersight.ml import tuning
-    from ordersight.ml.pipeline import FittedModel
     from ordersight.plans import campaign
     from ordersight.session import scratch_path
-    if model_dir is None:
-        model_dir = scratch_path(spark, "models")
-        tuning.save_tuned(spark, _holdout_rows(spark, root), model_dir, ["logistic"])
-    model = FittedModel.load(spark, f"{model_dir}/logistic")
+    model = _tuned_logistic(spark, None if model_dir else _holdout_rows(spark, root), model_dir)
     path = out_path or scratch_path(spark, "target-list")
     campaign.target_list(model, _tables(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def explain_recent_buyers(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Which features raise or lower the chance of each buyer on the target
+    list.  Without ``model_dir`` the model is first tuned and saved."""
+    from ordersight.plans import campaign
+    model = _tuned_logistic(spark, None if model_dir else _holdout_rows(spark, root), model_dir)
+    t = _tables(spark, root)
+    return campaign.effects(model, fx.order_features(t, campaign.recent_buyers(t)))
+
+
+def campaign_forecast(spark: SparkSession, root: str, model_dir: str | None = None,
+                      out_path: str | None = None) -> DataFrame:
+    """How many buyers on the target list will order again; writes the
+    forecast and returns it.  Without ``model_dir`` the model is first tuned
+    and saved."""
+    from ordersight.plans import campaign
+    from ordersight.session import scratch_path
+    data = _holdout_rows(spark, root)
+    model = _tuned_logistic(spark, data, model_dir)
+    scored = cut_lineage(model.score(data.where("is_holdout")))
+    t = _tables(spark, root)
+    path = out_path or scratch_path(spark, "campaign-forecast")
+    campaign.forecast(campaign.target_list(model, t), scored, t).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def campaign_gains(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Repeat customers among the best-scored 10 to 100 per cent of the
     holdout, per saved model.  Without ``model_dir`` the models are first

@@ -168,6 +168,8 @@ class FittedModel:
     def save(self, spark: SparkSession, path: str) -> None:
         self.pre.save(spark, f"{path}/preprocessor")
         meta = {"name": self.name, "kind": self.spec.kind, "params": self.spec.params}
+        if "feature_means" in self.extra:
+            meta["feature_means"] = self.extra["feature_means"]
         if self.spec.kind == "adaboost":
             meta["alphas"] = self.extra["alphas"]
             for i, stump in enumerate(self.clf):
@@ -190,7 +192,7 @@ class FittedModel:
             raise FileNotFoundError(f"no saved model at {path}") from exc
         spec = ModelSpec(meta["kind"], meta["params"])
         pre = Preprocessor.load(spark, f"{path}/preprocessor")
-        extra = {}
+        extra = {k: meta[k] for k in ("feature_means",) if k in meta}
         if spec.kind == "adaboost":
             extra["alphas"] = meta["alphas"]
             clf = [C.DecisionTreeClassificationModel.load(f"{path}/stump_{i:04d}")
@@ -265,4 +267,7 @@ def fit_pipeline(name: str, spec: ModelSpec, train: DataFrame, oversample: bool
     pre, feats = fit_preprocessor(train, max_iter)
     data = oversampled(feats) if oversample else feats
     clf, extra = fit_classifier(spec, data)
+    if spec.kind == "logistic":
+        means = feats.select(*[F.avg(F.col("features")[i]) for i in range(len(FEATURE_NAMES))]).first()
+        extra = {**extra, "feature_means": list(means)}
     return FittedModel(name, spec, pre, clf, extra)

@@ -7,9 +7,13 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordersight import catalog
+from ordersight.ml.pipeline import FittedModel, fit_pipeline
 from ordersight.plans import campaign
 from ordersight.plans.features import LABEL
+from ordersight.plans.modelling import PRESETS
 
 
 def test_gains_follow_the_ranked_rows(spark):
@@ -47,3 +51,56 @@ def test_recent_buyers_have_one_order_and_an_open_window(spark):
 
     got = campaign.recent_buyers(Shop).select("customer_unique_id", "order_id").collect()
     assert sorted(map(tuple, got)) == [("edge", "o2"), ("late", "o6"), ("new", "o3")]
+
+
+@pytest.fixture(scope="module")
+def saved_logistic(spark, sf0001, tmp_path_factory):
+    """The folder of a saved model, with its holdout rows."""
+    path = str(tmp_path_factory.mktemp("models"))
+    data = catalog._holdout_rows(spark, sf0001)
+    fit_pipeline("logistic", PRESETS["logistic"], data.where("not is_holdout")).save(spark, f"{path}/logistic")
+    return path, data.where("is_holdout")
+
+
+def test_effects_add_up_to_the_log_odds(spark, sf0001, saved_logistic):
+    path, _ = saved_logistic
+    chances = {r[0]: r.probability for r in catalog.score_recent_buyers(spark, sf0001, path).collect()}
+    found = catalog.explain_recent_buyers(spark, sf0001, path).toPandas()
+    assert set(found.customer_unique_id) == set(chances) and len(found) == 27 * len(chances)
+    sums = found.groupby("customer_unique_id").effect.sum()
+    constants = [math.log(p / (1 - p)) - sums[person] for person, p in chances.items()]
+    assert max(constants) - min(constants) < 1e-6
+    for _, rows in found.groupby("customer_unique_id"):
+        ordered = sorted(zip(-rows.effect.abs(), rows.feature, rows["rank"]))
+        assert [r[2] for r in ordered] == list(range(1, 28))
+
+
+def test_forecast_calibrates_and_adds_up(spark, sf0001, saved_logistic):
+    path, holdout = saved_logistic
+    rows = catalog.campaign_forecast(spark, sf0001, path).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    total = 0.0
+    for r in rows:
+        total += r.open_chance
+        assert r.expected == pytest.approx(total) and 0 <= r.open_chance <= r.chance + 1e-12
+    assert rows == sorted(rows, key=lambda r: (-r.open_chance, r.customer_unique_id))
+    scored = FittedModel.load(spark, f"{path}/logistic").score(holdout)
+    mean = scored.select(F.avg(campaign.calibrated(scored, F.col("probability"))), F.avg(LABEL)).first()
+    assert mean[0] == pytest.approx(mean[1])
+
+
+def test_chance_holds_until_the_next_known_probability(spark):
+    known = [(0.1, 0), (0.2, 1), (0.2, 0), (0.3, 0), (0.5, 1), (0.6, 0), (0.8, 1)]
+    scored = spark.createDataFrame(known, f"probability double, {LABEL} int")
+    asked = spark.createDataFrame([(0.05,), (0.1,), (0.19,), (0.2,), (0.4,), (0.55,), (0.7,), (0.9,)], "p double")
+    got = [r[0] for r in asked.select(campaign.calibrated(scored, F.col("p"))).collect()]
+    assert got == pytest.approx([0, 0, 0, 1 / 3, 1 / 3, 0.5, 0.5, 1])
+
+
+def test_share_of_repeat_customers_who_came_earlier(spark):
+    labels = spark.createDataFrame([(3, True, 1), (3, True, 1), (10, True, 1), (5, False, 1), (200, True, 0)],
+                                   f"gap_days bigint, eligible boolean, {LABEL} int")
+    asked = spark.createDataFrame([(0,), (3,), (4,), (11,), (999,)], "w bigint")
+    shares = lambda rows: [r[0] for r in asked.select(campaign.passed_share(rows, F.col("w"))).collect()]
+    assert shares(labels) == pytest.approx([0, 0, 2 / 3, 1, 1])
+    assert shares(labels.limit(0)) == [0.0] * 5
