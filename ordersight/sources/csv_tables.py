@@ -77,7 +77,9 @@ def _summary(table: str, rows: DataFrame) -> DataFrame:
             characters = F.coalesce(F.sum(F.char_length(F.translate(column, "\r\n", ""))), F.lit(0))
         elif isinstance(kind, T.TimestampNTZType):
             start = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-            total = F.coalesce(F.sum(F.timestamp_diff("MICROSECOND", start, column)) / 1e6, F.lit(0.0))
+            # Microseconds of some thousand rows add up to more than a long holds.
+            passed = F.timestamp_diff("MICROSECOND", start, column).cast("decimal(20,0)")
+            total = F.coalesce(F.sum(passed).cast("double") / 1e6, F.lit(0.0))
         else:
             total = F.coalesce(F.sum(column).cast("double"), F.lit(0.0))
         found.append(F.struct(F.lit(table).alias("table"), F.lit(field.name).alias("column"),

@@ -87,3 +87,10 @@ def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "merchants.csv").write_text("seller_id,seller_city\n1,x\n")
     with pytest.raises(csv_tables.MissingColumnError, match="seller_zip_code_prefix, seller_state"):
         csv_tables.read_csv_table(spark, str(tmp_path / "merchants.csv"), "merchants")
+
+
+def test_seconds_of_many_late_times_add_up(spark, tmp_path):
+    late = [{"review_answer_timestamp": "9999-12-31 00:00:00"}] * 50
+    report = csv_tables.import_tables(spark, _export(tmp_path / "in", {"order_reviews": late}), str(tmp_path / "out"))
+    total = report.where("column = 'review_answer_timestamp'").first().total
+    assert total == 50 * (dt.datetime(9999, 12, 31) - dt.datetime(1970, 1, 1)).total_seconds()
