@@ -120,7 +120,8 @@ def _pattern_sums(train: DataFrame, model: IterativeImputerModel) -> DataFrame:
                 z = np.column_stack([np.ones(len(places)), np.nan_to_num(x[places])])
                 name = "".join("01"[m] for m in missing.astype(int))
                 sums[name] = sums.get(name, 0) + z.T @ z
-        yield pd.DataFrame({"pattern": list(sums), "sums": [s.ravel() for s in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"pattern": list(sums), "sums": [s.ravel() for s in sums.values()]})
 
     parts = train.select(model.cols).mapInPandas(run, "pattern string, sums array<double>")
     cells = parts.select("pattern", F.posexplode("sums").alias("cell", "part"))

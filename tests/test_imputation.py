@@ -67,3 +67,9 @@ def test_columns_without_gaps_values_or_spread(spark):
     model = prep.fit_iterative_imputer(df, df.columns)
     assert {(r.none, r.same, round(r.odd, 6)) for r in model.transform(df).collect()} == {(0.0, 1.0, 4.0)}
     assert prep.fit_iterative_imputer(df.limit(0), df.columns).transform(df.limit(0)).count() == 0
+
+
+def test_tasks_without_rows(spark):
+    df = spark.range(0, 4000, 1, 4).selectExpr("id", "IF(id % 5 > 0, id / 9, NULL) AS d", "id % 7 AS b").where("id < 900")
+    filled = prep.fit_iterative_imputer(df, ["d", "b"]).transform(df)
+    assert filled.where("d IS NOT NULL").count() == 900
