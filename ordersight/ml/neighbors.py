@@ -1,16 +1,19 @@
 """Exact k-nearest-neighbour search that skips rows too far away to matter.
 
-About as many reference rows as the square root of their number serve as
-pivots, and every reference row joins the group of its nearest pivot.  A query
-row first searches the group it falls into, which gives a distance within
-which its neighbours must lie.  By the triangle inequality, a group can hold
-a nearer row only if its pivot is no farther than that distance plus the
-group's radius; only such groups are searched next.  So the work grows with
-the data to the power of about 1.5 where rows form clusters, and results are
-those of comparing all pairs.
-
-Large groups are searched in blocks, so no task holds more than two blocks of
-rows.  Of equal reference rows only as many take part as can be neighbours.
+Some reference rows serve as pivots, and every reference row joins the group
+of its nearest pivot.  A query row first searches the group it falls into,
+which gives a distance within which its neighbours must lie.  By the triangle
+inequality, a group can hold a nearer row only if its pivot is no farther than
+that distance plus the group's radius; only such groups are searched next, and
+only rows within the distance are returned from them.
+
+The task that searches a group cuts it into cells of nearby rows and compares
+a query only with cells whose bounding box reaches into its distance.  Results
+are those of comparing all pairs.
+
+There are few groups, so that rows are sent to few tasks.  Large groups are
+searched in blocks, so no task holds more than two blocks of rows.  Of equal
+reference rows only as many take part as can be neighbours.
 """
 
 from __future__ import annotations
@@ -24,11 +27,15 @@ from pyspark.sql import functions as F
 
 from ordersight.session import cut_lineage
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 100_000
+MOST_GROUPS = 64
+CELL_ROWS = 512
+#: Queries that a task compares at once.
+QUERY_ROWS = 4096
 #: Rounding errors of distances stay far below this share.
 SLACK = 1e-9
 _OUT = "q_id string, r_id string, dist double"
-_ROWS = "id string, v array<double>"
+_GROUPED = "id string, v array<double>, group int, far double"
 
 
 def _distances(a: np.ndarray, b: np.ndarray, p: int) -> np.ndarray:
@@ -53,7 +60,60 @@ def _ranking(a: np.ndarray, b: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarr
     centre = b.mean(0)
     a, b = a - centre, b - centre
     a_size, b_size = (a * a).sum(1), (b * b).sum(1)
-    return a_size[:, None] + b_size[None, :] - 2 * (a @ b.T), 1e-12 * (a_size + b_size.max())
+    left = np.column_stack([a, a_size, np.ones(len(a))])
+    right = np.column_stack([-2 * b, np.ones(len(b)), b_size])
+    return left @ right.T, 1e-12 * (a_size + b_size.max())
+
+
+def _cells(rows: np.ndarray) -> list[np.ndarray]:
+    """Places of nearby rows: halves of halves along the widest column."""
+    done, waiting = [], [np.arange(len(rows))]
+    while waiting:
+        places = waiting.pop()
+        if len(places) <= CELL_ROWS:
+            done.append(np.sort(places))
+            continue
+        low, high = np.quantile(rows[places], [0.1, 0.9], axis=0)
+        order = places[np.argsort(rows[places, np.argmax(high - low)], kind="stable")]
+        waiting += [order[:len(order) // 2], order[len(order) // 2:]]
+    return done
+
+
+class _Nearest:
+    """The ``k`` nearest rows found so far for each row of ``a``, none farther
+    than its ``limit``; of equal distances the first row of ``b`` counts."""
+
+    def __init__(self, a: np.ndarray, own: np.ndarray, limit: np.ndarray, b: np.ndarray, k: int, p: int):
+        self.a, self.own, self.limit, self.b, self.k, self.p = a, own, limit.copy(), b, k, p
+        self.far, self.at = np.full((len(a), k), np.inf), np.full((len(a), k), len(b))
+
+    def compare(self, rows: np.ndarray, cell: np.ndarray, first: bool) -> None:
+        """Look for neighbours of some ``rows`` in a cell, their ``first`` or a later one."""
+        ranking, error = _ranking(self.a[rows], self.b[cell], self.p)
+        most = (self.limit[rows] * (1 + SLACK)) ** self.p + 2 * error
+        if first and len(cell) > self.k + 1:
+            # One more than ``k``, since a row is not its own neighbour.
+            most = np.minimum(most, np.partition(ranking, self.k, axis=1)[:, self.k] + 2 * error)
+        row, at = np.divmod(np.flatnonzero(ranking <= most[:, None]), len(cell))
+        row, at = rows[row], cell[at]
+        other = self.own[row] != at
+        row, at = row[other], at[other]
+        far = _lengths(self.a[row] - self.b[at], self.p)
+        order = np.lexsort((at, far, row))
+        row, at, far = row[order], at[order], far[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        keep = (place < self.k) & (far <= self.limit[row])
+        row, at, far, place = row[keep], at[keep], far[keep], place[keep]
+        if not len(row):
+            return
+        changed, line = np.unique(row, return_inverse=True)
+        new_far, new_at = np.full((len(changed), self.k), np.inf), np.full((len(changed), self.k), len(self.b))
+        new_far[line, place], new_at[line, place] = far, at
+        new_far, new_at = np.hstack([self.far[changed], new_far]), np.hstack([self.at[changed], new_at])
+        best = np.lexsort((new_at, new_far), axis=1)[:, :self.k]
+        self.far[changed] = np.take_along_axis(new_far, best, 1)
+        self.at[changed] = np.take_along_axis(new_at, best, 1)
+        self.limit[changed] = np.minimum(self.limit[changed], self.far[changed, -1])
 
 
 def _local_topk(k: int, p: int, exclude_self: bool):
@@ -63,38 +123,50 @@ def _local_topk(k: int, p: int, exclude_self: bool):
             return pd.DataFrame({"q_id": [], "r_id": [], "dist": []})
         q_id, r_id = q["id"].to_numpy(), r["id"].to_numpy()
         a, b = np.stack(q["v"].to_numpy()), np.stack(r["v"].to_numpy())
-        far, error = _ranking(a, b, p)
+        limit, own = q["far"].fillna(np.inf).to_numpy(float), np.full(len(q_id), -1)
         if exclude_self:
-            own = np.minimum(np.searchsorted(r_id, q_id), len(r_id) - 1)
-            far[np.flatnonzero(r_id[own] == q_id), own[r_id[own] == q_id]] = np.inf
-        # Every row up to the k-th smallest distance is looked at, so that
-        # ties are settled by id.
-        last = min(k, len(r_id)) - 1
-        kth = np.partition(far, last, axis=1)[:, last] + 2 * error
-        row, at = np.nonzero((far <= kth[:, None]) & np.isfinite(far))
-        exact = _lengths(a[row] - b[at], p)
-        order = np.lexsort((at, exact, row))
-        row, at, exact = row[order], at[order], exact[order]
-        first = np.arange(len(row)) - np.searchsorted(row, row) < k
-        return pd.DataFrame({"q_id": q_id[row[first]], "r_id": r_id[at[first]], "dist": exact[first]})
+            place = np.minimum(np.searchsorted(r_id, q_id), len(r_id) - 1)
+            own = np.where(r_id[place] == q_id, place, -1)
+        cells = _cells(b)
+        boxes = [(b[cell].min(0), b[cell].max(0)) for cell in cells]
+        out = []
+        for s in range(0, len(a), QUERY_ROWS):
+            part = slice(s, s + QUERY_ROWS)
+            best = _Nearest(a[part], own[part], limit[part], b, k, p)
+            gaps = np.stack([_lengths(np.maximum(np.maximum(low - a[part], a[part] - high), 0), p)
+                             for low, high in boxes]) * (1 - SLACK)
+            home = gaps.argmin(0)
+            for first in (True, False):
+                for i, cell in enumerate(cells):
+                    rows = np.flatnonzero((gaps[i] <= best.limit) & ((home == i) == first))
+                    if len(rows):
+                        best.compare(rows, cell, first)
+            row, place = np.nonzero(np.isfinite(best.far))
+            out.append(pd.DataFrame({"q_id": q_id[part][row], "r_id": r_id[best.at[row, place]],
+                                     "dist": best.far[row, place]}))
+        return pd.concat(out)
     return run
 
 
 def _search(queries: DataFrame, refs: DataFrame, k: int, p: int, exclude_self: bool,
             block_rows: int) -> DataFrame:
     """The ``k`` nearest rows of each block for every query, where both have
-    an ``id``, a vector ``v`` and the same ``group``."""
+    an ``id``, a vector ``v`` and the same ``group``.  Rows farther than the
+    ``far`` of a query are left out."""
     def blocks(rows, name):
         return rows.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
 
-    # One row per pivot: about the square root of the reference rows.
-    sizes = F.broadcast(blocks(queries, "q_blocks").join(blocks(refs, "r_blocks"), "group"))
+    # One row per group, at most MOST_GROUPS.
+    sizes = cut_lineage(blocks(queries, "q_blocks").join(blocks(refs, "r_blocks"), "group"))
+    tasks = sizes.agg(F.sum(F.col("q_blocks") * F.col("r_blocks"))).first()[0] or 1
     sides = []
     for rows, role, own, other in ((queries, 0, "q_blocks", "r_blocks"), (refs, 1, "r_blocks", "q_blocks")):
         mine, theirs = F.pmod(F.xxhash64("id"), F.col(own)), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        sides.append(rows.join(sizes, "group").select(
-            "id", "v", "group", F.lit(role).alias("role"), mine.cast("int").alias(own), theirs.alias(other)))
-    return sides[0].unionByName(sides[1]).groupBy("group", "q_blocks", "r_blocks").applyInPandas(
+        sides.append(rows.join(F.broadcast(sizes), "group").select(
+            "id", "v", "far", "group", F.lit(role).alias("role"), mine.cast("int").alias(own), theirs.alias(other)))
+    keys = ["group", "q_blocks", "r_blocks"]
+    # Blocks are small for the work they take, so they are not joined to fewer tasks.
+    return sides[0].unionByName(sides[1]).repartition(int(tasks), *keys).groupBy(*keys).applyInPandas(
         _local_topk(k, p, exclude_self), _OUT)
 
 
@@ -109,15 +181,14 @@ def _to_pivots(pivots: np.ndarray, p: int):
 
 
 def _other_groups(pivots: np.ndarray, groups: np.ndarray, radius: np.ndarray, p: int):
-    """One row per query and further group that may hold a row within ``far``."""
+    """Adds to each query the further groups that may hold a row within ``far``."""
     def run(batches):
         for rows in batches:
             if len(rows):
                 d = _distances(np.stack(rows["v"].to_numpy()), pivots[groups], p)
                 within = rows["far"].fillna(np.inf).to_numpy()[:, None] + radius[None, :]
                 near = (d * (1 - SLACK) <= within) & (groups[None, :] != rows["group"].to_numpy()[:, None])
-                row, at = np.nonzero(near)
-                yield rows.iloc[row][["id", "v"]].assign(group=groups[at].astype(np.int32))
+                yield rows[["id", "v", "far"]].assign(groups=[groups[n].astype(np.int32) for n in near])
     return run
 
 
@@ -137,21 +208,23 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int = 5, id_col:
     refs = refs.select(*columns).withColumn("copy", F.row_number().over(equal)).where(
         F.col("copy") <= k + 1).drop("copy")
     refs = cut_lineage(refs)
-    count = math.ceil(math.sqrt(refs.count()))
+    count = min(MOST_GROUPS, math.ceil(math.sqrt(refs.count())))
     pivots = [r.v for r in refs.orderBy(F.xxhash64("id"), "id").limit(count).collect()]
     if not pivots:
         return queries.sparkSession.createDataFrame([], _OUT + ", nn_rank int")
     pivots = np.array(pivots, float)
-    grouped = f"{_ROWS}, group int, far double"
-    refs = cut_lineage(refs.mapInPandas(_to_pivots(pivots, p), grouped))
-    queries = cut_lineage(queries.select(*columns).mapInPandas(_to_pivots(pivots, p), grouped))
-    home = cut_lineage(_best(_search(queries, refs, k, p, exclude_self, block_rows), k))
+    refs = cut_lineage(refs.mapInPandas(_to_pivots(pivots, p), _GROUPED))
+    queries = cut_lineage(queries.select(*columns).mapInPandas(_to_pivots(pivots, p), _GROUPED))
+    unlimited = queries.withColumn("far", F.lit(None).cast("double"))
+    home = cut_lineage(_best(_search(unlimited, refs, k, p, exclude_self, block_rows), k))
 
-    # One row per pivot again.
+    # One row per group.
     spans = refs.groupBy("group").agg(F.max("far").alias("radius")).collect()
     groups, radius = np.array([s.group for s in spans]), np.array([s.radius for s in spans])
     bound = home.where(F.col("nn_rank") == k).select(F.col("q_id").alias("id"), F.col("dist").alias("far"))
     wider = queries.drop("far").join(bound, "id", "left").select("id", "v", "group", "far")
-    wider = cut_lineage(wider.mapInPandas(_other_groups(pivots, groups, radius, p), f"{_ROWS}, group int"))
+    wider = cut_lineage(wider.mapInPandas(_other_groups(pivots, groups, radius, p),
+                                          "id string, v array<double>, far double, groups array<int>"))
+    wider = wider.select("id", "v", "far", F.explode("groups").alias("group"))
     further = _search(wider, refs, k, p, exclude_self, block_rows)
     return _best(home.drop("nn_rank").unionByName(further), k)

@@ -59,3 +59,19 @@ def test_fewer_rows_than_neighbours_and_none(spark):
     assert nearest_neighbours(rows, rows, 5).count() == 6
     assert nearest_neighbours(rows, rows.limit(0), 5).count() == 0
     assert nearest_neighbours(rows.limit(0), rows, 5).count() == 0
+
+
+def test_many_groups_do_not_multiply_the_queries_sent(spark, monkeypatch):
+    sent, search = [], neighbors._search
+
+    def counted(queries, refs, *rest):
+        sent.append(queries.count())
+        return search(queries, refs, *rest)
+
+    monkeypatch.setattr(neighbors, "_search", counted)
+    # Evenly spread over many columns, so that no group is too far away.
+    draw = np.random.default_rng(5)
+    refs = [(f"r{i:05}", x) for i, x in enumerate(draw.normal(size=(9000, 12)))]
+    got = nearest_neighbours(_frame(spark, refs[:40]), _frame(spark, refs), 5).collect()
+    assert sorted((r.q_id, r.r_id, r.nn_rank, round(r.dist, 9)) for r in got) == _all_pairs(refs[:40], refs, 5, 2, True)
+    assert sum(sent) <= 40 * neighbors.MOST_GROUPS
