@@ -70,7 +70,8 @@ def fit_preprocessor(train: DataFrame, max_iter: int = 10) -> tuple[Preprocessor
     features (categoricals encoded in row_id order, without leakage)."""
     x = prep.fill_missing_categories(train.select("row_id", LABEL, *FEATURE_NAMES), CATEGORICAL)
     imputer = prep.fit_iterative_imputer(x, NUMERIC, max_iter=max_iter)
-    imputed = imputer.transform(x)
+    # Written once, since the scaler and the encoder read the rows several times.
+    imputed = cut_lineage(imputer.transform(x))
     scaler = prep.fit_robust_scaler(imputed, NUMERIC)
     scaled = scaler.transform(imputed)
     encoder, encoded = prep.fit_ordered_target_encoder(scaled, CATEGORICAL, LABEL, "row_id")

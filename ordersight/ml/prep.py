@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.operators.joins import is_small
 from ordersight.operators.quantiles import exact_quantiles
 from ordersight.operators.ranking import rank_in_groups
 from ordersight.session import cut_lineage
@@ -56,26 +57,29 @@ class IterativeImputerModel:
         """The columns as numbers around 0, gaps as NaN."""
         return (rows[self.cols].to_numpy(dtype=float, na_value=np.nan) - self.means) / self.scales
 
-    def _apply(self, batches):
+    def transform(self, df: DataFrame) -> DataFrame:
+        """``df`` with the gaps filled and known values as they were."""
+        names = [f"c{i}" for i in range(len(self.cols))]
         maps: dict[bytes, np.ndarray] = {}
-        for rows in batches:
-            x = self.standardised(rows)
-            filled = rows.copy()
+
+        @F.pandas_udf(", ".join(f"{name} double" for name in names))
+        def fill(*columns: pd.Series) -> pd.DataFrame:
+            filled = np.column_stack(columns).astype(float)
+            x = (filled - self.means) / self.scales
             for missing, places in _by_pattern(np.isnan(x)):
+                if not missing.any():
+                    continue
                 known = np.column_stack([np.ones(len(places)), np.nan_to_num(x[places])])
                 key = missing.tobytes()
                 if key not in maps:
                     maps[key] = _steps_as_matrix(self.steps, missing)
                 values = known @ maps[key].T
                 for j in np.flatnonzero(missing):
-                    filled.iloc[places, filled.columns.get_loc(self.cols[j])] = (
-                        self.means[j] + self.scales[j] * values[:, j + 1])
-            yield filled
+                    filled[places, j] = self.means[j] + self.scales[j] * values[:, j + 1]
+            return pd.DataFrame(filled, columns=names)
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """``df`` with the gaps filled and known values as they were."""
-        cast = df.withColumns({c: F.col(c).cast("double") for c in self.cols})
-        return cast.mapInPandas(self._apply, cast.schema)
+        filled = df.withColumn("__filled", fill(*[F.col(c).cast("double") for c in self.cols]))
+        return filled.withColumns({c: F.col("__filled")[name] for c, name in zip(self.cols, names)}).drop("__filled")
 
     def to_json(self) -> str:
         return json.dumps([self.cols, self.means, self.scales, self.steps])
@@ -262,11 +266,11 @@ class OrderedTargetEncoderModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Scoring rows: (S + a p) / (C + a), or p for values seen at most once."""
-        out = df
+        out, small = df, is_small(self.sums)
         for c in self.cols:
             t = self.sums.where(F.col("column") == c).select(
                 F.col("value").alias(c), F.col("s").alias("__s"), F.col("c").alias("__c"))
-            out = out.join(t, c, "left")
+            out = out.join(F.broadcast(t) if small else t, c, "left")
             enc = F.when(F.coalesce(F.col("__c"), F.lit(0)) <= 1, F.lit(self.prior)).otherwise(
                 (F.col("__s") + self.a * self.prior) / (F.col("__c") + self.a))
             out = out.withColumn(f"__enc_{c}", enc).drop("__s", "__c")
@@ -289,7 +293,8 @@ def fit_ordered_target_encoder(train: DataFrame, cols, label: str = "repeat_cust
     cols = list(cols)
     prior = float(train.agg(F.avg(F.col(label).cast("double"))).first()[0])
     long = _long_categories(train, cols, label, row_id)
-    sums = long.groupBy("column", "value").agg(F.sum("__y").alias("s"), F.count(F.lit(1)).alias("c"))
+    # One row per category value, written once for the lookups of all columns.
+    sums = cut_lineage(long.groupBy("column", "value").agg(F.sum("__y").alias("s"), F.count(F.lit(1)).alias("c")))
     ranked = rank_in_groups(long, ["column", "value"], [row_id], rank_col="__r",
                             running={"__s_before": F.col("__y")})
     enc = (F.col("__s_before") + a * prior) / ((F.col("__r") - 1) + a)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersight import catalog as C
-from ordersight.ml.pipeline import FittedModel, fit_pipeline
+from ordersight.ml.pipeline import FittedModel, fit_pipeline, fit_preprocessor
 from ordersight.plans import modelling as M
 
 
@@ -52,3 +52,10 @@ def test_smote_balances_classes(rows):
     feats = M.stand_in_features(rows)
     counts = {r[0]: r[1] for r in feats.groupBy("repeat_customer").count().collect()}
     assert M.smote_view(rows).count() == counts[0] - counts[1]
+
+
+def test_scoring_does_not_prepare_the_training_rows_again(rows):
+    data = M.with_holdout(rows)
+    pre, _ = fit_preprocessor(data.where(~F.col("is_holdout")))
+    plan = pre.transform(data.where("is_holdout"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInPandas") + plan.count("ArrowEvalPython") == 1
