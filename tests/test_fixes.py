@@ -16,7 +16,7 @@ from ordersight.plans.cohorts import gap_cdf
 from ordersight.plans.features import LABEL, first_order_features
 from ordersight.plans.profile import correlation_matrix
 from ordersight.sources import tables as src
-from ordersight.streaming import upsert
+from ordersight.streaming import labels_stream, upsert
 
 
 def test_percent_keeps_ties_exact(spark):
@@ -91,3 +91,21 @@ def test_gap_distribution_when_nobody_orders_twice(spark):
     rows = gap_cdf(gaps, buyers, bins=5).collect()
     assert [(r.bin, r.people, r.pdf, r.cdf, r.row_cdf) for r in rows] == [
         (i, 0, None, None, None) for i in range(1, 6)]
+
+
+def test_label_stream_goes_on_from_what_it_wrote(spark, tmp_path):
+    """The orders are made up: a late first order, a repeated row and a new person come second."""
+    spark.createDataFrame([("c1", "ann"), ("c2", "ann"), ("c3", "ann"), ("c4", "bob")],
+                          f"customer_id string, {orders.PERSON} string").write.parquet(str(tmp_path / "buyers"))
+    buyers = spark.read.parquet(str(tmp_path / "buyers"))
+    day = lambda n: dt.datetime(2021, 1, n)
+    parts = [[("o2", "c2", day(5)), ("o3", "c3", day(9))], [("o1", "c1", day(2)), ("o2", "c2", day(5)), ("o4", "c4", day(3))]]
+    for part in parts:
+        rows = spark.createDataFrame(part, f"order_id string, customer_id string, {orders.TS} timestamp_ntz")
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "shop_orders.parquet"))
+        stream = labels_stream.start_label_stream(spark, str(tmp_path / "shop_orders.parquet"), buyers,
+                                                  str(tmp_path / "updates"), str(tmp_path / "checkpoint"))
+        stream.awaitTermination()
+        assert not stream.lastProgress["stateOperators"]
+    got = labels_stream.current_labels(spark, str(tmp_path / "updates"))
+    assert {tuple(r)[:4] for r in got.collect()} == {("ann", day(2), day(5), 3), ("bob", day(3), None, None)}
