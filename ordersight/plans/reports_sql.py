@@ -115,7 +115,8 @@ FEATURE_HISTOGRAMS_SQL = over_features("""SELECT g."column", g.bin, g.lo + (g.bi
 
 
 def _breakdown(segment_expr: str, segment: str, means: dict[str, str]) -> str:
-    m = "".join(f", round_even(avg({src}), 2) AS {out}" for out, src in means.items())
+    # Exact decimals, so that ties do not depend on the order in which rows are added.
+    m = "".join(f", round_even(sum({src}::DECIMAL(38, 10)) / count({src}), 2) AS {out}" for out, src in means.items())
     return over_features(f"""SELECT {segment}, repeat_customer, count(*) AS rows,
         round_even(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY {segment}), 2) AS percent{m}
         FROM fof WHERE {segment_expr} IS NOT NULL GROUP BY {segment}, repeat_customer""")
