@@ -16,6 +16,8 @@ from ordersight.ml.neighbors import nearest_neighbours
 from ordersight.operators.ranking import rank_in_groups
 
 TWO53 = float(2 ** 53)
+#: Synthetic rows of one seed row that a task makes at a time.
+PART_ROWS = 1000
 
 
 class OversamplingError(ValueError):
@@ -50,27 +52,30 @@ def adasyn_quotas(df: DataFrame, label: str = "repeat_customer", k: int = 5,
 
 def _synthesise(minority: DataFrame, quotas: DataFrame, k: int, seed: int, id_col: str,
                 vec_col: str, label: str) -> DataFrame:
-    nn = nearest_neighbours(minority, minority, k, id_col, vec_col).persist()
+    """As many synthetic rows per minority row as its quota says.
+
+    Each seed row gets its neighbours' vectors before it is multiplied, and
+    large quotas are dealt to all tasks in parts, since a few rows may seed
+    nearly everything."""
     vecs = minority.select(F.col(id_col).cast("string").alias("__sid"), F.col(vec_col).alias("__x"))
-    copies = quotas.where(F.col("quota") > 0).select(
-        F.col(id_col).cast("string").alias("__sid"),
-        F.explode(F.sequence(F.lit(1), F.col("quota").cast("int"))).alias("__j"))
-    h = F.xxhash64(F.lit(seed), F.col("__sid"), F.col("__j"))
-    copies = copies.withColumns({
-        "__pick": (F.pmod(h, F.lit(k)) + 1).cast("int"),
-        "__u": F.pmod(F.xxhash64(F.lit(seed), F.col("__sid"), F.col("__j"), F.lit("u")),
-                      F.lit(2 ** 53)) / F.lit(TWO53)})
-    n_nb = nn.groupBy("q_id").agg(F.max("nn_rank").alias("__nk"))
-    copies = copies.join(n_nb.withColumnRenamed("q_id", "__sid"), "__sid", "inner").withColumn(
-        "nn_rank", ((F.col("__pick") - 1) % F.col("__nk")) + 1)
-    picked = copies.join(nn.select(F.col("q_id").alias("__sid"), "nn_rank",
-                                   F.col("r_id").alias("neighbour_row_id")),
-                         ["__sid", "nn_rank"], "inner")
-    picked = picked.join(vecs, "__sid", "inner").join(
-        vecs.select(F.col("__sid").alias("neighbour_row_id"), F.col("__x").alias("__z")),
-        "neighbour_row_id", "inner")
+    near = nearest_neighbours(minority, minority, k, id_col, vec_col).join(
+        vecs.select(F.col("__sid").alias("r_id"), F.col("__x").alias("__z")), "r_id")
+    near = near.groupBy(F.col("q_id").alias("__sid")).agg(
+        F.collect_list(F.struct("nn_rank", "r_id", "__z")).alias("__near"), F.max("nn_rank").alias("__nk"))
+    seeds = quotas.where(F.col("quota") > 0).select(F.col(id_col).cast("string").alias("__sid"), "quota")
+    parts = seeds.join(vecs, "__sid").join(near, "__sid").withColumn(
+        "__from", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("quota"), F.lit(PART_ROWS).cast("bigint"))))
+    # A fixed number of tasks: parts are small until they are multiplied.
+    tasks = int(minority.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = parts.repartition(tasks, "__sid", "__from").withColumn("__j", F.explode(F.sequence(
+        F.col("__from"), F.least("quota", F.col("__from") + (PART_ROWS - 1)))))
+    copy = [F.lit(seed), F.col("__sid"), F.col("__j").cast("int")]
+    pick = F.pmod(F.xxhash64(*copy), F.lit(k)).cast("int") % F.col("__nk") + 1
+    u = F.pmod(F.xxhash64(*copy, F.lit("u")), F.lit(2 ** 53)) / F.lit(TWO53)
+    picked = copies.withColumns({"__pick": pick, "__u": u}).select(
+        "__sid", "__x", "__u", F.inline(F.filter("__near", lambda n: n["nn_rank"] == F.col("__pick"))))
     feats = F.zip_with("__x", "__z", lambda a, b: a + F.col("__u") * (b - a))
-    return picked.select(F.col("__sid").alias("seed_row_id"), "neighbour_row_id",
+    return picked.select(F.col("__sid").alias("seed_row_id"), F.col("r_id").alias("neighbour_row_id"),
                          F.col("__u").alias("u"), feats.alias(vec_col),
                          F.lit(1).alias(label))
 
