@@ -1,9 +1,10 @@
-"""Oversampling when few minority rows lie near the majority."""
+"""Oversampling when few or no minority rows lie near the majority."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ordersight.ml.pipeline import oversampled
 from ordersight.ml.sampling import adasyn_oversample
 
 MINORITY, MAJORITY = 12, 6000
@@ -23,3 +24,8 @@ def test_rows_of_a_single_seed_are_made_by_several_tasks(spark):
     tasks = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == MAJORITY - MINORITY
     assert max(tasks) < sum(tasks)
+
+
+def test_classes_without_a_common_border_are_balanced(spark):
+    counts = oversampled(_two_clusters(spark, 0)).groupBy("repeat_customer").count().collect()
+    assert {r.repeat_customer: r["count"] for r in counts} == {0: MAJORITY, 1: MAJORITY}
