@@ -1,18 +1,22 @@
 """Scoring texts with a language model that mixes hashed contexts.
 
-A text is read byte by byte and bit by bit.  For every bit the model looks up
-how often zeros and ones followed in several contexts: the preceding bytes,
-and the beginning of the current word alone, after the word before it and
-after the two words before it.  It combines their log-odds with weights that
-a gate selects, learned online by gradient steps, and refines the result with
-the outcomes observed at similar predictions.  The counts lie in hashed tables
-of fixed size, which every task fills from its texts and Spark adds up.
+A text is read byte by byte.  Each byte is found by a few decisions between
+zero and one, down a binary tree that has frequent bytes near its root.  For
+every decision the model looks up how often zeros and ones followed in several
+contexts: the preceding bytes, and the beginning of the current word alone,
+after the word before it and after the two words before it.  It combines their
+log-odds with weights that a gate selects, learned online by gradient steps,
+and refines the result with the outcomes observed at similar predictions.  The
+counts lie in hashed tables of fixed size, which every task fills from its
+texts and Spark adds up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,27 +34,80 @@ TABLE_BITS = 21
 SLOTS = 2 << TABLE_BITS  # a count of zeros and one of ones per entry
 TABLE_PARTS = 64
 WORD_END, TEXT_END = 0x20, 0x0A
-GATES = 8 * (CONTEXTS + 1)
+#: Decisions about a byte from this one on share their weights.
+DEPTHS = 8
+GATES = DEPTHS * (CONTEXTS + 1)
 LEVELS = 33
 PRIOR = 0.4
-BATCH_BYTES = 1 << 15
+BATCH_BYTES = 1 << 12
 SLICE_BYTES = 500_000
 
 _COUNTS = np.arange(1 << 16)
-#: Log-odds of a one for each pair of counts, the zeros in the low byte.
+#: Log-odds of a one for each pair of counts, the zeros in the low byte; 0 only
+#: where neither occurred.
 ODDS = np.log(((_COUNTS >> 8) + PRIOR) / ((_COUNTS & 255) + PRIOR)).astype(np.float32)
+ODDS[(ODDS == 0) & (_COUNTS > 0)] = 1e-6
+
+
+@dataclass
+class Spelling:
+    """The decisions that lead to each byte.  Those for byte b are the entries
+    ``starts[b]:starts[b] + sizes[b]`` of ``nodes``, where in the tree each is
+    taken, ``ones``, how it ends, and ``depths``."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    nodes: np.ndarray
+    ones: np.ndarray
+    depths: np.ndarray
+
+    def decisions(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many decisions each byte of ``data`` takes, where its first one
+        stands among those of all, and the entry of every decision."""
+        sizes = self.sizes[data]
+        first = np.cumsum(sizes) - sizes
+        entries = np.repeat(self.starts[data] - first, sizes)
+        entries += np.arange(len(entries))
+        return sizes, first, entries
+
+
+def spell(frequencies: np.ndarray) -> Spelling:
+    """The tree with the fewest decisions for bytes of these frequencies (a
+    Huffman code).  Its nodes are numbered from the root, often visited ones
+    first."""
+    waiting = [(int(n) + 1, byte) for byte, n in enumerate(frequencies)]
+    heapq.heapify(waiting)
+    pairs = []
+    while len(waiting) > 1:
+        (a, zero), (b, one) = heapq.heappop(waiting), heapq.heappop(waiting)
+        heapq.heappush(waiting, (a + b, 256 + len(pairs)))
+        pairs.append((zero, one))
+    paths = {255 + len(pairs): []}
+    for i in reversed(range(len(pairs))):
+        path = paths.pop(256 + i)
+        for bit, below in enumerate(pairs[i]):
+            paths[below] = [*path, (len(pairs) - 1 - i, bit, min(len(path), DEPTHS - 1))]
+    sizes = np.array([len(paths[byte]) for byte in range(256)])
+    nodes, ones, depths = np.array([step for byte in range(256) for step in paths[byte]]).T.copy()
+    return Spelling(np.cumsum(sizes) - sizes, sizes, nodes, ones, depths)
 
 
 @dataclass
 class Mixer:
     """``tables`` has a pair of counts for each context and entry, ``weights``
     the mixing weights of each gate, ``refined`` the observed share of ones at
-    each bit and level of prediction."""
+    each depth and level of prediction."""
 
+    spelling: Spelling
     tables: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
 
+    @cached_property
+    def odds(self) -> np.ndarray:
+        """The tables as log-odds."""
+        return ODDS[self.tables]
+
 
 def first_weights() -> np.ndarray:
     return np.repeat([[0.3]] * CONTEXTS + [[0.0]], GATES, axis=1)
@@ -102,27 +159,30 @@ def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             yield found, contexts
 
 
-def _nodes(data: np.ndarray, bit: int) -> np.ndarray:
-    """Hash of the bits of each byte before number ``bit``."""
-    before = np.arange(256, dtype=np.uint32) >> np.uint32(8 - bit)
-    return ((np.uint32(1 << bit) | before) * np.uint32(0x9E3779B1))[data]
-
-
-def _slots(nodes: np.ndarray, context: np.ndarray) -> np.ndarray:
-    hashes = context ^ nodes
-    hashes *= np.uint32(0x85EBCA6B)
+def _places(context: np.ndarray) -> np.ndarray:
+    """Where the root of each context stands in its table.  The other nodes lie
+    around it, so that one decision brings the next ones into the cache."""
+    hashes = context * np.uint32(0x85EBCA6B)
     hashes ^= hashes >> np.uint32(15)
     hashes *= np.uint32(0xC2B2AE35)
     hashes >>= np.uint32(32 - TABLE_BITS)
-    return hashes.astype(np.int64)
+    return hashes
 
 
-def count_contexts(data: np.ndarray, contexts: np.ndarray, tables: np.ndarray) -> None:
-    """Add every bit of ``data`` to the tables."""
-    for bit in range(8):
-        nodes, ones = _nodes(data, bit), (data >> (7 - bit)) & 1
-        for table, context in zip(tables, contexts):
-            np.add.at(table, 2 * _slots(nodes, context) + ones, np.uint32(1))
+def count_contexts(spelling: Spelling, data: np.ndarray, contexts: np.ndarray, tables: np.ndarray) -> None:
+    """Add every decision of ``data`` to the tables.  Equal bytes in equal
+    contexts are counted first and added at once."""
+    steps = 2 * spelling.nodes + spelling.ones
+    for table, context in zip(tables, contexts):
+        found = np.sort(_places(context) << np.uint32(8) | data)
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        amounts = np.diff(first, append=len(found)).astype(np.uint32)
+        found = found[first]
+        for a in range(0, len(found), BATCH_BYTES):
+            part = found[a:a + BATCH_BYTES]
+            sizes, _, entries = spelling.decisions(part & np.uint32(255))
+            slots = np.repeat(2 * (part >> np.uint32(8)).astype(np.int64), sizes) ^ steps[entries]
+            np.add.at(table, slots, np.repeat(amounts[a:a + BATCH_BYTES], sizes))
 
 
 def small_counts(counts: np.ndarray) -> np.ndarray:
@@ -132,76 +192,104 @@ def small_counts(counts: np.ndarray) -> np.ndarray:
     return np.ceil(pairs / scale - 1e-9).astype(np.uint8).view("<u2").reshape(-1)
 
 
-def _mix(model: Mixer, data: np.ndarray, contexts: np.ndarray, own: bool, bit: int):
-    """Log-odds of each context, gate, the bit itself, mixed probability of a
-    one and its level.  With ``own`` the bits are part of the counts, and each
-    is left out of its own."""
-    ones, nodes = (data >> (7 - bit)) & 1, _nodes(data, bit)
-    inputs = np.empty((CONTEXTS + 1, len(data)), np.float32)
-    known = np.full(len(data), bit * (CONTEXTS + 1))
-    itself = np.array([1, 256], np.uint16)[ones]
-    for k, (table, context) in enumerate(zip(model.tables, contexts)):
-        counts = table[_slots(nodes, context)]
-        if own:
-            counts -= itself
-        inputs[k] = ODDS[counts]
-        known += counts > 0
+def _mix(model: Mixer, data: np.ndarray, contexts: np.ndarray, own: bool):
+    """For every decision of ``data``: log-odds of each context, gate, outcome,
+    mixed probability of a one, and place of its depth and level in ``refined``.
+    Also where the decisions of each byte begin.  With ``own`` the decisions
+    are part of the counts, and each is left out of its own."""
+    spelling = model.spelling
+    sizes, first, entries = spelling.decisions(data)
+    nodes, ones = spelling.nodes.take(entries), spelling.ones.take(entries)
+    itself = np.array([1, 256], np.uint16).take(ones) if own else None
+    inputs = np.empty((CONTEXTS + 1, len(entries)), np.float32)
+    known = np.zeros(len(entries), np.uint8)
+    for k, context in enumerate(contexts):
+        slots = np.repeat(_places(context).astype(np.int64), sizes)
+        slots ^= nodes
+        inputs[k] = ODDS.take(model.tables[k].take(slots) - itself) if own else model.odds[k].take(slots)
+        known += inputs[k] != 0
     inputs[CONTEXTS] = 0.3
-    odds = np.zeros(len(data), np.float32)
+    depths = spelling.depths.take(entries)
+    gates = depths * (CONTEXTS + 1) + known
+    odds = np.zeros(len(entries), np.float32)
     for weights, values in zip(model.weights.astype(np.float32), inputs):
-        odds += weights[known] * values
+        odds += weights.take(gates) * values
     np.clip(odds, -12, 12, out=odds)
     level = ((odds + 12) * np.float32((LEVELS - 1) / 24) + np.float32(0.5)).astype(np.int64)
-    return inputs, known, ones, 1 / (1 + np.exp(-odds)), level
+    return inputs, gates, ones, 1 / (1 + np.exp(-odds)), depths * LEVELS + level, first
 
 
 def learn_weights(model: Mixer, data: np.ndarray, contexts: np.ndarray, seen: np.ndarray,
                   outcomes: np.ndarray) -> None:
     """Adjust the mixing weights in one online pass over ``data``; count the
-    bits of each gate in ``seen``, and in ``outcomes`` how often zeros and ones
-    followed at each bit and level of prediction."""
+    decisions of each gate in ``seen``, and in ``outcomes`` how often zeros and
+    ones followed at each depth and level of prediction."""
     for a in range(0, len(data), BATCH_BYTES):
-        part, around = data[a:a + BATCH_BYTES], contexts[:, a:a + BATCH_BYTES]
-        for bit in range(8):
-            inputs, gates, ones, share, level = _mix(model, part, around, True, bit)
-            error = ones - share
-            # Steps no longer than the curvature allows cannot overshoot.
-            bend = np.bincount(gates, share * (1 - share) * np.einsum("kn,kn->n", inputs, inputs), GATES)
-            for weights, values in zip(model.weights, inputs):
-                weights += np.bincount(gates, error * values, GATES) / (bend + 1)
-            seen += np.bincount(gates, minlength=GATES)
-            outcomes[bit] += np.bincount(level * 2 + ones, minlength=LEVELS * 2)
+        inputs, gates, ones, share, level, _ = _mix(
+            model, data[a:a + BATCH_BYTES], contexts[:, a:a + BATCH_BYTES], True)
+        error = ones.astype(np.float32) - share
+        # Steps no longer than the curvature allows cannot overshoot.
+        bend = np.bincount(gates, share * (1 - share) * np.einsum("kn,kn->n", inputs, inputs), GATES)
+        for weights, values in zip(model.weights, inputs):
+            weights += np.bincount(gates, error * values, GATES) / (bend + 1)
+        seen += np.bincount(gates, minlength=GATES)
+        outcomes += np.bincount(level * 2 + ones, minlength=len(outcomes))
 
 
 def text_scores(model: Mixer, data: np.ndarray, texts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """log10 probability of each text."""
     total = np.zeros(len(data))
+    refined = model.refined.astype(np.float32).ravel()
     for a in range(0, len(data), BATCH_BYTES):
-        part, around = data[a:a + BATCH_BYTES], contexts[:, a:a + BATCH_BYTES]
-        chance = np.ones(len(part))
-        for bit in range(8):
-            _, _, ones, share, level = _mix(model, part, around, False, bit)
-            share = (share + model.refined[bit][level]) / 2
-            chance *= np.where(ones, share, 1 - share)
-        total[a:a + BATCH_BYTES] = np.log10(chance)
+        _, _, ones, share, level, first = _mix(
+            model, data[a:a + BATCH_BYTES], contexts[:, a:a + BATCH_BYTES], False)
+        share = (share + refined.take(level)) / 2
+        total[a:a + BATCH_BYTES] = np.add.reduceat(np.log10(np.where(ones, share, 1 - share)), first)
     return np.add.reduceat(total, texts)
 
 
+def _added_up(texts: DataFrame, run: Callable, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``run`` makes of a task's texts, summed over all tasks."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()),
+                                          pa.array(run(batches), pa.float64())], ["place", "amount"])
+
+    sums = np.zeros(size)
+    for row in (texts.mapInArrow(task, "place int, amount double").groupBy("place")
+                .agg(F.sum("amount").alias("amount")).collect()):
+        sums[row["place"]] = row["amount"]
+    return sums
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """How often each byte occurs, every blank as the end of a word."""
+    found = np.zeros(256)
+    for batch in batches:
+        texts = batch.column(0).to_pylist()
+        for a, b in slices(texts, SLICE_BYTES):
+            joined = " ".join(t or "" for t in texts[a:b]).encode("utf-8", "surrogatepass").lower()
+            found += np.bincount(np.frombuffer(joined, np.uint8), minlength=256)
+    found[WORD_END] += found[0x09:0x0E].sum()
+    found[0x09:0x0E] = 0
+    return found
+
+
 def train(texts: DataFrame) -> Mixer:
     """A model of the column ``text``.
 
-    Each task counts its texts into tables of fixed size, and in a second pass
-    learns mixing weights from them; Spark adds the tables up and averages the
-    weights.
+    The frequencies of the bytes give the decisions.  Then each task counts its
+    texts into tables of fixed size, and in another pass learns mixing weights
+    from them; Spark adds the tables up and averages the weights.
     """
     spark = texts.sparkSession
     # Every task has tables of its own, so there are no more tasks than run at once.
     texts = small_batches(texts).select("text").coalesce(spark.sparkContext.defaultParallelism)
+    spelling = spell(_added_up(texts, _frequencies, 256))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((CONTEXTS, SLOTS), np.uint32)
         for data, contexts in _read_texts(batches):
-            count_contexts(data, contexts, tables)
+            count_contexts(spelling, data, contexts, tables)
         for part, numbers in enumerate(tables.reshape(CONTEXTS * TABLE_PARTS, -1)):
             if numbers.any():
                 yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()),
@@ -221,26 +309,21 @@ def train(texts: DataFrame) -> Mixer:
     tables = tables.reshape(CONTEXTS, -1)
     shared = spark.sparkContext.broadcast(tables)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Mixer(shared.value, first_weights(), np.zeros(0))
-        seen, outcomes = np.zeros(GATES), np.zeros((8, LEVELS * 2))
+    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        model = Mixer(spelling, shared.value, first_weights(), np.zeros(0))
+        seen, outcomes = np.zeros(GATES), np.zeros(DEPTHS * LEVELS * 2)
         for data, contexts in _read_texts(batches):
             learn_weights(model, data, contexts, seen, outcomes)
-        sums = np.concatenate([seen, (seen * model.weights).ravel(), outcomes.ravel()])
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(sums)],
-                                         ["place", "amount"])
+        return np.concatenate([seen, (seen * model.weights).ravel(), outcomes])
 
     size = GATES * (CONTEXTS + 1)
-    sums = np.zeros(GATES + size + 8 * LEVELS * 2)
-    for row in (texts.mapInArrow(learn, "place int, amount double").groupBy("place")
-                .agg(F.sum("amount").alias("amount")).collect()):
-        sums[row["place"]] = row["amount"]
+    sums = _added_up(texts, learn, GATES + size + DEPTHS * LEVELS * 2)
     seen, weights = sums[:GATES], sums[GATES:GATES + size].reshape(-1, GATES)
     weights = np.where(seen > 0, weights / np.maximum(seen, 1), first_weights())
-    outcomes = sums[GATES + size:].reshape(8, LEVELS, 2)
+    outcomes = sums[GATES + size:].reshape(DEPTHS, LEVELS, 2)
     middle = 1 / (1 + np.exp(-np.linspace(-12, 12, LEVELS)))
     refined = (outcomes[..., 1] + 2 * middle) / (outcomes.sum(axis=2) + 2)
-    return Mixer(tables, weights, refined)
+    return Mixer(spelling, tables, weights, refined)
 
 
 def score(docs: DataFrame, training: Column, buckets: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ordersight.llm import context_mixing, decontamination, language_id
@@ -73,6 +74,29 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert all(score[i] > score[40 + i] / 2 for i in range(5))
 
 
+def test_frequent_bytes_take_few_decisions():
+    text = np.frombuffer("".join(f" {sentence(i, 200)}" for i in range(5)).encode(), np.uint8)
+    spelling = context_mixing.spell(np.bincount(text, minlength=256))
+    assert spelling.sizes[text].mean() < 5
+    paths = [tuple(zip(spelling.nodes[a:a + n], spelling.ones[a:a + n]))
+             for a, n in zip(spelling.starts, spelling.sizes)]
+    assert len(set(paths)) == 256 and sum(0.5 ** len(p) for p in paths) == 1
+
+
+def test_every_decision_is_counted_in_every_context():
+    data = np.frombuffer(b"abracadabra abracadabra", np.uint8)
+    contexts = np.stack([np.arange(len(data)) % (k + 2) for k in range(context_mixing.CONTEXTS)]).astype(np.uint32)
+    spelling = context_mixing.spell(np.bincount(data, minlength=256))
+    tables = np.zeros((context_mixing.CONTEXTS, context_mixing.SLOTS), np.uint32)
+    context_mixing.count_contexts(spelling, data, contexts, tables)
+    for table, context in zip(tables, contexts):
+        want = Counter()
+        for byte, root in zip(data, context_mixing._places(context)):
+            steps = slice(spelling.starts[byte], spelling.starts[byte] + spelling.sizes[byte])
+            want.update(2 * (int(root) ^ n) + b for n, b in zip(spelling.nodes[steps], spelling.ones[steps]))
+        assert {i: table[i] for i in np.flatnonzero(table)} == want
+
+
 def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     items = [sentence(900 + i, 12 + 5 * i) for i in range(8)] + [None, "too short"]
     edited = items[6].split()
