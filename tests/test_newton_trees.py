@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordersight.ml import newton_trees
 from ordersight.ml.newton_trees import fit_newton_trees, margin
 
 
@@ -54,3 +55,16 @@ def test_one_block_and_many_give_the_same_trees(spark):
     shape = lambda trees: [[tuple(node[:5]) for node in tree] for tree in trees]
     assert shape(one) == shape(many)
     assert [n[5] for t in one for n in t] == pytest.approx([n[5] for t in many for n in t])
+
+
+def test_few_rows_in_several_blocks_are_boosted_as_in_many_tasks(spark, monkeypatch):
+    df, _, _, _ = _rows(spark, 600)
+    params = {"n_estimators": 12, "max_depth": 2, "colsample_bytree": 0.5}
+    with monkeypatch.context() as m:
+        m.setattr(newton_trees, "_boost_blocks", None)
+        one = fit_newton_trees(df.repartition(3), "y", params)
+    monkeypatch.setattr(newton_trees, "TASK_ROWS", 599)
+    many = fit_newton_trees(df.repartition(3), "y", params)
+    shape = lambda trees: [[tuple(node[:5]) for node in tree] for tree in trees]
+    assert shape(one) == shape(many)
+    assert [n[5] for t in one for n in t] == pytest.approx([n[5] for t in many for n in t])
